@@ -333,3 +333,31 @@ def star_neighborhood_loss(spark, tables_dir):
     return warehouse.star_neighborhood_loss(
         table(spark, tables_dir, "incident_fact"), table(spark, tables_dir, "location_dim"))
 
+
+
+# ---- streaming ----------------------------------------------------------------------
+
+def _ingest(spark, tables_dir):
+    from emberline.streaming import ingest
+    root = f"{work_dir(spark, tables_dir)}/streaming"
+    # a glob makes the file source watch the folder for this table's files
+    ingest.run_ingest(ingest.feed_stream(spark, f"{tables_dir.rstrip('/')}/incident_feed.parque[t]"), root)
+    return ingest, root
+
+
+def streaming_refresh(spark, tables_dir):
+    """Ingest the feed as a stream into append-only staging; the rows so far."""
+    ingest, root = _ingest(spark, tables_dir)
+    return ingest.read_staging(spark, root)
+
+
+def streaming_monthly_trend(spark, tables_dir):
+    """Monthly totals maintained by the streaming ingest."""
+    ingest, root = _ingest(spark, tables_dir)
+    return ingest.monthly_totals(spark, root)
+
+
+def streaming_daily_counts(spark, tables_dir):
+    """Daily totals maintained by the streaming ingest."""
+    ingest, root = _ingest(spark, tables_dir)
+    return ingest.daily_totals(spark, root)

@@ -30,8 +30,10 @@ def weekday_name(ts: Column) -> Column:
 
     Computed from the calendar day number, so no time zone is involved.
     """
-    names = F.array(*[F.lit(n) for n in DAY_NAMES])
-    name = F.element_at(names, F.dayofweek(ts.cast("date")))
+    day = F.dayofweek(ts.cast("date"))
+    name = F.lit(None).cast("string")
+    for number, label in reversed(list(enumerate(DAY_NAMES, start=1))):
+        name = F.when(day == number, F.lit(label)).otherwise(name)
     return F.rpad(name, DAY_NAME_WIDTH, " ")
 
 

@@ -21,7 +21,12 @@ from emberline.operators.profile import column_profile as _profile
 from emberline.operators.quantiles import approx_quantiles, exact_quantiles
 from emberline.operators.ranking import global_row_number, top_k
 
-INJURIES = F.col("civilian_injuries") + F.col("firefighter_injuries")
+
+
+def _injuries() -> Column:
+    return F.col("civilian_injuries") + F.col("firefighter_injuries")
+
+
 UNITS_LOSS_BIN_WIDTH = 1000.0
 
 
@@ -50,24 +55,25 @@ def _neighborhood_groups(staging: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("incidents"),
             F.avg("property_loss").alias("avg_loss"),
-            F.sum(INJURIES).alias("total_injuries"),
+            F.sum(_injuries()).alias("total_injuries"),
         )
     )
 
 
-NEIGHBORHOOD_ORDER = (F.desc("incidents"), F.asc("neighborhood_district"))
+def _neighborhood_order() -> list[Column]:
+    return [F.desc("incidents"), F.asc("neighborhood_district")]
 
 
 def neighborhood_stats(staging: DataFrame) -> DataFrame:
     """Per non-null neighbourhood: incidents, mean loss and total injuries,
     ranked busiest first (ties by name)."""
-    ranked = global_row_number(_neighborhood_groups(staging), list(NEIGHBORHOOD_ORDER), "rank")
+    ranked = global_row_number(_neighborhood_groups(staging), _neighborhood_order(), "rank")
     return ranked.select("rank", "neighborhood_district", "incidents", "avg_loss", "total_injuries")
 
 
 def top_neighborhoods(staging: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest neighbourhoods, for the bar chart."""
-    return top_k(_neighborhood_groups(staging), k, list(NEIGHBORHOOD_ORDER))
+    return top_k(_neighborhood_groups(staging), k, _neighborhood_order())
 
 
 def severity_distribution(staging: DataFrame) -> DataFrame:
@@ -259,7 +265,7 @@ def location_incident_history(staging: DataFrame) -> DataFrame:
             F.min("incident_datetime").alias("first_incident"),
             F.max("incident_datetime").alias("last_incident"),
             F.sum("property_loss").alias("total_loss"),
-            F.sum(INJURIES).alias("total_injuries"),
+            F.sum(_injuries()).alias("total_injuries"),
         )
     )
 

@@ -201,3 +201,70 @@ STAGING_RULES: tuple[Rule, ...] = (
 def staging_constraint_audit(staging: DataFrame) -> DataFrame:
     """Violations of every declared staging rule, zero included."""
     return audit(staging, STAGING_RULES).select("column_name", "rule", "violations")
+
+
+# ---- reference SQL (DuckDB dialect) over the raw feed -----------------------------------
+# The same results stated in plain SQL, for checking the distributed plans.
+
+_TOKEN_LIST = "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', " \
+              "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+
+FIRST_COPIES_SQL = f"""
+SELECT incident_number, min(src_row) AS src_row, count(*) AS copies
+FROM incident_feed
+WHERE incident_number IS NOT NULL AND incident_number NOT IN ({_TOKEN_LIST})
+GROUP BY incident_number
+"""
+
+DUPLICATE_KEY_COUNT_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_keys,
+       CAST(coalesce(sum(n - 1) FILTER (WHERE n > 1), 0) AS BIGINT) AS surplus_rows
+FROM (SELECT incident_number, count(*) AS n FROM incident_feed
+      WHERE incident_number IS NOT NULL AND incident_number NOT IN ({_TOKEN_LIST})
+      GROUP BY incident_number) k
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH k AS (
+  SELECT CASE WHEN incident_number IN ({_TOKEN_LIST}) THEN NULL ELSE incident_number END AS key
+  FROM incident_feed)
+SELECT CAST(count(*) AS BIGINT) AS raw_rows,
+       CAST(count(*) FILTER (WHERE key IS NULL) AS BIGINT) AS missing_keys,
+       CAST(count(key) - count(DISTINCT key) AS BIGINT) AS duplicates_removed,
+       CAST(count(DISTINCT key) AS BIGINT) AS staging_rows
+FROM k
+"""
+
+DUPLICATE_KEY_DETAIL_SQL = f"""
+WITH keyed AS (
+  SELECT * FROM incident_feed
+  WHERE incident_number IS NOT NULL AND incident_number NOT IN ({_TOKEN_LIST})),
+firsts AS (
+  SELECT DISTINCT ON (incident_number) * FROM keyed ORDER BY incident_number, src_row),
+per_key AS (
+  SELECT incident_number, count(*) AS copies, min(src_row) AS first_src_row, max(src_row) AS last_src_row
+  FROM keyed GROUP BY incident_number HAVING count(*) >= 2)
+SELECT p.incident_number, p.copies, p.first_src_row, p.last_src_row,
+       bool_or(
+         k.call_number IS DISTINCT FROM f.call_number OR k.call_date IS DISTINCT FROM f.call_date OR
+         k.call_time IS DISTINCT FROM f.call_time OR k.address IS DISTINCT FROM f.address OR
+         k.city IS DISTINCT FROM f.city OR k.zip_code IS DISTINCT FROM f.zip_code OR
+         k.battalion IS DISTINCT FROM f.battalion OR k.station_area IS DISTINCT FROM f.station_area OR
+         k.supervisor_district IS DISTINCT FROM f.supervisor_district OR
+         k.neighborhood_district IS DISTINCT FROM f.neighborhood_district OR
+         k.geo_point IS DISTINCT FROM f.geo_point OR k.prime_situation IS DISTINCT FROM f.prime_situation OR
+         k.action_taken_primary IS DISTINCT FROM f.action_taken_primary OR
+         k.action_taken_secondary IS DISTINCT FROM f.action_taken_secondary OR
+         k.action_taken_other IS DISTINCT FROM f.action_taken_other OR k.unit_type IS DISTINCT FROM f.unit_type OR
+         k.number_units_responding IS DISTINCT FROM f.number_units_responding OR
+         k.property_loss IS DISTINCT FROM f.property_loss OR k.acres_burned IS DISTINCT FROM f.acres_burned OR
+         k.civilian_injuries IS DISTINCT FROM f.civilian_injuries OR
+         k.firefighter_injuries IS DISTINCT FROM f.firefighter_injuries OR
+         k.civilian_fatalities IS DISTINCT FROM f.civilian_fatalities OR
+         k.firefighter_fatalities IS DISTINCT FROM f.firefighter_fatalities OR
+         k.ignition_cause IS DISTINCT FROM f.ignition_cause OR
+         k.ignition_factor_primary IS DISTINCT FROM f.ignition_factor_primary OR
+         k.ignition_factor_secondary IS DISTINCT FROM f.ignition_factor_secondary) AS conflicting
+FROM per_key p JOIN keyed k USING (incident_number) JOIN firsts f USING (incident_number)
+GROUP BY p.incident_number, p.copies, p.first_src_row, p.last_src_row
+"""

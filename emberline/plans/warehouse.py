@@ -314,3 +314,50 @@ def star_neighborhood_loss(fact: DataFrame, location_dim: DataFrame) -> DataFram
         F.sum("_loss").cast("decimal(26,2)").alias("total_loss"),
         F.sum("_inj").cast("bigint").alias("total_injuries"),
     )
+
+
+# ---- reference SQL (DuckDB dialect) over the warehouse snapshot ---------------------------
+# The same results stated in plain SQL, for checking the distributed plans.
+
+LOSS_BY_BATTALION_YEAR_SQL = """
+SELECT b.battalion_name, d.year, CAST(count(*) AS BIGINT) AS incidents,
+       CAST(sum(f.property_loss_amount) AS DECIMAL(26,2)) AS total_loss
+FROM incident_fact f
+LEFT JOIN battalion_dim b ON b.battalion_id = f.battalion_id
+LEFT JOIN date_dim d ON d.date_key = f.date_time_key
+GROUP BY b.battalion_name, d.year
+"""
+
+NEIGHBORHOOD_LOSS_SQL = """
+SELECT l.neighborhood, CAST(count(*) AS BIGINT) AS incidents,
+       CAST(sum(f.property_loss_amount) AS DECIMAL(26,2)) AS total_loss,
+       CAST(sum(coalesce(f.civilian_injuries, 0) + coalesce(f.firefighter_injuries, 0)) AS BIGINT) AS total_injuries
+FROM incident_fact f LEFT JOIN location_dim l ON l.location_key = f.location_key
+GROUP BY l.neighborhood
+"""
+
+FOREIGN_KEY_AUDIT_SQL = """
+SELECT 'date_time_key' AS foreign_key, CAST(count(f.date_time_key) AS BIGINT) AS non_null,
+       CAST(count(f.date_time_key) FILTER (WHERE NOT EXISTS (SELECT 1 FROM date_dim d WHERE d.date_key = f.date_time_key)) AS BIGINT) AS orphans
+FROM incident_fact f
+UNION ALL
+SELECT 'location_key', CAST(count(f.location_key) AS BIGINT),
+       CAST(count(f.location_key) FILTER (WHERE NOT EXISTS (SELECT 1 FROM location_dim d WHERE d.location_key = f.location_key)) AS BIGINT)
+FROM incident_fact f
+UNION ALL
+SELECT 'battalion_id', CAST(count(f.battalion_id) AS BIGINT),
+       CAST(count(f.battalion_id) FILTER (WHERE NOT EXISTS (SELECT 1 FROM battalion_dim d WHERE d.battalion_id = f.battalion_id)) AS BIGINT)
+FROM incident_fact f
+UNION ALL
+SELECT 'station_id', CAST(count(f.station_id) AS BIGINT),
+       CAST(count(f.station_id) FILTER (WHERE NOT EXISTS (SELECT 1 FROM station_area_dim d WHERE d.station_id = f.station_id)) AS BIGINT)
+FROM incident_fact f
+UNION ALL
+SELECT 'prime_situation_id', CAST(count(f.prime_situation_id) AS BIGINT),
+       CAST(count(f.prime_situation_id) FILTER (WHERE NOT EXISTS (SELECT 1 FROM situation_dim d WHERE d.prime_situation_id = f.prime_situation_id)) AS BIGINT)
+FROM incident_fact f
+UNION ALL
+SELECT 'action_taken_id', CAST(count(f.action_taken_id) AS BIGINT),
+       CAST(count(f.action_taken_id) FILTER (WHERE NOT EXISTS (SELECT 1 FROM action_dim d WHERE d.action_taken_id = f.action_taken_id)) AS BIGINT)
+FROM incident_fact f
+"""

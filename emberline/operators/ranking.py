@@ -37,7 +37,14 @@ def ordered_running_total(df: DataFrame, order: str | Column | Sequence[str | Co
     """
     order_cols = _as_columns(order)
     n = num_ranges or _range_partitions(df)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    # The range bounds come from a sample whose outcome depends on row arrival
+    # order, so the ranged rows are checkpointed once: the running sums and the
+    # range totals must see the very same assignment of rows to ranges.
+    ranged = (
+        df.repartitionByRange(n, *order_cols)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     within = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

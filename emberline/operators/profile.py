@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _profile_rows(df: DataFrame, distinct_of) -> DataFrame:
@@ -34,12 +35,37 @@ def column_profile(df: DataFrame) -> DataFrame:
     return _profile_rows(df, F.count_distinct)
 
 
+def _as_text(df: DataFrame, name: str):
+    """A text form of the column that keeps distinct values distinct."""
+    dtype = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """As ``column_profile`` with HyperLogLog++ estimates (relative standard
-    deviation ``rsd``) instead of exact distinct counts; memory per column is
-    fixed, whatever the number of distinct values."""
-    profile = _profile_rows(df, lambda c: F.approx_count_distinct(c, rsd))
-    return profile.select(
+    deviation ``rsd``) instead of exact distinct counts.
+
+    Every row is unpivoted into (column position, value text) pairs and one
+    sketch is kept per column position, so the aggregation holds 25 sketches
+    in total rather than 25 sketches in every aggregation buffer."""
+    cols = df.columns
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"_null_{i}")
+                     for i, c in enumerate(cols)])
+    null_rows = nulls.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
+                 F.col(f"_null_{i}").alias("null_count"))
+        for i, c in enumerate(cols)
+    ])))
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), _as_text(df, c).alias("value"))
+        for i, c in enumerate(cols)
+    ])))
+    estimates = pairs.where(F.col("value").isNotNull()).groupBy("position").agg(
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    return null_rows.join(estimates, "position", "left").select(
         "column_name", "position", "null_count",
-        F.col("distinct_count").alias("approx_distinct"),
+        F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
     )

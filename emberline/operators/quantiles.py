@@ -34,6 +34,8 @@ def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> D
         df.select(F.col(column).cast("double").alias("v"))
         .where(F.col("v").isNotNull())
         .groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+        # counted once: the total and the ranking below both read this
+        .checkpoint(eager=True)
     )
     n = counts.agg(F.sum("w")).first()[0] or 0
     if n == 0:

@@ -97,12 +97,13 @@ def csv_refresh(spark, tables_dir):
     records are written to a quarantine dataset next to it."""
     root = work_dir(spark, tables_dir)
     src = lines(spark, tables_dir)
-    recs = csv_load.csv_text.records(src)
+    # records feed the quarantine, the schema report and the load: build once
+    recs = csv_load.csv_text.records(src).checkpoint(eager=True)
     jobs.save_report({
         "csv_quarantine": csv_load.csv_text.malformed_records(recs),
         "csv_schema_report": csv_load.csv_text.schema_report(recs),
     }, f"{root}/csv_refresh/audit")
-    jobs.publish_staging(csv_load.csv_staging(src), root, namespace="csv_refresh")
+    jobs.publish_staging(csv_load.csv_staging_from_records(recs), root, namespace="csv_refresh")
     return jobs.read_staging(spark, root, namespace="csv_refresh")
 
 
@@ -159,11 +160,13 @@ def summary_metrics(spark, tables_dir):
 
 
 def column_profile(spark, tables_dir):
-    return report.column_profile(staging(spark, tables_dir))
+    # 25 distinct counts expand every row 25 times: profile a checkpointed
+    # staging rather than recomputing the cleaning inside the expansion
+    return report.column_profile(staging(spark, tables_dir).checkpoint(eager=True))
 
 
 def approx_column_profile(spark, tables_dir):
-    return report.approx_column_profile(staging(spark, tables_dir))
+    return report.approx_column_profile(staging(spark, tables_dir).checkpoint(eager=True))
 
 
 def top_battalions(spark, tables_dir):

@@ -110,18 +110,21 @@ def warehouse_build(feed: Feed | DataFrame, warehouse_dir: str, namespace: str |
     spark = staged.sparkSession
     staging = staged.drop("src_row")
     dims = warehouse.build_dimensions(staging)
-    fact = warehouse.fact_incidents(staged)
-    outputs = {
-        "dim_date_time": dims["dim_date"], "dim_battalion": dims["dim_battalion"],
-        "dim_station_area": dims["dim_station_area"], "dim_call_type": dims["dim_call_type"],
-        "dim_prime_situation": dims["dim_prime_situation"], "dim_location": dims["dim_location"],
-        "dim_action_taken": dims["dim_action"], "fact_fire_incident": fact,
+    dim_tables = {
+        "dim_date_time": "dim_date", "dim_battalion": "dim_battalion", "dim_station_area": "dim_station_area",
+        "dim_call_type": "dim_call_type", "dim_prime_situation": "dim_prime_situation",
+        "dim_location": "dim_location", "dim_action_taken": "dim_action",
     }
     run_id = tables.new_run_id()
     written = {}
-    for name, df in outputs.items():
+    for name, key in dim_tables.items():
         table = tables.table_dir(warehouse_dir, namespace, name)
-        written[name] = (table, tables.write_run(df, table, run_id))
+        written[name] = (table, tables.write_run(dims[key], table, run_id))
+    # the fact takes its keys from the dimensions exactly as written
+    stored = {key: spark.read.parquet(written[name][1]) for name, key in dim_tables.items()}
+    fact = warehouse.fact_incidents(staged, stored)
+    fact_table = tables.table_dir(warehouse_dir, namespace, "fact_fire_incident")
+    written["fact_fire_incident"] = (fact_table, tables.write_run(fact, fact_table, run_id))
     back = {name: spark.read.parquet(path) for name, (_, path) in written.items()}
     problems = failed(warehouse.constraint_audit({
         "location_dim": back["dim_location"], "incident_fact": back["fact_fire_incident"],

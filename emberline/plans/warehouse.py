@@ -135,21 +135,23 @@ def fact_rows(incidents: DataFrame, lookups: dict[str, tuple[DataFrame, str, str
     return keyed.select(*[cols[c].alias(c) for c in FACT_COLUMNS])
 
 
-def built_lookups(staging: DataFrame) -> dict[str, tuple[DataFrame, str, str]]:
-    """Key lookups from dimensions built out of this staging."""
+def built_lookups(dims: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str, str]]:
+    """Key lookups from dimensions built out of a staging (``build_dimensions``)."""
     return {
-        "location_key": (dim_location(staging), "address", "address"),
-        "battalion_id": (dim_battalion(staging), "battalion", "battalion_name"),
-        "station_id": (dim_station_area(staging), "station_area", "station_area"),
-        "prime_situation_id": (dim_prime_situation(staging), "prime_situation", "description"),
-        "action_taken_id": (dim_action(staging), "_first_action", "action_description"),
+        "location_key": (dims["dim_location"], "address", "address"),
+        "battalion_id": (dims["dim_battalion"], "battalion", "battalion_name"),
+        "station_id": (dims["dim_station_area"], "station_area", "station_area"),
+        "prime_situation_id": (dims["dim_prime_situation"], "prime_situation", "description"),
+        "action_taken_id": (dims["dim_action"], "_first_action", "action_description"),
     }
 
 
-def fact_incidents(staging_with_position: DataFrame) -> DataFrame:
-    """The fact table built with the dimensions of this same staging."""
-    staging = staging_with_position.drop("src_row")
-    return fact_rows(numbered_incidents(staging_with_position), built_lookups(staging), "int", "int",
+def fact_incidents(staging_with_position: DataFrame, dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The fact table keyed with the given dimensions (by default, those built
+    from this same staging)."""
+    if dims is None:
+        dims = build_dimensions(staging_with_position.drop("src_row"))
+    return fact_rows(numbered_incidents(staging_with_position), built_lookups(dims), "int", "int",
                      "decimal(12,2)")
 
 

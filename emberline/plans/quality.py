@@ -268,3 +268,28 @@ SELECT p.incident_number, p.copies, p.first_src_row, p.last_src_row,
 FROM per_key p JOIN keyed k USING (incident_number) JOIN firsts f USING (incident_number)
 GROUP BY p.incident_number, p.copies, p.first_src_row, p.last_src_row
 """
+
+
+def _nulled(column: str) -> str:
+    return f"CASE WHEN {column} IN ({_TOKEN_LIST}) THEN NULL ELSE {column} END"
+
+
+TOKEN_NULLED_SQL = (
+    "SELECT src_row, "
+    + ", ".join(f"{_nulled(c)} AS {c}" for c in FEED_TEXT_COLUMNS)
+    + " FROM incident_feed"
+)
+
+ADDRESS_PARTS_SQL = f"""
+WITH a AS (SELECT src_row, coalesce({_nulled('address')}, '') AS address FROM incident_feed),
+s AS (SELECT src_row, address, contains(address, '/') AS cross_street,
+             position(' ' IN address) AS sp,
+             position(' ' IN address) > 1
+               AND regexp_full_match(split_part(address, ' ', 1), '[0-9]+') AS numbered
+      FROM a)
+SELECT src_row, address,
+       CASE WHEN cross_street THEN '' WHEN numbered THEN substr(address, 1, sp - 1) ELSE '' END AS block,
+       CASE WHEN cross_street THEN address WHEN numbered THEN substr(address, sp + 1) ELSE address END AS street,
+       CASE WHEN cross_street THEN 'INTERSEC' END AS intersection_directions
+FROM s
+"""

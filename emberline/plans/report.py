@@ -20,6 +20,7 @@ from emberline.operators.profile import approx_column_profile as _approx_profile
 from emberline.operators.profile import column_profile as _profile
 from emberline.operators.quantiles import approx_quantiles, exact_quantiles
 from emberline.operators.ranking import global_row_number, top_k
+from emberline.plans.staging import STAGING_SQL as _STAGING
 
 
 
@@ -323,3 +324,91 @@ REPORT_INDEX_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
 ])
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------------------
+# Each report stated in plain SQL over the staging statement, for checking the
+# distributed plans.
+
+
+
+_WITH = f"WITH staging AS ({_STAGING})\n"
+
+MONTHLY_TREND_SQL = _WITH + """
+SELECT CAST(date_trunc('month', incident_datetime) AS TIMESTAMP) AS month, count(*) AS incidents,
+       sum(property_loss) AS total_loss, avg(number_units_responding) AS avg_units
+FROM staging GROUP BY 1"""
+
+SEVERITY_SQL = """CASE WHEN property_loss = 0 THEN 'No losses' WHEN property_loss < 1000 THEN 'Low'
+                       WHEN property_loss < 10000 THEN 'Medium' ELSE 'High' END"""
+
+SEVERITY_DISTRIBUTION_SQL = _WITH + f"""
+SELECT {SEVERITY_SQL} AS severity_level, count(*) AS count FROM staging GROUP BY 1"""
+
+SEVERITY_SHARE_SQL = _WITH + f"""
+SELECT {SEVERITY_SQL} AS severity_level, count(*) AS count,
+       100.0 * count(*) / (SELECT count(*) FROM staging) AS pct
+FROM staging GROUP BY 1"""
+
+HOURLY_PATTERN_SQL = _WITH + """
+SELECT CAST(hour(incident_datetime) AS INTEGER) AS hour, count(*) AS incidents FROM staging GROUP BY 1"""
+
+WEEKDAY_PATTERN_SQL = _WITH + """
+SELECT rpad(dayname(incident_datetime), 9, ' ') AS day_of_week, count(*) AS incidents FROM staging GROUP BY 1"""
+
+
+def _top_sql(column: str, k: int) -> str:
+    return _WITH + f"""
+SELECT CAST(rank AS INTEGER) AS rank, category, count FROM (
+  SELECT {column} AS category, count(*) AS count,
+         row_number() OVER (ORDER BY count(*) DESC, {column} ASC NULLS LAST) AS rank
+  FROM staging GROUP BY {column}) WHERE rank <= {k}"""
+
+
+TOP_BATTALIONS_SQL = _top_sql("battalion", 5)
+TOP_DISTRICTS_SQL = _top_sql("supervisor_district", 5)
+
+_NEIGHBORHOODS = """
+  SELECT neighborhood_district, count(*) AS incidents, avg(property_loss) AS avg_loss,
+         sum(civilian_injuries + firefighter_injuries) AS total_injuries,
+         row_number() OVER (ORDER BY count(*) DESC, neighborhood_district ASC) AS rank
+  FROM staging WHERE neighborhood_district IS NOT NULL GROUP BY neighborhood_district"""
+
+NEIGHBORHOOD_STATS_SQL = _WITH + f"""
+SELECT CAST(rank AS INTEGER) AS rank, neighborhood_district, incidents, avg_loss,
+       CAST(total_injuries AS BIGINT) AS total_injuries FROM ({_NEIGHBORHOODS})"""
+
+TOP_NEIGHBORHOODS_SQL = NEIGHBORHOOD_STATS_SQL + " WHERE rank <= 10"
+
+UNITS_LOSS_DENSITY_SQL = _WITH + """
+SELECT number_units_responding AS units, CAST(floor(property_loss / 1000.0) AS BIGINT) AS loss_bin,
+       count(*) AS incidents
+FROM staging GROUP BY 1, 2"""
+
+DATE_RANGE_SQL = _WITH + """
+SELECT CAST(min(incident_datetime) AS DATE) AS date_min, CAST(max(incident_datetime) AS DATE) AS date_max
+FROM staging"""
+
+RESPONSE_METRICS_SQL = _WITH + """
+SELECT avg(number_units_responding) AS avg_units, quantile_cont(property_loss, 0.5) AS median_loss,
+       avg(CASE WHEN civilian_injuries > 0 OR firefighter_injuries > 0 THEN 1 ELSE 0 END) AS injury_rate
+FROM staging"""
+
+NEIGHBORHOOD_MONTHLY_TREND_SQL = _WITH + """
+SELECT neighborhood_district, CAST(date_trunc('month', incident_datetime) AS TIMESTAMP) AS month,
+       count(*) AS incidents, sum(property_loss) AS total_loss
+FROM staging WHERE neighborhood_district IS NOT NULL GROUP BY 1, 2"""
+
+BATTALION_SEVERITY_SQL = _WITH + f"""
+SELECT battalion, {SEVERITY_SQL} AS severity_level, count(*) AS incidents FROM staging GROUP BY 1, 2"""
+
+LOCATION_INCIDENT_HISTORY_SQL = _WITH + """
+SELECT address, count(*) AS incidents, min(incident_datetime) AS first_incident,
+       max(incident_datetime) AS last_incident, sum(property_loss) AS total_loss,
+       CAST(sum(civilian_injuries + firefighter_injuries) AS BIGINT) AS total_injuries
+FROM staging WHERE address IS NOT NULL AND address <> '' GROUP BY address"""
+
+TOP_ADDRESSES_SQL = _WITH + """
+SELECT CAST(rank AS INTEGER) AS rank, address, incidents FROM (
+  SELECT address, count(*) AS incidents, row_number() OVER (ORDER BY count(*) DESC, address ASC) AS rank
+  FROM staging WHERE address IS NOT NULL AND address <> '' GROUP BY address) WHERE rank <= 10"""

@@ -11,6 +11,7 @@ from emberline.operators.constraints import LENGTH, NOT_NULL, RANGE, UNIQUE, Rul
 from emberline.operators.dedup import keep_first
 from emberline.operators.joins import attach_key, small_side, unique_lookup
 from emberline.operators.ranking import dense_keys, global_row_number
+from emberline.plans.staging import STAGING_SQL
 
 INCIDENT_ID_PATTERN = r"^[0-9]{1,18}$"
 
@@ -363,3 +364,35 @@ SELECT 'action_taken_id', CAST(count(f.action_taken_id) AS BIGINT),
        CAST(count(f.action_taken_id) FILTER (WHERE NOT EXISTS (SELECT 1 FROM action_dim d WHERE d.action_taken_id = f.action_taken_id)) AS BIGINT)
 FROM incident_fact f
 """
+
+_WITH_STAGING = f"WITH staging AS ({STAGING_SQL})\n"
+
+
+def _dense_sql(column: str, id_col: str, name_col: str) -> str:
+    return _WITH_STAGING + f"""
+SELECT CAST(dense_rank() OVER (ORDER BY {column}) AS INTEGER) AS {id_col}, {column} AS {name_col}
+FROM (SELECT DISTINCT {column} FROM staging WHERE {column} IS NOT NULL)"""
+
+
+DIM_BATTALION_SQL = _dense_sql("battalion", "battalion_id", "battalion_name")
+DIM_STATION_AREA_SQL = _dense_sql("station_area", "station_id", "station_area")
+DIM_PRIME_SITUATION_SQL = _dense_sql("prime_situation", "prime_situation_id", "description")
+
+DIM_ACTION_SQL = _WITH_STAGING + """
+SELECT CAST(dense_rank() OVER (ORDER BY a) AS INTEGER) AS action_taken_id, a AS action_description
+FROM (SELECT DISTINCT unnest(actions_taken) AS a FROM staging)"""
+
+DIM_DATE_SQL = _WITH_STAGING + """
+SELECT d AS date_key, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       rpad(dayname(d), 9, ' ') AS day_of_week, CAST(NULL AS INTEGER) AS hour, CAST(NULL AS INTEGER) AS minute
+FROM (SELECT DISTINCT CAST(incident_datetime AS DATE) AS d FROM staging WHERE incident_datetime IS NOT NULL)"""
+
+DIM_LOCATION_SQL = _WITH_STAGING + """
+SELECT CAST(dense_rank() OVER (ORDER BY address) AS INTEGER) AS location_key, address, block, street,
+       intersection_directions AS intersection_dirs, neighborhood_district AS neighborhood,
+       supervisor_district, city, zip_code,
+       TRY_CAST(round(latitude, 6) AS DECIMAL(9,6)) AS latitude,
+       TRY_CAST(round(longitude, 6) AS DECIMAL(9,6)) AS longitude
+FROM (SELECT DISTINCT ON (address) * FROM staging WHERE address IS NOT NULL AND address <> ''
+      ORDER BY address, incident_number)"""

@@ -11,7 +11,7 @@ from emberline.functions.geo import coordinates_from_tokens, point_tokens
 from emberline.functions.timestamps import combine_date_time, parse_timestamps
 from emberline.operators.constraints import LENGTH, NOT_NULL, RANGE, UNIQUE, Rule, audit
 from emberline.operators.dedup import duplicate_counts, key_copies
-from emberline.plans.staging import KEY, keyed_rows, null_tokens
+from emberline.plans.staging import KEY, STAGING_SQL, keyed_rows, null_tokens
 from emberline.schemas import (
     ACTION_COLUMNS, COUNT_MEASURES, DOUBLE_MEASURES, FEED_TEXT_COLUMNS, NULL_TOKENS,
 )
@@ -293,3 +293,17 @@ SELECT src_row, address,
        CASE WHEN cross_street THEN 'INTERSEC' END AS intersection_directions
 FROM s
 """
+
+_WITH_STAGING = f"WITH staging AS ({STAGING_SQL})\n"
+
+LOCATION_ATTRIBUTE_CONFLICTS_SQL = _WITH_STAGING + """
+SELECT address, count(*) AS incidents,
+       count(DISTINCT {'n': neighborhood_district, 's': supervisor_district, 'c': city, 'z': zip_code,
+                       'la': latitude, 'lo': longitude}) AS variants
+FROM staging WHERE address IS NOT NULL AND address <> '' GROUP BY address
+HAVING count(DISTINCT {'n': neighborhood_district, 's': supervisor_district, 'c': city, 'z': zip_code,
+                       'la': latitude, 'lo': longitude}) >= 2"""
+
+RECONCILE_COUNTS_SQL = _WITH_STAGING + """
+SELECT s AS staging_rows, f AS fact_rows, s - f AS difference, CASE WHEN f <> 0 THEN s / f END AS ratio
+FROM (SELECT (SELECT count(*) FROM staging) AS s, (SELECT count(*) FROM incident_fact) AS f)"""

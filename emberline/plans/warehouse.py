@@ -396,3 +396,26 @@ SELECT CAST(dense_rank() OVER (ORDER BY address) AS INTEGER) AS location_key, ad
        TRY_CAST(round(longitude, 6) AS DECIMAL(9,6)) AS longitude
 FROM (SELECT DISTINCT ON (address) * FROM staging WHERE address IS NOT NULL AND address <> ''
       ORDER BY address, incident_number)"""
+
+RESOLVE_DIMENSION_KEYS_SQL = _WITH_STAGING + """
+SELECT s.incident_number,
+       (SELECT min(location_key) FROM location_dim d WHERE d.address = s.address) AS location_key,
+       (SELECT min(battalion_id) FROM battalion_dim d WHERE d.battalion_name = s.battalion) AS battalion_id,
+       (SELECT min(station_id) FROM station_area_dim d WHERE d.station_area = s.station_area) AS station_id,
+       (SELECT min(prime_situation_id) FROM situation_dim d WHERE d.description = s.prime_situation)
+         AS prime_situation_id,
+       (SELECT min(action_taken_id) FROM action_dim d WHERE d.action_description = s.actions_taken[1])
+         AS action_taken_id
+FROM staging s"""
+
+LOCATION_DIM_UPSERT_SQL = _WITH_STAGING + """
+, firsts AS (SELECT DISTINCT ON (address) * FROM staging WHERE address IS NOT NULL AND address <> ''
+             ORDER BY address, incident_number),
+fresh AS (SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM location_dim d WHERE d.address = f.address))
+SELECT location_key, address, block, street, intersection_dirs, neighborhood, supervisor_district, city,
+       zip_code, latitude, longitude FROM location_dim
+UNION ALL
+SELECT (SELECT coalesce(max(location_key), 0) FROM location_dim) + row_number() OVER (ORDER BY address),
+       address, block, street, intersection_directions, neighborhood_district, supervisor_district, city,
+       zip_code, TRY_CAST(round(latitude, 6) AS DECIMAL(10,6)), TRY_CAST(round(longitude, 6) AS DECIMAL(10,6))
+FROM fresh"""

@@ -223,3 +223,7 @@ SELECT incident_number, call_number,
        {_count_sql('firefighter_fatalities')} AS firefighter_fatalities
 FROM coords
 """
+
+# The trial load: the same rules over the first 10,000 feed rows by position.
+SAMPLE_STAGING_SQL = STAGING_SQL.replace(
+    "FROM incident_feed)", "FROM (SELECT * FROM incident_feed ORDER BY src_row LIMIT 10000))", 1)

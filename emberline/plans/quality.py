@@ -11,6 +11,7 @@ from emberline.functions.geo import coordinates_from_tokens, point_tokens
 from emberline.functions.timestamps import combine_date_time, parse_timestamps
 from emberline.operators.constraints import LENGTH, NOT_NULL, RANGE, UNIQUE, Rule, audit
 from emberline.operators.dedup import duplicate_counts, key_copies
+from emberline.plans import staging as staging_sql
 from emberline.plans.staging import KEY, STAGING_SQL, keyed_rows, null_tokens
 from emberline.schemas import (
     ACTION_COLUMNS, COUNT_MEASURES, DOUBLE_MEASURES, FEED_TEXT_COLUMNS, NULL_TOKENS,
@@ -307,3 +308,36 @@ HAVING count(DISTINCT {'n': neighborhood_district, 's': supervisor_district, 'c'
 RECONCILE_COUNTS_SQL = _WITH_STAGING + """
 SELECT s AS staging_rows, f AS fact_rows, s - f AS difference, CASE WHEN f <> 0 THEN s / f END AS ratio
 FROM (SELECT (SELECT count(*) FROM staging) AS s, (SELECT count(*) FROM incident_fact) AS f)"""
+
+_NULLED_FEED = "(SELECT src_row, " + ", ".join(f"{_nulled(c)} AS {c}" for c in FEED_TEXT_COLUMNS) + \
+    " FROM incident_feed)"
+
+PARSED_TIMESTAMPS_SQL = f"""
+SELECT src_row, date_ts AS call_date_ts, time_ts AS call_time_ts,
+       CAST(CASE WHEN date_ts IS NOT NULL AND time_ts IS NOT NULL
+            THEN CAST(date_ts AS DATE) + CAST(time_ts AS TIME) END AS TIMESTAMP) AS incident_datetime
+FROM (SELECT src_row, {staging_sql.timestamp_sql('call_date')} AS date_ts,
+             {staging_sql.timestamp_sql('call_time')} AS time_ts FROM {_NULLED_FEED})"""
+
+POINT_COORDINATES_SQL = f"""
+SELECT src_row,
+       CASE WHEN ok THEN lon_v ELSE 0.0 END AS longitude, CASE WHEN ok THEN lat_v ELSE 0.0 END AS latitude
+FROM (SELECT src_row, lon_v, lat_v,
+             coalesce(lon_v IS NOT NULL AND lat_v IS NOT NULL AND isfinite(lon_v) AND isfinite(lat_v), false) AS ok
+      FROM (SELECT src_row,
+                   {staging_sql.coordinate_sql("regexp_extract(geo_point, '^[^(]*\\(\\s*([^\\s()]+)\\s+([^\\s()]+)', 1)")} AS lon_v,
+                   {staging_sql.coordinate_sql("regexp_extract(geo_point, '^[^(]*\\(\\s*([^\\s()]+)\\s+([^\\s()]+)', 2)")} AS lat_v
+            FROM {_NULLED_FEED}))"""
+
+COERCED_MEASURES_SQL = f"""
+SELECT src_row, {staging_sql.count_sql('number_units_responding')} AS number_units_responding,
+       {staging_sql.double_sql('property_loss')} AS property_loss,
+       {staging_sql.double_sql('acres_burned')} AS acres_burned,
+       {staging_sql.count_sql('civilian_injuries')} AS civilian_injuries,
+       {staging_sql.count_sql('firefighter_injuries')} AS firefighter_injuries,
+       {staging_sql.count_sql('civilian_fatalities')} AS civilian_fatalities,
+       {staging_sql.count_sql('firefighter_fatalities')} AS firefighter_fatalities
+FROM {_NULLED_FEED}"""
+
+ACTIONS_LISTS_SQL = f"""
+SELECT src_row, {staging_sql.ACTIONS_SQL} AS actions_taken FROM {_NULLED_FEED}"""

@@ -146,7 +146,7 @@ _NUMBER_SQL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _DECIMAL_TOKEN_SQL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _timestamp_sql(c: str) -> str:
+def timestamp_sql(c: str) -> str:
     clock12 = r"(\d{2}:\d{2}:\d{2})\s?(AM|PM|am|pm)"
     return f"""CASE
       WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}Z?')
@@ -168,19 +168,25 @@ def _timestamp_sql(c: str) -> str:
     END"""
 
 
-def _double_sql(c: str) -> str:
+def double_sql(c: str) -> str:
     return f"CASE WHEN regexp_matches({c}, '{_NUMBER_SQL}') THEN CAST(trim({c}) AS DOUBLE) ELSE 0.0 END"
 
 
-def _count_sql(c: str) -> str:
+def count_sql(c: str) -> str:
     return (f"CASE WHEN regexp_matches({c}, '{_NUMBER_SQL}') "
             f"THEN CAST(trunc(CAST(trim({c}) AS DOUBLE)) AS BIGINT) ELSE 0 END")
 
 
-def _coordinate_sql(token: str) -> str:
+def coordinate_sql(token: str) -> str:
     return f"CASE WHEN regexp_full_match({token}, '{_DECIMAL_TOKEN_SQL[1:-1]}') THEN TRY_CAST({token} AS DOUBLE) END"
 
 
+ACTIONS_SQL = (
+    "list_filter([action_taken_primary, action_taken_secondary, action_taken_other], "
+    "lambda x: x IS NOT NULL AND regexp_matches(x, '[^\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]'))"
+)
+
 STAGING_SQL = f"""
 WITH nulled AS (
   SELECT src_row, {", ".join(f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}"
@@ -190,13 +196,13 @@ firsts AS (
   SELECT DISTINCT ON (incident_number) * FROM nulled
   WHERE incident_number IS NOT NULL ORDER BY incident_number, src_row),
 parsed AS (
-  SELECT *, {_timestamp_sql('call_date')} AS date_ts, {_timestamp_sql('call_time')} AS time_ts,
+  SELECT *, {timestamp_sql('call_date')} AS date_ts, {timestamp_sql('call_time')} AS time_ts,
          regexp_extract(geo_point, '^[^(]*\\(\\s*([^\\s()]+)\\s+([^\\s()]+)', 1) AS lon_t,
          regexp_extract(geo_point, '^[^(]*\\(\\s*([^\\s()]+)\\s+([^\\s()]+)', 2) AS lat_t,
          coalesce(address, '') AS addr
   FROM firsts),
 coords AS (
-  SELECT *, {_coordinate_sql('lon_t')} AS lon_v, {_coordinate_sql('lat_t')} AS lat_v,
+  SELECT *, {coordinate_sql('lon_t')} AS lon_v, {coordinate_sql('lat_t')} AS lat_v,
          position(' ' IN addr) AS sp,
          position(' ' IN addr) > 1 AND regexp_full_match(split_part(addr, ' ', 1), '[0-9]+') AS numbered
   FROM parsed)
@@ -208,19 +214,18 @@ SELECT incident_number, call_number,
        CASE WHEN contains(addr, '/') THEN addr WHEN numbered THEN substr(addr, sp + 1) ELSE addr END AS street,
        CASE WHEN contains(addr, '/') THEN 'INTERSEC' END AS intersection_directions,
        battalion, station_area, prime_situation,
-       list_filter([action_taken_primary, action_taken_secondary, action_taken_other],
-                   lambda x: x IS NOT NULL AND regexp_matches(x, '[^\\s\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]')) AS actions_taken,
+       {ACTIONS_SQL} AS actions_taken,
        neighborhood_district, supervisor_district, city, zip_code,
        CASE WHEN lon_v IS NOT NULL AND lat_v IS NOT NULL AND isfinite(lon_v) AND isfinite(lat_v) THEN lat_v ELSE 0.0 END AS latitude,
        CASE WHEN lon_v IS NOT NULL AND lat_v IS NOT NULL AND isfinite(lon_v) AND isfinite(lat_v) THEN lon_v ELSE 0.0 END AS longitude,
-       {_count_sql('number_units_responding')} AS number_units_responding,
+       {count_sql('number_units_responding')} AS number_units_responding,
        unit_type,
-       {_double_sql('property_loss')} AS property_loss,
-       {_double_sql('acres_burned')} AS acres_burned,
-       {_count_sql('civilian_injuries')} AS civilian_injuries,
-       {_count_sql('firefighter_injuries')} AS firefighter_injuries,
-       {_count_sql('civilian_fatalities')} AS civilian_fatalities,
-       {_count_sql('firefighter_fatalities')} AS firefighter_fatalities
+       {double_sql('property_loss')} AS property_loss,
+       {double_sql('acres_burned')} AS acres_burned,
+       {count_sql('civilian_injuries')} AS civilian_injuries,
+       {count_sql('firefighter_injuries')} AS firefighter_injuries,
+       {count_sql('civilian_fatalities')} AS civilian_fatalities,
+       {count_sql('firefighter_fatalities')} AS firefighter_fatalities
 FROM coords
 """
 

@@ -412,3 +412,39 @@ TOP_ADDRESSES_SQL = _WITH + """
 SELECT CAST(rank AS INTEGER) AS rank, address, incidents FROM (
   SELECT address, count(*) AS incidents, row_number() OVER (ORDER BY count(*) DESC, address ASC) AS rank
   FROM staging WHERE address IS NOT NULL AND address <> '' GROUP BY address) WHERE rank <= 10"""
+
+SUMMARY_METRICS_SQL = _WITH + """
+, stats AS (
+  SELECT (SELECT count(*) FROM staging) AS s, (SELECT count(*) FROM incident_fact) AS f,
+         (SELECT CAST(min(incident_datetime) AS DATE) FROM staging) AS dmin,
+         (SELECT CAST(max(incident_datetime) AS DATE) FROM staging) AS dmax,
+         (SELECT count(*) FROM (SELECT incident_number FROM staging GROUP BY 1 HAVING count(*) > 1)) AS dups,
+         (SELECT avg(number_units_responding) FROM staging) AS units,
+         (SELECT quantile_cont(property_loss, 0.5) FROM staging) AS median,
+         (SELECT avg(CASE WHEN civilian_injuries > 0 OR firefighter_injuries > 0 THEN 1.0 ELSE 0.0 END)
+          FROM staging) AS rate)
+SELECT 1 AS position, 'Count staging' AS metric, CAST(s AS VARCHAR) AS value FROM stats
+UNION ALL SELECT 2, 'Count fact', CAST(f AS VARCHAR) FROM stats
+UNION ALL SELECT 3, 'Difference (stg - fact)', CAST(s - f AS VARCHAR) FROM stats
+UNION ALL SELECT 4, 'Ratio staging/fact', CASE WHEN f = 0 THEN 'N/A' ELSE printf('%.2f', s / f) END FROM stats
+UNION ALL SELECT 5, 'Date range', CASE WHEN dmin IS NULL THEN 'N/A'
+                                  ELSE strftime(dmin, '%Y-%m-%d') || ' to ' || strftime(dmax, '%Y-%m-%d') END FROM stats
+UNION ALL SELECT 6, 'Duplicate incident_id count', CAST(dups AS VARCHAR) FROM stats
+UNION ALL SELECT 7, 'Average units per incident', coalesce(printf('%.2f', units), 'N/A') FROM stats
+UNION ALL SELECT 8, 'Median loss per incident', coalesce('$' || printf('%.2f', median), 'N/A') FROM stats
+UNION ALL SELECT 9, 'Injury rate in incidents', coalesce(printf('%.1f', rate * 100) || '%', 'N/A') FROM stats"""
+
+_PROFILE_COLUMNS = ("incident_number", "call_number", "incident_datetime", "address", "block", "street",
+                    "intersection_directions", "battalion", "station_area", "prime_situation", "actions_taken",
+                    "neighborhood_district", "supervisor_district", "city", "zip_code", "latitude", "longitude",
+                    "number_units_responding", "unit_type", "property_loss", "acres_burned", "civilian_injuries",
+                    "firefighter_injuries", "civilian_fatalities", "firefighter_fatalities")
+
+COLUMN_PROFILE_SQL = _WITH + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, {i + 1} AS position,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE round(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 2) END AS null_pct,
+       count(DISTINCT {c}) AS distinct_count
+FROM staging"""
+    for i, c in enumerate(_PROFILE_COLUMNS))

@@ -341,3 +341,51 @@ FROM {_NULLED_FEED}"""
 
 ACTIONS_LISTS_SQL = f"""
 SELECT src_row, {staging_sql.ACTIONS_SQL} AS actions_taken FROM {_NULLED_FEED}"""
+
+
+def _violation_sql(rule: Rule) -> str:
+    c = rule.column
+    if rule.rule == NOT_NULL:
+        return f"count(*) FILTER (WHERE {c} IS NULL)"
+    if rule.rule == LENGTH:
+        return f"count(*) FILTER (WHERE length({c}) > {int(rule.limit)})"
+    if rule.low is not None:
+        return f"count(*) FILTER (WHERE {c} < {rule.low} OR {c} > {rule.limit})"
+    return f"count(*) FILTER (WHERE abs({c}) >= {rule.limit})"
+
+
+def audit_sql(table: str, rules: tuple[Rule, ...], with_table: bool = False) -> str:
+    """One SELECT per rule over ``table``, unioned."""
+    parts = []
+    prefix = f"'{table}' AS table_name, " if with_table else ""
+    for r in rules:
+        if r.rule == UNIQUE:
+            count = (f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} "
+                     f"WHERE {r.column} IS NOT NULL GROUP BY {r.column} HAVING count(*) > 1))")
+            parts.append(f"SELECT {prefix}'{r.column}' AS column_name, '{r.name}' AS rule, "
+                         f"CAST({count} AS BIGINT) AS violations")
+        else:
+            parts.append(f"SELECT {prefix}'{r.column}' AS column_name, '{r.name}' AS rule, "
+                         f"CAST({_violation_sql(r)} AS BIGINT) AS violations FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_CONSTRAINT_AUDIT_SQL = _WITH_STAGING + audit_sql("staging", STAGING_RULES)
+
+PARSE_FAILURE_PROFILE_SQL = f"""
+WITH v AS (
+  SELECT *, {staging_sql.timestamp_sql('call_date')} AS date_ts, {staging_sql.timestamp_sql('call_time')} AS time_ts,
+         regexp_extract(geo_point, '^[^(]*\\(\\s*([^\\s()]+)\\s+([^\\s()]+)', 1) AS lon_t,
+         regexp_extract(geo_point, '^[^(]*\\(\\s*([^\\s()]+)\\s+([^\\s()]+)', 2) AS lat_t
+  FROM {_NULLED_FEED}),
+p AS (SELECT *, {staging_sql.coordinate_sql('lon_t')} AS lon_v, {staging_sql.coordinate_sql('lat_t')} AS lat_v FROM v)
+SELECT 'call_date' AS column_name, count(call_date) AS present,
+       count(*) FILTER (WHERE call_date IS NOT NULL AND date_ts IS NULL) AS failed FROM p
+UNION ALL SELECT 'call_time', count(call_time), count(*) FILTER (WHERE call_time IS NOT NULL AND time_ts IS NULL) FROM p
+UNION ALL SELECT 'geo_point', count(geo_point),
+  count(*) FILTER (WHERE geo_point IS NOT NULL AND NOT coalesce(lon_v IS NOT NULL AND lat_v IS NOT NULL
+                   AND isfinite(lon_v) AND isfinite(lat_v), false)) FROM p
+""" + "".join(
+    f"UNION ALL SELECT '{c}', count({c}), count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, "
+    f"'{staging_sql._NUMBER_SQL}')) FROM p\n"
+    for c in PARSED_COLUMNS[3:])

@@ -419,3 +419,11 @@ SELECT (SELECT coalesce(max(location_key), 0) FROM location_dim) + row_number()
        address, block, street, intersection_directions, neighborhood_district, supervisor_district, city,
        zip_code, TRY_CAST(round(latitude, 6) AS DECIMAL(10,6)), TRY_CAST(round(longitude, 6) AS DECIMAL(10,6))
 FROM fresh"""
+
+
+def _warehouse_audit_sql() -> str:
+    from emberline.plans.quality import audit_sql
+    return "\nUNION ALL\n".join(audit_sql(t, rules, with_table=True) for t, rules in WAREHOUSE_RULES.items())
+
+
+CONSTRAINT_AUDIT_SQL = _warehouse_audit_sql()

@@ -232,3 +232,7 @@ FROM coords
 # The trial load: the same rules over the first 10,000 feed rows by position.
 SAMPLE_STAGING_SQL = STAGING_SQL.replace(
     "FROM incident_feed)", "FROM (SELECT * FROM incident_feed ORDER BY src_row LIMIT 10000))", 1)
+
+# Staging with the surviving row's feed position as its first column.
+STAGING_WITH_POSITION_SQL = STAGING_SQL.replace(
+    "\nSELECT incident_number, call_number,", "\nSELECT src_row, incident_number, call_number,", 1)

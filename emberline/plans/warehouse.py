@@ -11,7 +11,7 @@ from emberline.operators.constraints import LENGTH, NOT_NULL, RANGE, UNIQUE, Rul
 from emberline.operators.dedup import keep_first
 from emberline.operators.joins import attach_key, small_side, unique_lookup
 from emberline.operators.ranking import dense_keys, global_row_number
-from emberline.plans.staging import STAGING_SQL
+from emberline.plans.staging import STAGING_SQL, STAGING_WITH_POSITION_SQL
 
 INCIDENT_ID_PATTERN = r"^[0-9]{1,18}$"
 
@@ -427,3 +427,60 @@ def _warehouse_audit_sql() -> str:
 
 
 CONSTRAINT_AUDIT_SQL = _warehouse_audit_sql()
+
+
+_EXISTING_LOOKUP = {
+    "location_key": "SELECT min(location_key) FROM location_dim d WHERE d.address = n.address",
+    "battalion_id": "SELECT min(battalion_id) FROM battalion_dim d WHERE d.battalion_name = n.battalion",
+    "station_id": "SELECT min(station_id) FROM station_area_dim d WHERE d.station_area = n.station_area",
+    "prime_situation_id": "SELECT min(prime_situation_id) FROM situation_dim d WHERE d.description = n.prime_situation",
+    "action_taken_id": "SELECT min(action_taken_id) FROM action_dim d WHERE d.action_description = n.actions_taken[1]",
+}
+
+
+def _fact_rows_sql(lookup: dict[str, str], key_type: str, count_type: str, loss_type: str) -> str:
+    def key(name: str) -> str:
+        return f"CAST(({lookup[name]}) AS {key_type}) AS {name}"
+    return f"""numbered AS (
+  SELECT DISTINCT ON (CAST(incident_number AS BIGINT)) *, CAST(incident_number AS BIGINT) AS incident_id
+  FROM staging WHERE regexp_full_match(incident_number, '[0-9]{{1,18}}')
+  ORDER BY CAST(incident_number AS BIGINT), src_row),
+fresh AS (
+  SELECT incident_id, call_number, CAST(incident_datetime AS DATE) AS date_time_key,
+         {key("location_key")}, {key("battalion_id")}, {key("station_id")},
+         CAST(NULL AS {key_type}) AS call_type_id, {key("prime_situation_id")}, {key("action_taken_id")},
+         TRY_CAST(number_units_responding AS {count_type}) AS number_units_responding,
+         unit_type AS units_detail,
+         TRY_CAST(round(property_loss, 2) AS {loss_type}) AS property_loss_amount,
+         TRY_CAST(round(acres_burned, 2) AS DECIMAL(8,2)) AS acres_burned,
+         TRY_CAST(civilian_injuries AS {count_type}) AS civilian_injuries,
+         TRY_CAST(firefighter_injuries AS {count_type}) AS firefighter_injuries,
+         TRY_CAST(civilian_fatalities AS {count_type}) AS civilian_fatalities,
+         TRY_CAST(firefighter_fatalities AS {count_type}) AS firefighter_fatalities
+  FROM numbered n)"""
+
+
+FACT_UPSERT_SQL = f"WITH staging AS ({STAGING_WITH_POSITION_SQL}),\n" + _fact_rows_sql(
+    _EXISTING_LOOKUP, "BIGINT", "BIGINT", "DECIMAL(16,2)") + """
+SELECT * FROM incident_fact f WHERE NOT EXISTS (SELECT 1 FROM fresh n WHERE n.incident_id = f.incident_id)
+UNION ALL SELECT * FROM fresh"""
+
+_BUILT_LOOKUP = {
+    "location_key": "SELECT k FROM loc d WHERE d.v = n.address",
+    "battalion_id": "SELECT k FROM bat d WHERE d.v = n.battalion",
+    "station_id": "SELECT k FROM sta d WHERE d.v = n.station_area",
+    "prime_situation_id": "SELECT k FROM sit d WHERE d.v = n.prime_situation",
+    "action_taken_id": "SELECT k FROM act d WHERE d.v = n.actions_taken[1]",
+}
+
+
+def _built_dim(name: str, expr: str, where: str = "") -> str:
+    return (f"{name} AS (SELECT v, dense_rank() OVER (ORDER BY v) AS k FROM "
+            f"(SELECT DISTINCT {expr} AS v FROM staging {where}) WHERE v IS NOT NULL)")
+
+
+WAREHOUSE_FACT_SQL = f"WITH staging AS ({STAGING_WITH_POSITION_SQL}),\n" + ",\n".join([
+    _built_dim("loc", "address", "WHERE address <> ''"), _built_dim("bat", "battalion"),
+    _built_dim("sta", "station_area"), _built_dim("sit", "prime_situation"),
+    _built_dim("act", "unnest(actions_taken)"),
+]) + ",\n" + _fact_rows_sql(_BUILT_LOOKUP, "INTEGER", "INTEGER", "DECIMAL(12,2)") + "\nSELECT * FROM fresh"

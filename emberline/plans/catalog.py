@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.plans import csv_load, jobs, quality, report, warehouse
 from emberline.plans.staging import build_staging
+from emberline.schemas import STAGING_COLUMNS
 from emberline.session import checkpoint_root
 from emberline.sources.feed import read_feed
 
@@ -30,9 +31,18 @@ def feed(spark: SparkSession, tables_dir: str):
     return read_feed(spark, f"{tables_dir.rstrip('/')}/incident_feed.parquet")
 
 
-def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows built from the feed (not written)."""
-    return build_staging(feed(spark, tables_dir))
+def staging(spark: SparkSession, tables_dir: str, columns=STAGING_COLUMNS) -> DataFrame:
+    """Staging rows built from the feed (not written).  ``columns`` names the
+    staging columns a report uses, so only their sources are scanned and
+    shuffled."""
+    return build_staging(feed(spark, tables_dir), columns=columns)
+
+
+# Staging columns each report reads.
+DATETIME, LOSS, UNITS = "incident_datetime", "property_loss", "number_units_responding"
+INJURY = ("civilian_injuries", "firefighter_injuries")
+LOCATION = ("address", "block", "street", "intersection_directions", "neighborhood_district",
+            "supervisor_district", "city", "zip_code", "latitude", "longitude")
 
 
 def work_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -140,15 +150,15 @@ def parse_failure_profile(spark, tables_dir):
 # ---- staging reports ----------------------------------------------------------------
 
 def date_range(spark, tables_dir):
-    return report.date_range(staging(spark, tables_dir))
+    return report.date_range(staging(spark, tables_dir, (DATETIME,)))
 
 
 def reconcile_counts(spark, tables_dir):
-    return quality.reconcile_counts(staging(spark, tables_dir), table(spark, tables_dir, "incident_fact"))
+    return quality.reconcile_counts(staging(spark, tables_dir, ("incident_number",)), table(spark, tables_dir, "incident_fact"))
 
 
 def location_attribute_conflicts(spark, tables_dir):
-    return quality.location_attribute_conflicts(staging(spark, tables_dir))
+    return quality.location_attribute_conflicts(staging(spark, tables_dir, LOCATION))
 
 
 def staging_constraint_audit(spark, tables_dir):
@@ -156,7 +166,7 @@ def staging_constraint_audit(spark, tables_dir):
 
 
 def summary_metrics(spark, tables_dir):
-    return report.summary_metrics(staging(spark, tables_dir), table(spark, tables_dir, "incident_fact"))
+    return report.summary_metrics(staging(spark, tables_dir, (DATETIME, UNITS, LOSS, *INJURY)), table(spark, tables_dir, "incident_fact"))
 
 
 def column_profile(spark, tables_dir):
@@ -170,71 +180,71 @@ def approx_column_profile(spark, tables_dir):
 
 
 def top_battalions(spark, tables_dir):
-    return report.top_battalions(staging(spark, tables_dir))
+    return report.top_battalions(staging(spark, tables_dir, ("battalion",)))
 
 
 def top_districts(spark, tables_dir):
-    return report.top_districts(staging(spark, tables_dir))
+    return report.top_districts(staging(spark, tables_dir, ("supervisor_district",)))
 
 
 def monthly_trend(spark, tables_dir):
-    return report.monthly_trend(staging(spark, tables_dir))
+    return report.monthly_trend(staging(spark, tables_dir, (DATETIME, LOSS, UNITS)))
 
 
 def neighborhood_stats(spark, tables_dir):
-    return report.neighborhood_stats(staging(spark, tables_dir))
+    return report.neighborhood_stats(staging(spark, tables_dir, ("neighborhood_district", LOSS, *INJURY)))
 
 
 def top_neighborhoods(spark, tables_dir):
-    return report.top_neighborhoods(staging(spark, tables_dir))
+    return report.top_neighborhoods(staging(spark, tables_dir, ("neighborhood_district", LOSS, *INJURY)))
 
 
 def severity_distribution(spark, tables_dir):
-    return report.severity_distribution(staging(spark, tables_dir))
+    return report.severity_distribution(staging(spark, tables_dir, (LOSS,)))
 
 
 def severity_share(spark, tables_dir):
-    return report.severity_share(staging(spark, tables_dir))
+    return report.severity_share(staging(spark, tables_dir, (LOSS,)))
 
 
 def hourly_pattern(spark, tables_dir):
-    return report.hourly_pattern(staging(spark, tables_dir))
+    return report.hourly_pattern(staging(spark, tables_dir, (DATETIME,)))
 
 
 def weekday_pattern(spark, tables_dir):
-    return report.weekday_pattern(staging(spark, tables_dir))
+    return report.weekday_pattern(staging(spark, tables_dir, (DATETIME,)))
 
 
 def response_metrics(spark, tables_dir):
-    return report.response_metrics(staging(spark, tables_dir))
+    return report.response_metrics(staging(spark, tables_dir, (UNITS, LOSS, *INJURY)))
 
 
 def units_loss_density(spark, tables_dir):
-    return report.units_loss_density(staging(spark, tables_dir))
+    return report.units_loss_density(staging(spark, tables_dir, (UNITS, LOSS)))
 
 
 def approx_loss_quantiles(spark, tables_dir):
-    return report.approx_loss_quantiles(staging(spark, tables_dir))
+    return report.approx_loss_quantiles(staging(spark, tables_dir, (LOSS,)))
 
 
 def approx_top_addresses(spark, tables_dir):
-    return report.approx_top_addresses(staging(spark, tables_dir))
+    return report.approx_top_addresses(staging(spark, tables_dir, ("address",)))
 
 
 def neighborhood_monthly_trend(spark, tables_dir):
-    return report.neighborhood_monthly_trend(staging(spark, tables_dir))
+    return report.neighborhood_monthly_trend(staging(spark, tables_dir, ("neighborhood_district", DATETIME, LOSS)))
 
 
 def battalion_severity(spark, tables_dir):
-    return report.battalion_severity(staging(spark, tables_dir))
+    return report.battalion_severity(staging(spark, tables_dir, ("battalion", LOSS)))
 
 
 def location_incident_history(spark, tables_dir):
-    return report.location_incident_history(staging(spark, tables_dir))
+    return report.location_incident_history(staging(spark, tables_dir, ("address", DATETIME, LOSS, *INJURY)))
 
 
 def top_addresses(spark, tables_dir):
-    return report.top_addresses(staging(spark, tables_dir))
+    return report.top_addresses(staging(spark, tables_dir, ("address",)))
 
 
 def validation_report(spark, tables_dir):
@@ -255,27 +265,27 @@ def chart_datasets(spark, tables_dir):
 # ---- warehouse ----------------------------------------------------------------------
 
 def dim_date(spark, tables_dir):
-    return warehouse.dim_date(staging(spark, tables_dir))
+    return warehouse.dim_date(staging(spark, tables_dir, (DATETIME,)))
 
 
 def dim_battalion(spark, tables_dir):
-    return warehouse.dim_battalion(staging(spark, tables_dir))
+    return warehouse.dim_battalion(staging(spark, tables_dir, ("battalion",)))
 
 
 def dim_station_area(spark, tables_dir):
-    return warehouse.dim_station_area(staging(spark, tables_dir))
+    return warehouse.dim_station_area(staging(spark, tables_dir, ("station_area",)))
 
 
 def dim_prime_situation(spark, tables_dir):
-    return warehouse.dim_prime_situation(staging(spark, tables_dir))
+    return warehouse.dim_prime_situation(staging(spark, tables_dir, ("prime_situation",)))
 
 
 def dim_action(spark, tables_dir):
-    return warehouse.dim_action(staging(spark, tables_dir))
+    return warehouse.dim_action(staging(spark, tables_dir, ("actions_taken",)))
 
 
 def dim_location(spark, tables_dir):
-    return warehouse.dim_location(staging(spark, tables_dir))
+    return warehouse.dim_location(staging(spark, tables_dir, LOCATION))
 
 
 def warehouse_build(spark, tables_dir):
@@ -293,7 +303,7 @@ def _existing_lookups(spark, tables_dir):
 
 
 def resolve_dimension_keys(spark, tables_dir):
-    return warehouse.resolve_dimension_keys(staging(spark, tables_dir), _existing_lookups(spark, tables_dir))
+    return warehouse.resolve_dimension_keys(staging(spark, tables_dir, ("address", "battalion", "station_area", "prime_situation", "actions_taken")), _existing_lookups(spark, tables_dir))
 
 
 def foreign_key_audit(spark, tables_dir):
@@ -317,7 +327,7 @@ def constraint_audit(spark, tables_dir):
 
 
 def location_dim_upsert(spark, tables_dir):
-    return warehouse.location_dim_upsert(staging(spark, tables_dir), table(spark, tables_dir, "location_dim"))
+    return warehouse.location_dim_upsert(staging(spark, tables_dir, LOCATION), table(spark, tables_dir, "location_dim"))
 
 
 def fact_upsert(spark, tables_dir):

@@ -46,11 +46,36 @@ def _flag(value: bool | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(bool(value))
 
 
+# Raw feed columns each staging column is cleaned from.
+SOURCES_OF: dict[str, tuple[str, ...]] = {
+    KEY: (KEY,),
+    "incident_datetime": ("call_date", "call_time"),
+    "address": ("address",), "block": ("address",), "street": ("address",),
+    "intersection_directions": ("address",),
+    "actions_taken": ACTION_COLUMNS,
+    "latitude": ("geo_point",), "longitude": ("geo_point",),
+    **{c: (c,) for c in PASSTHROUGH_TEXT},
+    **{c: (c,) for c in DOUBLE_MEASURES},
+    **{c: (c,) for c in COUNT_MEASURES},
+}
+
+
+def source_columns(columns: tuple[str, ...] | list[str]) -> list[str]:
+    """The raw feed columns needed to clean the given staging columns."""
+    needed: list[str] = []
+    for c in columns:
+        for src in SOURCES_OF[c]:
+            if src not in needed:
+                needed.append(src)
+    return needed
+
+
 def clean_columns(rows: DataFrame, *, has_point: bool | Column = True,
                   has_coordinates: bool | Column = False, has_address: bool | Column = True,
-                  has_call_time: bool | Column = True, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Clean token-nulled feed rows into the 25 staging columns (followed by
-    the ``keep`` columns, unchanged).
+                  has_call_time: bool | Column = True, keep: tuple[str, ...] = (),
+                  columns: tuple[str, ...] | list[str] = STAGING_COLUMNS) -> DataFrame:
+    """Clean token-nulled feed rows into staging columns (``columns``, by
+    default all 25 in staging order), followed by the ``keep`` columns.
 
     The ``has_*`` flags say whether the source had the point text, separate
     latitude/longitude columns, an address column and an alarm-time column;
@@ -59,42 +84,40 @@ def clean_columns(rows: DataFrame, *, has_point: bool | Column = True,
     """
     has_point, has_coordinates = _flag(has_point), _flag(has_coordinates)
     has_address, has_call_time = _flag(has_address), _flag(has_call_time)
-
-    # regular expressions run once per value in their own projection
-    rows = parse_timestamps(rows, {"_call_date_ts": "call_date", "_call_time_ts": "call_time"})
-    rows = rows.withColumn("_point_tokens", point_tokens(F.col("geo_point")))
-    call_date, call_time = F.col("_call_date_ts"), F.col("_call_time_ts")
-    incident_datetime = F.when(has_call_time, combine_date_time(call_date, call_time)).otherwise(call_date)
-
-    lon, lat, _ = coordinates_from_tokens(F.col("_point_tokens"))
-    if "latitude" in rows.columns and "longitude" in rows.columns:
-        side_lat, side_lon = coerce_coordinate(F.col("latitude")), coerce_coordinate(F.col("longitude"))
-    else:
-        side_lat = side_lon = F.lit(None).cast("double")
-    latitude = F.when(has_point, lat).when(has_coordinates, side_lat).otherwise(F.lit(None).cast("double"))
-    longitude = F.when(has_point, lon).when(has_coordinates, side_lon).otherwise(F.lit(None).cast("double"))
-
-    parts = split_address(F.col("address"))
-    address_cols = {
-        name: F.when(has_address, expr).otherwise(F.lit(None).cast("string"))
-        for name, expr in parts.items()
-    }
-
-    exprs: dict[str, Column] = {
-        KEY: F.col(KEY),
-        "incident_datetime": incident_datetime,
-        **address_cols,
-        "actions_taken": collect_actions(*[F.col(c) for c in ACTION_COLUMNS]),
-        "latitude": latitude,
-        "longitude": longitude,
-    }
+    wanted = set(columns)
+    exprs: dict[str, Column] = {KEY: F.col(KEY)}
+
+    if "incident_datetime" in wanted:
+        # regular expressions run once per value in their own projection
+        rows = parse_timestamps(rows, {"_call_date_ts": "call_date", "_call_time_ts": "call_time"})
+        call_date, call_time = F.col("_call_date_ts"), F.col("_call_time_ts")
+        exprs["incident_datetime"] = F.when(
+            has_call_time, combine_date_time(call_date, call_time)).otherwise(call_date)
+
+    if wanted & {"latitude", "longitude"}:
+        rows = rows.withColumn("_point_tokens", point_tokens(F.col("geo_point")))
+        lon, lat, _ = coordinates_from_tokens(F.col("_point_tokens"))
+        if "latitude" in rows.columns and "longitude" in rows.columns:
+            side_lat, side_lon = coerce_coordinate(F.col("latitude")), coerce_coordinate(F.col("longitude"))
+        else:
+            side_lat = side_lon = F.lit(None).cast("double")
+        none = F.lit(None).cast("double")
+        exprs["latitude"] = F.when(has_point, lat).when(has_coordinates, side_lat).otherwise(none)
+        exprs["longitude"] = F.when(has_point, lon).when(has_coordinates, side_lon).otherwise(none)
+
+    if wanted & {"address", "block", "street", "intersection_directions"}:
+        for name, expr in split_address(F.col("address")).items():
+            exprs[name] = F.when(has_address, expr).otherwise(F.lit(None).cast("string"))
+
+    if "actions_taken" in wanted:
+        exprs["actions_taken"] = collect_actions(*[F.col(c) for c in ACTION_COLUMNS])
     for c in PASSTHROUGH_TEXT:
         exprs[c] = F.col(c)
     for c in DOUBLE_MEASURES:
         exprs[c] = coerce_double(F.col(c))
     for c in COUNT_MEASURES:
         exprs[c] = coerce_count(F.col(c))
-    return rows.select(*[exprs[c].alias(c) for c in STAGING_COLUMNS], *keep)
+    return rows.select(*[exprs[c].alias(c) for c in columns], *keep)
 
 
 def first_rows(feed: DataFrame, n: int) -> DataFrame:
@@ -109,16 +132,20 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn(KEY, null_if_token(F.col(KEY))).where(F.col(KEY).isNotNull())
 
 
-def build_staging(feed: Feed, max_rows: int | None = None, keep_position: bool = False) -> DataFrame:
+def build_staging(feed: Feed, max_rows: int | None = None, keep_position: bool = False,
+                  columns: tuple[str, ...] | list[str] = STAGING_COLUMNS) -> DataFrame:
     """The staging rows for a feed: missing keys dropped, the earliest copy of
     each incident number kept whole, every column cleaned.
 
     ``max_rows`` keeps only the first rows of the feed (by position) before
     any filtering, for trial loads.  ``keep_position`` adds the surviving
-    row's ``src_row`` after the staging columns.
+    row's ``src_row`` after the staging columns.  ``columns`` limits the
+    result to some staging columns (the key is always first): only their
+    source columns are read and carried through the deduplicating shuffle.
     """
-    wanted = [POSITION, *STAGING_SOURCES]
-    if feed.has_coordinates:
+    columns = (KEY, *[c for c in columns if c != KEY])
+    wanted = [POSITION, *source_columns(columns)]
+    if feed.has_coordinates and ({"latitude", "longitude"} & set(columns)):
         wanted += ["latitude", "longitude"]
     rows = feed.rows.select(*wanted)
     if max_rows is not None:
@@ -132,6 +159,7 @@ def build_staging(feed: Feed, max_rows: int | None = None, keep_position: bool =
         has_address=feed.present("address"),
         has_call_time=feed.present("call_time"),
         keep=(POSITION,) if keep_position else (),
+        columns=columns,
     )
 
 

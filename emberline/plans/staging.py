@@ -22,7 +22,7 @@ from emberline.functions.geo import coerce_coordinate, coordinates_from_tokens,
 from emberline.functions.timestamps import parse_timestamps
 from emberline.operators.dedup import keep_first
 from emberline.schemas import (
-    ACTION_COLUMNS, COUNT_MEASURES, DOUBLE_MEASURES, FEED_TEXT_COLUMNS, PASSTHROUGH_TEXT,
+    NULL_TOKENS, ACTION_COLUMNS, COUNT_MEASURES, DOUBLE_MEASURES, FEED_TEXT_COLUMNS, PASSTHROUGH_TEXT,
     STAGING_COLUMNS,
 )
 from emberline.sources.feed import POSITION, Feed
@@ -128,8 +128,10 @@ def first_rows(feed: DataFrame, n: int) -> DataFrame:
 
 
 def keyed_rows(rows: DataFrame) -> DataFrame:
-    """Rows whose incident number is present, with the key token-nulled."""
-    return rows.withColumn(KEY, null_if_token(F.col(KEY))).where(F.col(KEY).isNotNull())
+    """Rows whose incident number is present (not null, not a missing-value
+    token).  Written as plain predicates so the null test reaches the scan."""
+    key = F.col(KEY)
+    return rows.where(key.isNotNull() & ~key.isin(list(NULL_TOKENS)))
 
 
 def build_staging(feed: Feed, max_rows: int | None = None, keep_position: bool = False,

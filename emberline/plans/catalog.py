@@ -154,7 +154,8 @@ def date_range(spark, tables_dir):
 
 
 def reconcile_counts(spark, tables_dir):
-    return quality.reconcile_counts(staging(spark, tables_dir, ("incident_number",)), table(spark, tables_dir, "incident_fact"))
+    return quality.reconcile_counts(staging(spark, tables_dir, ("incident_number",)),
+                                    table(spark, tables_dir, "incident_fact"))
 
 
 def location_attribute_conflicts(spark, tables_dir):
@@ -166,7 +167,8 @@ def staging_constraint_audit(spark, tables_dir):
 
 
 def summary_metrics(spark, tables_dir):
-    return report.summary_metrics(staging(spark, tables_dir, (DATETIME, UNITS, LOSS, *INJURY)), table(spark, tables_dir, "incident_fact"))
+    return report.summary_metrics(staging(spark, tables_dir, (DATETIME, UNITS, LOSS, *INJURY)),
+                                  table(spark, tables_dir, "incident_fact"))
 
 
 def column_profile(spark, tables_dir):
@@ -232,7 +234,8 @@ def approx_top_addresses(spark, tables_dir):
 
 
 def neighborhood_monthly_trend(spark, tables_dir):
-    return report.neighborhood_monthly_trend(staging(spark, tables_dir, ("neighborhood_district", DATETIME, LOSS)))
+    return report.neighborhood_monthly_trend(
+        staging(spark, tables_dir, ("neighborhood_district", DATETIME, LOSS)))
 
 
 def battalion_severity(spark, tables_dir):
@@ -240,7 +243,8 @@ def battalion_severity(spark, tables_dir):
 
 
 def location_incident_history(spark, tables_dir):
-    return report.location_incident_history(staging(spark, tables_dir, ("address", DATETIME, LOSS, *INJURY)))
+    return report.location_incident_history(
+        staging(spark, tables_dir, ("address", DATETIME, LOSS, *INJURY)))
 
 
 def top_addresses(spark, tables_dir):
@@ -303,7 +307,8 @@ def _existing_lookups(spark, tables_dir):
 
 
 def resolve_dimension_keys(spark, tables_dir):
-    return warehouse.resolve_dimension_keys(staging(spark, tables_dir, ("address", "battalion", "station_area", "prime_situation", "actions_taken")), _existing_lookups(spark, tables_dir))
+    keyed = staging(spark, tables_dir, ("address", "battalion", "station_area", "prime_situation", "actions_taken"))
+    return warehouse.resolve_dimension_keys(keyed, _existing_lookups(spark, tables_dir))
 
 
 def foreign_key_audit(spark, tables_dir):
@@ -327,7 +332,8 @@ def constraint_audit(spark, tables_dir):
 
 
 def location_dim_upsert(spark, tables_dir):
-    return warehouse.location_dim_upsert(staging(spark, tables_dir, LOCATION), table(spark, tables_dir, "location_dim"))
+    return warehouse.location_dim_upsert(staging(spark, tables_dir, LOCATION),
+                                         table(spark, tables_dir, "location_dim"))
 
 
 def fact_upsert(spark, tables_dir):

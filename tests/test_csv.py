@@ -71,3 +71,25 @@ def test_csv_staging(spark):
     assert (r["latitude"], r["longitude"]) == (37.5, 0.0)
     assert r["address"] is None and r["actions_taken"] == []
     assert r["incident_datetime"] is not None and r["incident_datetime"].day == 1
+
+
+def test_csv_files_read_like_the_line_route(spark, scratch):
+    from emberline.plans.staging import build_staging
+    from emberline.sources.csv_files import read_csv_feed
+    folder = f"{scratch}/export"
+    import os
+    os.makedirs(folder)
+    # the same invented export split into two files sharing one header
+    header, body = FILE_A[0], [line for line in FILE_A[1:]]
+    with open(f"{folder}/part-1.csv", "w") as f:
+        f.write("\n".join([header, *body[:4]]) + "\n")
+    with open(f"{folder}/part-2.csv", "w") as f:
+        f.write("\n".join([header, *body[4:]]) + "\n")
+    read = read_csv_feed(spark, folder)
+    assert "call_number" in read.feed.absent and "address" not in read.feed.absent
+    assert [r["src_row"] for r in read.feed.rows.orderBy("src_row").collect()] == list(range(1, 6))
+    got = {r["incident_number"]: r for r in build_staging(read.feed).collect()}
+    assert sorted(got) == ["201", "202", "203", "204"]
+    assert got["201"]["address"] == "1 ELM ST, REAR" and got["202"]["address"] == "multi\nline"
+    assert got["201"]["actions_taken"] == ['Say "hi"']
+    assert read.malformed.count() >= 1

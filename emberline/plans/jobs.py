@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emberline.operators.constraints import failed
 from emberline.plans import quality, report, warehouse
 from emberline.plans.staging import KEY, build_staging
-from emberline.schemas import STAGING_COLUMNS
+from emberline.schemas import STAGING_COLUMNS, STAGING_SCHEMA, WAREHOUSE_SCHEMAS
 from emberline.sources import tables
 from emberline.sources.feed import Feed, as_feed
 
@@ -167,3 +167,18 @@ def save_report(datasets: dict[str, DataFrame], report_dir: str) -> DataFrame:
     for name, path, _ in rows:
         tables.publish(spark, f"{report_dir.rstrip('/')}/{name}", run_id, path)
     return spark.createDataFrame(rows, report.REPORT_INDEX_SCHEMA)
+
+
+def reset_warehouse(spark: SparkSession, warehouse_dir: str, namespace: str | None = None) -> dict[str, str]:
+    """Publish every warehouse table (staging, seven dimensions, the fact)
+    empty, with its declared layout, under ``namespace``.  Earlier runs stay
+    on disk unpublished; readers switch to the empty tables table by table."""
+    layouts = {STAGING_TABLE: STAGING_SCHEMA, **WAREHOUSE_SCHEMAS}
+    run_id = tables.new_run_id()
+    paths = {}
+    for name, schema in layouts.items():
+        table = tables.table_dir(warehouse_dir, namespace, name)
+        paths[name] = tables.write_run(spark.createDataFrame([], schema), table, run_id)
+    for name, path in paths.items():
+        tables.publish(spark, tables.table_dir(warehouse_dir, namespace, name), run_id, path)
+    return paths

@@ -100,3 +100,43 @@ PASSTHROUGH_TEXT: tuple[str, ...] = (
     "call_number", "battalion", "station_area", "prime_situation",
     "neighborhood_district", "supervisor_district", "city", "zip_code", "unit_type",
 )
+
+# Star-schema tables as the warehouse build writes them.
+WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
+    "dim_date_time": T.StructType([
+        T.StructField("date_key", T.DateType()), T.StructField("year", T.IntegerType()),
+        T.StructField("quarter", T.IntegerType()), T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()), T.StructField("day_of_week", T.StringType()),
+        T.StructField("hour", T.IntegerType()), T.StructField("minute", T.IntegerType()),
+    ]),
+    "dim_battalion": T.StructType([T.StructField("battalion_id", T.IntegerType()),
+                                   T.StructField("battalion_name", T.StringType())]),
+    "dim_station_area": T.StructType([T.StructField("station_id", T.IntegerType()),
+                                      T.StructField("station_area", T.StringType())]),
+    "dim_call_type": T.StructType([T.StructField("call_type_id", T.IntegerType()),
+                                   T.StructField("call_type", T.StringType())]),
+    "dim_prime_situation": T.StructType([T.StructField("prime_situation_id", T.IntegerType()),
+                                         T.StructField("description", T.StringType())]),
+    "dim_location": T.StructType([
+        T.StructField("location_key", T.IntegerType()), T.StructField("address", T.StringType()),
+        T.StructField("block", T.StringType()), T.StructField("street", T.StringType()),
+        T.StructField("intersection_dirs", T.StringType()), T.StructField("neighborhood", T.StringType()),
+        T.StructField("supervisor_district", T.StringType()), T.StructField("city", T.StringType()),
+        T.StructField("zip_code", T.StringType()), T.StructField("latitude", T.DecimalType(9, 6)),
+        T.StructField("longitude", T.DecimalType(9, 6)),
+    ]),
+    "dim_action_taken": T.StructType([T.StructField("action_taken_id", T.IntegerType()),
+                                      T.StructField("action_description", T.StringType())]),
+    "fact_fire_incident": T.StructType([
+        T.StructField("incident_id", T.LongType()), T.StructField("call_number", T.StringType()),
+        T.StructField("date_time_key", T.DateType()),
+        *[T.StructField(k, T.IntegerType()) for k in ("location_key", "battalion_id", "station_id",
+                                                      "call_type_id", "prime_situation_id", "action_taken_id",
+                                                      "number_units_responding")],
+        T.StructField("units_detail", T.StringType()),
+        T.StructField("property_loss_amount", T.DecimalType(12, 2)),
+        T.StructField("acres_burned", T.DecimalType(8, 2)),
+        *[T.StructField(k, T.IntegerType()) for k in ("civilian_injuries", "firefighter_injuries",
+                                                      "civilian_fatalities", "firefighter_fatalities")],
+    ]),
+}

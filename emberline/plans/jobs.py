@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.constraints import failed
+from emberline.operators.constraints import failed, key_rule_failures
 from emberline.plans import quality, report, warehouse
 from emberline.plans.staging import KEY, build_staging
 from emberline.schemas import STAGING_COLUMNS, STAGING_SCHEMA, WAREHOUSE_SCHEMAS
@@ -126,13 +126,14 @@ def warehouse_build(feed: Feed | DataFrame, warehouse_dir: str, namespace: str |
     fact_table = tables.table_dir(warehouse_dir, namespace, "fact_fire_incident")
     written["fact_fire_incident"] = (fact_table, tables.write_run(fact, fact_table, run_id))
     back = {name: spark.read.parquet(path) for name, (_, path) in written.items()}
-    problems = failed(warehouse.constraint_audit({
+    audited = {
         "location_dim": back["dim_location"], "incident_fact": back["fact_fire_incident"],
-        "date_dim": back["dim_date_time"],
-        "battalion_dim": back["dim_battalion"],
+        "date_dim": back["dim_date_time"], "battalion_dim": back["dim_battalion"],
         "station_area_dim": back["dim_station_area"], "situation_dim": back["dim_prime_situation"],
         "action_dim": back["dim_action_taken"],
-    }))
+    }
+    problems = [bad for name, df in audited.items()
+                for bad in key_rule_failures(df, warehouse.WAREHOUSE_RULES[name], table=name)]
     orphans = warehouse.foreign_key_audit(back["fact_fire_incident"], {
         "date_time_key": (back["dim_date_time"], "date_key"),
         "location_key": (back["dim_location"], "location_key"),
@@ -143,8 +144,7 @@ def warehouse_build(feed: Feed | DataFrame, warehouse_dir: str, namespace: str |
     }).where(F.col("orphans") > 0).collect()
     if problems or orphans:
         raise PublishBlocked(f"warehouse checks failed: {problems} {[tuple(r) for r in orphans]}")
-    for name, (table, path) in written.items():
-        tables.publish(spark, table, run_id, path)
+    tables.publish_many(spark, run_id, {table: path for table, path in written.values()})
     return {name: path for name, (_, path) in written.items()}
 
 
@@ -164,8 +164,7 @@ def save_report(datasets: dict[str, DataFrame], report_dir: str) -> DataFrame:
         observation = Observation(f"report_{name}")
         path = tables.write_run(df.observe(observation, F.count(F.lit(1)).alias("rows")), table, run_id)
         rows.append((name, path, int(observation.get.get("rows", 0))))
-    for name, path, _ in rows:
-        tables.publish(spark, f"{report_dir.rstrip('/')}/{name}", run_id, path)
+    tables.publish_many(spark, run_id, {f"{report_dir.rstrip('/')}/{name}": path for name, path, _ in rows})
     return spark.createDataFrame(rows, report.REPORT_INDEX_SCHEMA)
 
 
@@ -179,6 +178,6 @@ def reset_warehouse(spark: SparkSession, warehouse_dir: str, namespace: str | No
     for name, schema in layouts.items():
         table = tables.table_dir(warehouse_dir, namespace, name)
         paths[name] = tables.write_run(spark.createDataFrame([], schema), table, run_id)
-    for name, path in paths.items():
-        tables.publish(spark, tables.table_dir(warehouse_dir, namespace, name), run_id, path)
+    tables.publish_many(spark, run_id, {tables.table_dir(warehouse_dir, namespace, name): path
+                                        for name, path in paths.items()})
     return paths

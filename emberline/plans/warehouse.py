@@ -223,15 +223,13 @@ def foreign_key_audit(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -
     for fk, (dim, dim_key) in dims.items():
         per_value = fact.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_v")).agg(
             F.count(F.lit(1)).alias("_n"))
-        keys = dim.select(F.col(dim_key).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-        matched = per_value.join(small_side(keys), "_v", "left_semi").agg(F.sum("_n").alias("_m"))
-        total = per_value.agg(F.sum("_n").alias("_t"))
-        both = total.select(F.col("_t"), F.lit(None).cast("bigint").alias("_m")).unionByName(
-            matched.select(F.lit(None).cast("bigint").alias("_t"), F.col("_m")))
-        parts.append(both.agg(
+        keys = (dim.select(F.col(dim_key).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+                .withColumn("_hit", F.lit(True)))
+        joined = per_value.join(small_side(keys), "_v", "left")
+        parts.append(joined.agg(
             F.lit(fk).alias("foreign_key"),
-            F.coalesce(F.max("_t"), F.lit(0)).cast("bigint").alias("non_null"),
-            (F.coalesce(F.max("_t"), F.lit(0)) - F.coalesce(F.max("_m"), F.lit(0))).cast("bigint").alias("orphans"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("non_null"),
+            F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphans"),
         ))
     out = parts[0]
     for p in parts[1:]:

@@ -1,11 +1,17 @@
 """Write-then-publish table storage.
 
-Each write goes to a fresh run folder; the table only changes when a small
-publish record naming that folder is committed afterwards.  Readers resolve
-the newest publish record, so they see either the previous complete table or
-the new complete one, never a half-written folder.  A run that stops before
-publishing leaves an unpublished folder that no reader looks at, and a rerun
-simply writes a new one.
+Each write goes to a fresh run folder of its table; tables only change when a
+publish record naming those folders is committed afterwards.  The record of
+one run lists every table the run publishes and is written as one file, so a
+group of tables (a star schema, a report) changes together.  Readers resolve
+the newest record naming their table, so they see either the previous
+complete table or the new complete one, never a half-written folder.  A run
+that stops before publishing leaves unpublished folders that no reader looks
+at, and a rerun simply writes new ones.
+
+Layout: ``<parent>/<table>/runs/<run id>/`` for data and
+``<parent>/_published/<run id>/`` for the records of the tables in
+``<parent>``.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([
+    T.StructField("table", T.StringType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("committed_ns", T.LongType()),
@@ -44,18 +51,35 @@ def write_run(df: DataFrame, table: str, run_id: str, partition_by: list[str] |
     return path
 
 
+def _split(table: str) -> tuple[str, str]:
+    parent, _, name = table.rstrip("/").rpartition("/")
+    return parent, name
+
+
+def publish_many(spark: SparkSession, run_id: str, written: dict[str, str]) -> None:
+    """Commit one publish record for several tables that share a parent
+    folder: ``written`` maps each table folder to its new run folder."""
+    parents = {_split(t)[0] for t in written}
+    if len(parents) != 1:
+        raise ValueError("tables published together must share a parent folder")
+    now = time.time_ns()
+    rows = [(_split(t)[1], run_id, path, now) for t, path in written.items()]
+    record = spark.createDataFrame(rows, _LOG_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(f"{parents.pop()}/_published/{run_id}")
+
+
 def publish(spark: SparkSession, table: str, run_id: str, path: str) -> None:
-    """Commit a publish record that points readers at ``path``."""
-    record = spark.createDataFrame([(run_id, path, time.time_ns())], _LOG_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{table}/_published/{run_id}")
+    """Commit a publish record that points readers of ``table`` at ``path``."""
+    publish_many(spark, run_id, {table: path})
 
 
 def published_path(spark: SparkSession, table: str) -> str | None:
     """The folder of the newest published run of ``table``, or None."""
-    log_dir = f"{table}/_published"
+    parent, name = _split(table)
     try:
-        records = spark.read.schema(_LOG_SCHEMA).json(f"{log_dir}/*/part-*")
-        latest = records.orderBy(F.desc("committed_ns"), F.desc("run_id")).limit(1).collect()
+        records = spark.read.schema(_LOG_SCHEMA).json(f"{parent}/_published/*/part-*")
+        latest = (records.where(F.col("table") == name)
+                  .orderBy(F.desc("committed_ns"), F.desc("run_id")).limit(1).collect())
     except Exception as exc:  # no record written yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None

@@ -204,7 +204,7 @@ def staging_constraint_audit(staging: DataFrame) -> DataFrame:
     return audit(staging, STAGING_RULES).select("column_name", "rule", "violations")
 
 
-# ---- reference SQL (DuckDB dialect) over the raw feed -----------------------------------
+# ---- plain-SQL statements (DuckDB dialect) over the raw feed -----------------------------------
 # The same results stated in plain SQL, for checking the distributed plans.
 
 _TOKEN_LIST = "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', " \

@@ -326,7 +326,7 @@ REPORT_INDEX_SCHEMA = T.StructType([
 ])
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------
+# ---- plain-SQL statements (DuckDB dialect) ---------------------------------------------------
 # Each report stated in plain SQL over the staging statement, for checking the
 # distributed plans.
 

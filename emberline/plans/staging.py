@@ -165,7 +165,7 @@ def build_staging(feed: Feed, max_rows: int | None = None, keep_position: bool =
     )
 
 
-# ---- reference SQL (DuckDB dialect) -------------------------------------------------
+# ---- plain-SQL statements (DuckDB dialect) -------------------------------------------------
 # The staging rules stated in plain SQL over a table named incident_feed, for
 # checking the distributed plan; report statements use it as a subquery.
 

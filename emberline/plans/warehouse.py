@@ -317,7 +317,7 @@ def star_neighborhood_loss(fact: DataFrame, location_dim: DataFrame) -> DataFram
     )
 
 
-# ---- reference SQL (DuckDB dialect) over the warehouse snapshot ---------------------------
+# ---- plain-SQL statements (DuckDB dialect) over the warehouse snapshot ---------------------------
 # The same results stated in plain SQL, for checking the distributed plans.
 
 LOSS_BY_BATTALION_YEAR_SQL = """

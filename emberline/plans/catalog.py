@@ -380,3 +380,14 @@ def streaming_daily_counts(spark, tables_dir):
     """Daily totals maintained by the streaming ingest."""
     ingest, root = _ingest(spark, tables_dir)
     return ingest.daily_totals(spark, root)
+
+
+# ---- further rollups ----------------------------------------------------------------
+
+def yearly_summary(spark, tables_dir):
+    cols = (DATETIME, LOSS, UNITS, *INJURY, "civilian_fatalities", "firefighter_fatalities")
+    return report.yearly_summary(staging(spark, tables_dir, cols))
+
+
+def station_area_workload(spark, tables_dir):
+    return report.station_area_workload(staging(spark, tables_dir, ("station_area", LOSS, UNITS)))

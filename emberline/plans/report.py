@@ -448,3 +448,44 @@ COLUMN_PROFILE_SQL = _WITH + "\nUNION ALL\n".join(
        count(DISTINCT {c}) AS distinct_count
 FROM staging"""
     for i, c in enumerate(_PROFILE_COLUMNS))
+
+
+# ---- further rollups ------------------------------------------------------------------
+
+def yearly_summary(staging: DataFrame) -> DataFrame:
+    """Per calendar year of the incident time (null times form one group):
+    incidents, total loss, mean responding units, injuries and fatalities."""
+    return staging.groupBy(F.year("incident_datetime").alias("year")).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.sum("property_loss").alias("total_loss"),
+        F.avg("number_units_responding").alias("avg_units"),
+        F.sum(_injuries()).alias("total_injuries"),
+        F.sum(F.col("civilian_fatalities") + F.col("firefighter_fatalities")).alias("total_fatalities"),
+    )
+
+
+def station_area_workload(staging: DataFrame) -> DataFrame:
+    """Per station area (exact text; null is a group): incidents, total loss
+    and mean responding units, ranked busiest first (ties by area, null
+    last)."""
+    groups = staging.groupBy("station_area").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.sum("property_loss").alias("total_loss"),
+        F.avg("number_units_responding").alias("avg_units"),
+    )
+    ranked = global_row_number(groups, [F.desc("incidents"), F.asc_nulls_last("station_area")], "rank")
+    return ranked.select("rank", "station_area", "incidents", "total_loss", "avg_units")
+
+
+YEARLY_SUMMARY_SQL = _WITH + """
+SELECT CAST(year(incident_datetime) AS INTEGER) AS year, count(*) AS incidents, sum(property_loss) AS total_loss,
+       avg(number_units_responding) AS avg_units,
+       CAST(sum(civilian_injuries + firefighter_injuries) AS BIGINT) AS total_injuries,
+       CAST(sum(civilian_fatalities + firefighter_fatalities) AS BIGINT) AS total_fatalities
+FROM staging GROUP BY 1"""
+
+STATION_AREA_WORKLOAD_SQL = _WITH + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, station_area ASC NULLS LAST) AS INTEGER) AS rank,
+       station_area, count(*) AS incidents, sum(property_loss) AS total_loss,
+       avg(number_units_responding) AS avg_units
+FROM staging GROUP BY station_area"""

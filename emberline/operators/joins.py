@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a lookup side only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
+# Broadcast a lookup side only when it holds at most this many rows (a key and
+# a short text per row: tens of megabytes at most).
+BROADCAST_MAX_ROWS = 250_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

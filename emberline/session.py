@@ -14,6 +14,11 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # target shuffle partition size after coalescing, and scan split size:
+    # large enough that a 100 TB input is tens of thousands of tasks, small
+    # enough that a task's sort and aggregation buffers fit in executor memory
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.ansi.enabled": "true",
 }
 

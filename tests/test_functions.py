@@ -96,3 +96,15 @@ def test_severity_weekday_and_format(spark):
     assert [r[0] for r in d.select(weekday_name(F.col("v"))).collect()] == ["Monday   ", "Wednesday"]
     f = spark.createDataFrame([(0.125,), (None,), (1.0 / 3,)], "v double")
     assert [r[0] for r in f.select(format_decimal(F.col("v"), 2, prefix="$")).collect()] == ["$0.13", "N/A", "$0.33"]
+
+
+def test_wall_clock_values_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10T02:30:00",), ("03/10/2024 02:30:00 AM",)], "v string")
+        rows = df.select(parse_timestamp(F.col("v")).alias("t")).select(
+            "t", F.hour("t").alias("h"), weekday_name(F.col("t")).alias("w")).collect()
+        assert [(r["t"], r["h"], r["w"]) for r in rows] == [(dt.datetime(2024, 3, 10, 2, 30), 2, "Sunday   ")] * 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -167,8 +167,9 @@ def staging_constraint_audit(spark, tables_dir):
 
 
 def summary_metrics(spark, tables_dir):
-    return report.summary_metrics(staging(spark, tables_dir, (DATETIME, UNITS, LOSS, *INJURY)),
-                                  table(spark, tables_dir, "incident_fact"))
+    # staging feeds both the one-pass statistics and the exact median: build it once
+    shared = staging(spark, tables_dir, (DATETIME, UNITS, LOSS, *INJURY)).checkpoint(eager=True)
+    return report.summary_metrics(shared, table(spark, tables_dir, "incident_fact"))
 
 
 def column_profile(spark, tables_dir):
@@ -218,7 +219,8 @@ def weekday_pattern(spark, tables_dir):
 
 
 def response_metrics(spark, tables_dir):
-    return report.response_metrics(staging(spark, tables_dir, (UNITS, LOSS, *INJURY)))
+    shared = staging(spark, tables_dir, (UNITS, LOSS, *INJURY)).checkpoint(eager=True)
+    return report.response_metrics(shared)
 
 
 def units_loss_density(spark, tables_dir):

@@ -1,10 +1,11 @@
 """From raw feed rows to the staging table: one cleaned row per incident.
 
-Plan shape: scan (only the columns staging needs) -> null the key's missing
-tokens -> drop rows without a key -> keep the earliest copy per incident
-number (one aggregation, combined map-side) -> one projection that cleans
-every column.  Cleaning follows deduplication because it is row-local and
-never changes the key, so only surviving rows are parsed.
+Plan shape: scan (only the source columns of the staging columns asked for)
+-> drop rows whose key is null or a missing-value token (pushed into the
+scan) -> keep the earliest copy per incident number (one ``min_by``
+aggregation, combined map-side) -> projections that clean every column.
+Cleaning follows deduplication because it is row-local and never changes the
+key, so only surviving rows are parsed.
 """
 
 from __future__ import annotations

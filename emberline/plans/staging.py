@@ -32,12 +32,6 @@ log = logging.getLogger(__name__)
 
 KEY = "incident_number"
 
-# Feed columns the staging table is built from (the ignition columns are not).
-STAGING_SOURCES: tuple[str, ...] = tuple(
-    c for c in FEED_TEXT_COLUMNS if not c.startswith("ignition_")
-)
-
-
 def null_tokens(rows: DataFrame, columns: tuple[str, ...] = FEED_TEXT_COLUMNS) -> DataFrame:
     """Null every missing-value token in the given text columns, row by row."""
     return rows.withColumns({c: null_if_token(F.col(c)) for c in columns if c in rows.columns})

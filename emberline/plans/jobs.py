@@ -116,10 +116,9 @@ def warehouse_build(feed: Feed | DataFrame, warehouse_dir: str, namespace: str |
         "dim_location": "dim_location", "dim_action_taken": "dim_action",
     }
     run_id = tables.new_run_id()
-    written = {}
-    for name, key in dim_tables.items():
-        table = tables.table_dir(warehouse_dir, namespace, name)
-        written[name] = (table, tables.write_run(dims[key], table, run_id))
+    dim_dirs = {name: tables.table_dir(warehouse_dir, namespace, name) for name in dim_tables}
+    paths = tables.write_runs({dim_dirs[name]: dims[key] for name, key in dim_tables.items()}, run_id)
+    written = {name: (dim_dirs[name], paths[dim_dirs[name]]) for name in dim_tables}
     # the fact takes its keys from the dimensions exactly as written
     stored = {key: spark.read.parquet(written[name][1]) for name, key in dim_tables.items()}
     fact = warehouse.fact_incidents(staged, stored)

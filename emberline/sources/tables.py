@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,17 @@ def write_run(df: DataFrame, table: str, run_id: str, partition_by: list[str] |
     return path
 
 
+def write_runs(outputs: dict[str, DataFrame], run_id: str, max_parallel: int = 4) -> dict[str, str]:
+    """Write several tables' run folders; independent writes are submitted as
+    concurrent Spark jobs so small tables do not leave the cluster idle.
+    ``outputs`` maps each table folder to its rows; returns the run folders."""
+    if len(outputs) <= 1 or max_parallel <= 1:
+        return {table: write_run(df, table, run_id) for table, df in outputs.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(outputs))) as pool:
+        futures = {table: pool.submit(write_run, df, table, run_id) for table, df in outputs.items()}
+        return {table: f.result() for table, f in futures.items()}
+
+
 def _split(table: str) -> tuple[str, str]:
     parent, _, name = table.rstrip("/").rpartition("/")
     return parent, name

@@ -151,19 +151,21 @@ def read_warehouse_table(spark: SparkSession, warehouse_dir: str, name: str, nam
     return tables.read_published(spark, tables.table_dir(warehouse_dir, namespace, name))
 
 
-def save_report(datasets: dict[str, DataFrame], report_dir: str) -> DataFrame:
+def save_report(datasets: dict[str, DataFrame], report_dir: str, max_parallel: int = 4) -> DataFrame:
     """Write each named dataset as Parquet under a new run folder of
-    ``report_dir`` and publish an index of them; returns the index (dataset,
-    path, rows)."""
+    ``report_dir`` (as concurrent Spark jobs) and publish them together with
+    one record; returns the index (dataset, path, rows)."""
     spark = next(iter(datasets.values())).sparkSession
     run_id = tables.new_run_id()
-    rows = []
-    for name, df in datasets.items():
-        table = f"{report_dir.rstrip('/')}/{name}"
-        observation = Observation(f"report_{name}")
-        path = tables.write_run(df.observe(observation, F.count(F.lit(1)).alias("rows")), table, run_id)
-        rows.append((name, path, int(observation.get.get("rows", 0))))
-    tables.publish_many(spark, run_id, {f"{report_dir.rstrip('/')}/{name}": path for name, path, _ in rows})
+    observations = {name: Observation(f"report_{name}") for name in datasets}
+    outputs = {
+        f"{report_dir.rstrip('/')}/{name}": df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
+        for name, df in datasets.items()
+    }
+    paths = tables.write_runs(outputs, run_id, max_parallel)
+    rows = [(name, paths[f"{report_dir.rstrip('/')}/{name}"], int(observations[name].get.get("rows", 0)))
+            for name in datasets]
+    tables.publish_many(spark, run_id, paths)
     return spark.createDataFrame(rows, report.REPORT_INDEX_SCHEMA)
 
 

@@ -53,3 +53,19 @@ def test_merge_keeps_existing_rows(spark):
     full = build_staging(as_feed(feed))
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in full.collect())
     assert twice.count() == merged.count()
+
+
+def test_report_bundle_reads_back_equal(spark, data_dir, scratch):
+    from emberline.plans import catalog, report
+    folder = f"{data_dir}/sf0.001"
+    staging = catalog.staging(spark, folder)
+    datasets = report.chart_tables(staging)
+    index = jobs.save_report(datasets, f"{scratch}/charts").collect()
+    assert sorted(r["dataset"] for r in index) == sorted(datasets)
+    for r in index:
+        back = spark.read.parquet(r["path"])
+        assert back.count() == r["rows"]
+        assert sorted(tuple(x) for x in back.collect()) == sorted(tuple(x) for x in datasets[r["dataset"]].collect())
+    # the published record points readers at the same folders
+    for r in index:
+        assert tables.published_path(spark, f"{scratch}/charts/{r['dataset']}") == r["path"]

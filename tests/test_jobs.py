@@ -65,7 +65,9 @@ def test_report_bundle_reads_back_equal(spark, data_dir, scratch):
     for r in index:
         back = spark.read.parquet(r["path"])
         assert back.count() == r["rows"]
-        assert sorted(tuple(x) for x in back.collect()) == sorted(tuple(x) for x in datasets[r["dataset"]].collect())
+        def rows(df):
+            return sorted((tuple(x) for x in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
+        assert rows(back) == rows(datasets[r["dataset"]])
     # the published record points readers at the same folders
     for r in index:
         assert tables.published_path(spark, f"{scratch}/charts/{r['dataset']}") == r["path"]

@@ -182,3 +182,21 @@ def reset_warehouse(spark: SparkSession, warehouse_dir: str, namespace: str | No
     tables.publish_many(spark, run_id, {tables.table_dir(warehouse_dir, namespace, name): path
                                         for name, path in paths.items()})
     return paths
+
+
+def run_full_refresh(spark: SparkSession, source: str, warehouse_dir: str, namespace: str | None = None,
+                     max_rows: int | None = None, source_format: str = "parquet") -> LoadResult:
+    """The daily load from a location, with no prompt: ``source`` is a feed
+    table (``source_format="parquet"``) or headered CSV export files
+    (``"csv"``; malformed records are counted in the log, not dropped)."""
+    if source_format == "csv":
+        from emberline.sources.csv_files import read_csv_feed
+        read = read_csv_feed(spark, source)
+        bad = read.malformed.count()
+        if bad:
+            log.warning("%d malformed CSV records kept with null-padded or cut fields", bad)
+        feed = read.feed
+    else:
+        from emberline.sources.feed import read_feed
+        feed = read_feed(spark, source)
+    return full_refresh(feed, warehouse_dir, namespace, max_rows)

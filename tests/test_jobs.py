@@ -71,3 +71,10 @@ def test_report_bundle_reads_back_equal(spark, data_dir, scratch):
     # the published record points readers at the same folders
     for r in index:
         assert tables.published_path(spark, f"{scratch}/charts/{r['dataset']}") == r["path"]
+
+
+def test_run_full_refresh_from_a_location(spark, data_dir, scratch):
+    result = jobs.run_full_refresh(spark, f"{data_dir}/sf0.001/incident_feed.parquet", scratch, namespace="daily",
+                                   max_rows=500)
+    staged = jobs.read_staging(spark, scratch, namespace="daily")
+    assert staged.count() == result.rows and 0 < result.rows <= 500

@@ -85,3 +85,16 @@ def test_keep_first_independent_of_partitioning(spark):
     a = sorted(tuple(r) for r in keep_first(df, "k", "pos").collect())
     b = sorted(tuple(r) for r in keep_first(df.repartition(13).orderBy(F.rand(3)), "k", "pos").collect())
     assert a == b and all(r[1] < 50 for r in a)
+
+
+def test_dense_keys_do_not_depend_on_partition_counts(spark, data_dir):
+    from emberline.plans import catalog
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in catalog.dim_location(spark, f"{data_dir}/sf0.001").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

@@ -59,30 +59,37 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- row-level cleaning views -------------------------------------------------------
 
 def null_tokens(spark, tables_dir):
+    """Every feed text column with missing-value tokens turned into null."""
     return quality.token_nulled(feed(spark, tables_dir).rows)
 
 
 def parse_timestamps(spark, tables_dir):
+    """Incident date and alarm time parsed per feed row, and their combination."""
     return quality.parsed_timestamps(feed(spark, tables_dir).rows)
 
 
 def point_coordinates(spark, tables_dir):
+    """Longitude and latitude read from the point text (0.0 pair when unreadable)."""
     return quality.point_coordinates(feed(spark, tables_dir).rows)
 
 
 def split_address(spark, tables_dir):
+    """Address, block, street and intersection flag per feed row."""
     return quality.address_parts(feed(spark, tables_dir).rows)
 
 
 def collect_actions(spark, tables_dir):
+    """The three action columns packed into one ordered list."""
     return quality.actions_lists(feed(spark, tables_dir).rows)
 
 
 def coerce_measures(spark, tables_dir):
+    """Loss, acres and the five counts as numbers, unknown values 0."""
     return quality.coerced_measures(feed(spark, tables_dir).rows)
 
 
 def dedup_keep_first(spark, tables_dir):
+    """Per incident number: the surviving (earliest) feed position and the copies."""
     return quality.first_copies(feed(spark, tables_dir).rows)
 
 
@@ -118,56 +125,68 @@ def csv_refresh(spark, tables_dir):
 
 
 def latlon_coordinates(spark, tables_dir):
+    """Separate latitude/longitude columns of CSV files without a point column, coerced."""
     return csv_load.latlon_coordinates(lines(spark, tables_dir))
 
 
 def csv_record_audit(spark, tables_dir):
+    """Per CSV file: header fields, records, short and long records, blank lines."""
     return csv_load.csv_record_audit(lines(spark, tables_dir))
 
 
 def feed_schema_report(spark, tables_dir):
+    """Per CSV file: absent mapped columns and unknown headers."""
     return csv_load.feed_schema_report(lines(spark, tables_dir))
 
 
 # ---- feed checks --------------------------------------------------------------------
 
 def duplicate_key_count(spark, tables_dir):
+    """Repeated incident numbers in the feed and their surplus rows."""
     return quality.duplicate_key_count(feed(spark, tables_dir).rows)
 
 
 def duplicate_key_detail(spark, tables_dir):
+    """Per repeated incident number: copies, first/last position, disagreement."""
     return quality.duplicate_key_detail(feed(spark, tables_dir).rows)
 
 
 def load_audit(spark, tables_dir):
+    """Row counts along the load (raw, keyless, duplicates removed, staging)."""
     return quality.load_audit(feed(spark, tables_dir).rows)
 
 
 def parse_failure_profile(spark, tables_dir):
+    """Per parsed feed column: present values and failed parses."""
     return quality.parse_failure_profile(feed(spark, tables_dir).rows)
 
 
 # ---- staging reports ----------------------------------------------------------------
 
 def date_range(spark, tables_dir):
+    """Earliest and latest incident date."""
     return report.date_range(staging(spark, tables_dir, (DATETIME,)))
 
 
 def reconcile_counts(spark, tables_dir):
+    """Staging against fact row counts, difference and ratio."""
     return quality.reconcile_counts(staging(spark, tables_dir, ("incident_number",)),
                                     table(spark, tables_dir, "incident_fact"))
 
 
 def location_attribute_conflicts(spark, tables_dir):
+    """Addresses whose staging rows disagree on location attributes."""
     return quality.location_attribute_conflicts(staging(spark, tables_dir, LOCATION))
 
 
 def staging_constraint_audit(spark, tables_dir):
+    """Violations of every declared staging rule."""
     return quality.staging_constraint_audit(staging(spark, tables_dir))
 
 
 def summary_metrics(spark, tables_dir):
     # staging feeds both the one-pass statistics and the exact median: build it once
+    """The nine labelled report metrics as text."""
     shared = staging(spark, tables_dir, (DATETIME, UNITS, LOSS, *INJURY)).checkpoint(eager=True)
     return report.summary_metrics(shared, table(spark, tables_dir, "incident_fact"))
 
@@ -175,81 +194,100 @@ def summary_metrics(spark, tables_dir):
 def column_profile(spark, tables_dir):
     # 25 distinct counts expand every row 25 times: profile a checkpointed
     # staging rather than recomputing the cleaning inside the expansion
+    """Null count, null percentage and exact distinct count per staging column."""
     return report.column_profile(staging(spark, tables_dir).checkpoint(eager=True))
 
 
 def approx_column_profile(spark, tables_dir):
+    """The same with HyperLogLog++ distinct estimates."""
     return report.approx_column_profile(staging(spark, tables_dir).checkpoint(eager=True))
 
 
 def top_battalions(spark, tables_dir):
+    """Five busiest battalions, null a category."""
     return report.top_battalions(staging(spark, tables_dir, ("battalion",)))
 
 
 def top_districts(spark, tables_dir):
+    """Five busiest supervisor districts, null a category."""
     return report.top_districts(staging(spark, tables_dir, ("supervisor_district",)))
 
 
 def monthly_trend(spark, tables_dir):
+    """Incidents, total loss and mean units per month."""
     return report.monthly_trend(staging(spark, tables_dir, (DATETIME, LOSS, UNITS)))
 
 
 def neighborhood_stats(spark, tables_dir):
+    """Per neighbourhood: incidents, mean loss, injuries, ranked."""
     return report.neighborhood_stats(staging(spark, tables_dir, ("neighborhood_district", LOSS, *INJURY)))
 
 
 def top_neighborhoods(spark, tables_dir):
+    """The ten busiest neighbourhoods."""
     return report.top_neighborhoods(staging(spark, tables_dir, ("neighborhood_district", LOSS, *INJURY)))
 
 
 def severity_distribution(spark, tables_dir):
+    """Incidents per loss severity band."""
     return report.severity_distribution(staging(spark, tables_dir, (LOSS,)))
 
 
 def severity_share(spark, tables_dir):
+    """Each band's share of all incidents."""
     return report.severity_share(staging(spark, tables_dir, (LOSS,)))
 
 
 def hourly_pattern(spark, tables_dir):
+    """Incidents per hour of day."""
     return report.hourly_pattern(staging(spark, tables_dir, (DATETIME,)))
 
 
 def weekday_pattern(spark, tables_dir):
+    """Incidents per day name."""
     return report.weekday_pattern(staging(spark, tables_dir, (DATETIME,)))
 
 
 def response_metrics(spark, tables_dir):
+    """Mean units, exact median loss, injury rate."""
     shared = staging(spark, tables_dir, (UNITS, LOSS, *INJURY)).checkpoint(eager=True)
     return report.response_metrics(shared)
 
 
 def units_loss_density(spark, tables_dir):
+    """Incidents per (units, loss bin): the scatter plot at bounded size."""
     return report.units_loss_density(staging(spark, tables_dir, (UNITS, LOSS)))
 
 
 def approx_loss_quantiles(spark, tables_dir):
+    """Approximate loss quantiles within a fixed rank error."""
     return report.approx_loss_quantiles(staging(spark, tables_dir, (LOSS,)))
 
 
 def approx_top_addresses(spark, tables_dir):
+    """Approximate ten busiest addresses with bounded memory."""
     return report.approx_top_addresses(staging(spark, tables_dir, ("address",)))
 
 
 def neighborhood_monthly_trend(spark, tables_dir):
+    """Incidents and loss per neighbourhood and month."""
     return report.neighborhood_monthly_trend(
         staging(spark, tables_dir, ("neighborhood_district", DATETIME, LOSS)))
 
 
 def battalion_severity(spark, tables_dir):
+    """Incidents per battalion and severity band."""
     return report.battalion_severity(staging(spark, tables_dir, ("battalion", LOSS)))
 
 
 def location_incident_history(spark, tables_dir):
+    """Per address: incidents, first/last time, loss, injuries."""
     return report.location_incident_history(
         staging(spark, tables_dir, ("address", DATETIME, LOSS, *INJURY)))
 
 
 def top_addresses(spark, tables_dir):
+    """The ten busiest addresses."""
     return report.top_addresses(staging(spark, tables_dir, ("address",)))
 
 
@@ -271,26 +309,32 @@ def chart_datasets(spark, tables_dir):
 # ---- warehouse ----------------------------------------------------------------------
 
 def dim_date(spark, tables_dir):
+    """Date dimension."""
     return warehouse.dim_date(staging(spark, tables_dir, (DATETIME,)))
 
 
 def dim_battalion(spark, tables_dir):
+    """Battalion dimension with dense keys."""
     return warehouse.dim_battalion(staging(spark, tables_dir, ("battalion",)))
 
 
 def dim_station_area(spark, tables_dir):
+    """Station-area dimension with dense keys."""
     return warehouse.dim_station_area(staging(spark, tables_dir, ("station_area",)))
 
 
 def dim_prime_situation(spark, tables_dir):
+    """Situation dimension with dense keys."""
     return warehouse.dim_prime_situation(staging(spark, tables_dir, ("prime_situation",)))
 
 
 def dim_action(spark, tables_dir):
+    """Action dimension with dense keys."""
     return warehouse.dim_action(staging(spark, tables_dir, ("actions_taken",)))
 
 
 def dim_location(spark, tables_dir):
+    """Location dimension, one row per address."""
     return warehouse.dim_location(staging(spark, tables_dir, LOCATION))
 
 
@@ -309,11 +353,13 @@ def _existing_lookups(spark, tables_dir):
 
 
 def resolve_dimension_keys(spark, tables_dir):
+    """Staging incidents with their keys in an existing warehouse."""
     keyed = staging(spark, tables_dir, ("address", "battalion", "station_area", "prime_situation", "actions_taken"))
     return warehouse.resolve_dimension_keys(keyed, _existing_lookups(spark, tables_dir))
 
 
 def foreign_key_audit(spark, tables_dir):
+    """Per fact foreign key: non-null rows and orphans."""
     def t(name):
         return table(spark, tables_dir, name)
 
@@ -328,29 +374,34 @@ def foreign_key_audit(spark, tables_dir):
 
 
 def constraint_audit(spark, tables_dir):
+    """Violations of the declared warehouse rules."""
     names = ("location_dim", "incident_fact", "date_dim", "battalion_dim", "station_area_dim",
              "situation_dim", "action_dim")
     return warehouse.constraint_audit({n: table(spark, tables_dir, n) for n in names})
 
 
 def location_dim_upsert(spark, tables_dir):
+    """The existing location dimension plus new addresses, keyed after the maximum."""
     return warehouse.location_dim_upsert(staging(spark, tables_dir, LOCATION),
                                          table(spark, tables_dir, "location_dim"))
 
 
 def fact_upsert(spark, tables_dir):
+    """The existing fact with reloaded incidents replaced and new ones added."""
     staged = build_staging(feed(spark, tables_dir), keep_position=True).checkpoint(eager=True)
     return warehouse.fact_upsert(staged, table(spark, tables_dir, "incident_fact"),
                                  _existing_lookups(spark, tables_dir))
 
 
 def star_loss_by_battalion_year(spark, tables_dir):
+    """Fact incidents and exact loss per battalion and year."""
     return warehouse.star_loss_by_battalion_year(
         table(spark, tables_dir, "incident_fact"), table(spark, tables_dir, "battalion_dim"),
         table(spark, tables_dir, "date_dim"))
 
 
 def star_neighborhood_loss(spark, tables_dir):
+    """Fact incidents, exact loss and injuries per neighbourhood."""
     return warehouse.star_neighborhood_loss(
         table(spark, tables_dir, "incident_fact"), table(spark, tables_dir, "location_dim"))
 
@@ -387,9 +438,11 @@ def streaming_daily_counts(spark, tables_dir):
 # ---- further rollups ----------------------------------------------------------------
 
 def yearly_summary(spark, tables_dir):
+    """Per year: incidents, loss, mean units, injuries, fatalities."""
     cols = (DATETIME, LOSS, UNITS, *INJURY, "civilian_fatalities", "firefighter_fatalities")
     return report.yearly_summary(staging(spark, tables_dir, cols))
 
 
 def station_area_workload(spark, tables_dir):
+    """Per station area: incidents, loss, mean units, ranked."""
     return report.station_area_workload(staging(spark, tables_dir, ("station_area", LOSS, UNITS)))

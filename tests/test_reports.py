@@ -89,3 +89,24 @@ def test_feed_checks(spark):
             for d in detail] == [("101", 2, 0, 2, True)]
     firsts = {r["incident_number"]: (r["src_row"], r["copies"]) for r in quality.first_copies(feed).collect()}
     assert firsts["101"] == (0, 2) and sum(c for _, c in firsts.values()) == 7
+
+
+def test_approximate_reports_meet_their_bounds(spark, data_dir):
+    from pyspark.sql import functions as F
+    from emberline.plans import catalog
+    folder = f"{data_dir}/sf0.01"
+    st = catalog.staging(spark, folder, ("address", "property_loss"))
+    n = st.count()
+    counts = {r["address"]: r["n"] for r in st.where("address IS NOT NULL AND address <> ''")
+              .groupBy("address").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tenth = sorted(counts.values(), reverse=True)[9]
+    approx = catalog.approx_top_addresses(spark, folder).orderBy("rank").collect()
+    assert len(approx) == 10 and [r["rank"] for r in approx] == list(range(1, 11))
+    for r in approx:
+        assert abs(r["est_incidents"] - counts[r["address"]]) <= 0.001 * n
+    must = {a for a, c in counts.items() if c > tenth + 0.002 * n}
+    assert must <= {r["address"] for r in approx}
+    losses = sorted(r[0] for r in st.select("property_loss").collect())
+    for r in catalog.approx_loss_quantiles(spark, folder).collect():
+        positions = [i + 1 for i, v in enumerate(losses) if v == r["loss"]]
+        assert positions and min(abs(p - r["quantile"] * n) for p in positions) <= 0.01 * n

@@ -110,3 +110,18 @@ def test_approximate_reports_meet_their_bounds(spark, data_dir):
     for r in catalog.approx_loss_quantiles(spark, folder).collect():
         positions = [i + 1 for i, v in enumerate(losses) if v == r["loss"]]
         assert positions and min(abs(p - r["quantile"] * n) for p in positions) <= 0.01 * n
+
+
+def test_approx_profile_within_five_percent(spark, data_dir):
+    from emberline.plans import catalog
+    folder = f"{data_dir}/sf0.01"
+    exact = {r["column_name"]: r for r in catalog.column_profile(spark, folder).collect()}
+    approx = {r["column_name"]: r for r in catalog.approx_column_profile(spark, folder).collect()}
+    assert exact.keys() == approx.keys()
+    for name, e in exact.items():
+        a = approx[name]
+        assert a["position"] == e["position"] and a["null_count"] == e["null_count"]
+        if e["distinct_count"] <= 1:
+            assert a["approx_distinct"] == e["distinct_count"]
+        else:
+            assert abs(a["approx_distinct"] - e["distinct_count"]) <= 0.05 * e["distinct_count"]

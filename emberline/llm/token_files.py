@@ -126,10 +126,22 @@ def _ids_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 def _count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        found = np.bincount(np.concatenate([np.zeros(0, dtype=np.uint32), *_ids_of(batch)]))
+
+    def count(held: list[np.ndarray]) -> None:
+        nonlocal total
+        found = np.bincount(np.concatenate(held)) if held else np.zeros(0, dtype=np.int64)
         total = np.pad(total, (0, max(0, len(found) - len(total))))
         total[:len(found)] += found
+
+    for batch in batches:
+        held, size = [], 0
+        for own in _ids_of(batch):
+            held.append(own)
+            size += len(own)
+            if size >= BLOCK_IDS:
+                count(held)
+                held, size = [], 0
+        count(held)
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "count"])
 

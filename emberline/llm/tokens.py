@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pandas.util import hash_array
 
 #: Pieces a worker remembers before it starts afresh (about 40 bytes each).
-MEMORY_PIECES = 3_000_000
+MEMORY_PIECES = 2_000_000
 
 # A space followed by more white space, or last in its text, belongs to a run
 # whose ids depend on what surrounds it; such texts are encoded whole.

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTERSECTION_FLAG = "INTERSEC"
-ASCII_DIGITS = r"^[0-9]+$"
+ASCII_DIGITS = r"^[0-9]+\z"
 
 
 def split_address(address: Column) -> dict[str, Column]:

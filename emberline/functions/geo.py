@@ -11,7 +11,7 @@ from emberline.functions.measures import coerce_double
 # than white space and brackets, separated by white space).
 POINT_PATTERN = r"^[^(]*\(\s*([^\s()]+\s+[^\s()]+)"
 # One token that is a finite decimal number.
-DECIMAL_TOKEN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TOKEN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def point_tokens(point: Column) -> Column:
@@ -56,5 +56,6 @@ def point_coordinates(point: Column) -> tuple[Column, Column]:
 
 
 def coerce_coordinate(c: Column) -> Column:
-    """A separate latitude or longitude column: a decimal number, else 0.0."""
-    return coerce_double(c)
+    """A separate latitude or longitude column: a finite decimal number, else 0.0."""
+    value = coerce_double(c)
+    return F.when(F.abs(value) < F.lit(float("inf")), value).otherwise(F.lit(0.0))

@@ -25,9 +25,9 @@ _CLOCK_12 = _CLOCK + r"(?:\s?(AM|PM|am|pm))?"
 # 1. ISO yyyy-MM-dd, optionally 'T' or space and HH:mm:ss, a trailing 'Z' ignored
 # 2. yyyy/MM/dd, optionally a space and HH:mm:ss or hh:mm:ss AM/PM
 # 3. MM/dd/yyyy, optionally a space and HH:mm:ss or hh:mm:ss AM/PM
-ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}(?:[T ]" + _CLOCK + r")?Z?$"
-YMD_SLASH_LAYOUT = r"^\d{4}/\d{2}/\d{2}(?: " + _CLOCK_12 + r")?$"
-MDY_SLASH_LAYOUT = r"^\d{2}/\d{2}/\d{4}(?: " + _CLOCK_12 + r")?$"
+ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}(?:[T ]" + _CLOCK + r")?Z?\z"
+YMD_SLASH_LAYOUT = r"^\d{4}/\d{2}/\d{2}(?: " + _CLOCK_12 + r")?\z"
+MDY_SLASH_LAYOUT = r"^\d{2}/\d{2}/\d{4}(?: " + _CLOCK_12 + r")?\z"
 
 # Layout codes; MDY reads its first three numbers as month, day, year.
 ISO, YMD, MDY = 1, 2, 3

@@ -1,39 +1,30 @@
-"""Dimension lookups with a checked broadcast and a shuffle join beyond it."""
+"""Dimension lookups.
+
+Both sides are joined by plain equality: adaptive execution broadcasts a lookup
+that turns out small enough in bytes, and splits skewed partitions otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a lookup side only when it holds at most this many rows (a key and
-# a short text per row: tens of megabytes at most).
-BROADCAST_MAX_ROWS = 250_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is at most ``max_rows``;
-    otherwise unchanged, so Spark plans a shuffle join (and adaptive execution
-    splits skewed partitions)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def unique_lookup(dim: DataFrame, value_col: str, id_col: str, value_as: str | None = None,
                   id_as: str | None = None) -> DataFrame:
-    """One id per distinct non-null value: the smallest id when a value occurs
-    more than once."""
+    """One id per distinct value other than null and '': the smallest id when
+    a value occurs more than once."""
     return (
-        dim.where(F.col(value_col).isNotNull())
+        dim.where(F.col(value_col) != "")
         .groupBy(F.col(value_col).alias(value_as or value_col))
         .agg(F.min(id_col).alias(id_as or id_col))
     )
 
 
-def attach_key(df: DataFrame, lookup: DataFrame, on_col: str, value_col: str, key_col: str,
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def attach_key(df: DataFrame, lookup: DataFrame, on_col: str, value_col: str, key_col: str) -> DataFrame:
     """Left-join a one-row-per-value ``lookup`` (``value_col``, ``key_col``)
     onto ``df`` by ``df[on_col] == lookup[value_col]``; every ``df`` row is
     kept once, with a null key when nothing matches."""
-    right = small_side(lookup.withColumnRenamed(value_col, "_lookup_value"), max_rows)
+    right = lookup.select(F.col(value_col).alias("_lookup_value"), key_col)
     joined = df.join(right, F.col(on_col) == F.col("_lookup_value"), "left")
     return joined.drop("_lookup_value")

@@ -12,6 +12,8 @@ warehouse builds) keep their tables under the session's checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.plans import csv_load, jobs, quality, report, warehouse
@@ -47,8 +49,10 @@ LOCATION = ("address", "block", "street", "intersection_directions", "neighborho
 
 def work_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where jobs over ``tables_dir`` keep their written tables: a folder of
-    the shared checkpoint location named after the input folder."""
-    tag = "".join(ch if ch.isalnum() else "_" for ch in tables_dir.rstrip("/"))[-80:]
+    the shared checkpoint location named after a hash of the input's whole
+    path, so no two inputs share tables or streaming state and a later session
+    finds its own again."""
+    tag = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()
     return f"{checkpoint_root(spark)}/emberline/{tag}"
 
 
@@ -382,15 +386,17 @@ def constraint_audit(spark, tables_dir):
 
 def location_dim_upsert(spark, tables_dir):
     """The existing location dimension plus new addresses, keyed after the maximum."""
-    return warehouse.location_dim_upsert(staging(spark, tables_dir, LOCATION),
-                                         table(spark, tables_dir, "location_dim"))
+    merged = warehouse.location_dim_upsert(staging(spark, tables_dir, LOCATION),
+                                           table(spark, tables_dir, "location_dim"))
+    return jobs.publish_merged(merged, work_dir(spark, tables_dir), "dim_location", "location_key", "location_dim_upsert")
 
 
 def fact_upsert(spark, tables_dir):
     """The existing fact with reloaded incidents replaced and new ones added."""
     staged = build_staging(feed(spark, tables_dir), keep_position=True).checkpoint(eager=True)
-    return warehouse.fact_upsert(staged, table(spark, tables_dir, "incident_fact"),
-                                 _existing_lookups(spark, tables_dir))
+    merged = warehouse.fact_upsert(staged, table(spark, tables_dir, "incident_fact"),
+                                   _existing_lookups(spark, tables_dir))
+    return jobs.publish_merged(merged, work_dir(spark, tables_dir), "fact_fire_incident", "incident_id", "fact_upsert")
 
 
 def star_loss_by_battalion_year(spark, tables_dir):
@@ -437,6 +443,16 @@ def streaming_daily_counts(spark, tables_dir):
 
 # ---- further rollups ----------------------------------------------------------------
 
+def address_normalisation_report(spark, tables_dir):
+    """Addresses that differ only by case, trailing spaces or Unicode composition."""
+    return quality.address_variants(staging(spark, tables_dir, ("address",)))
+
+
+def incident_response_intervals(spark, tables_dir):
+    """Per battalion, minutes from the alarm to the first unit on scene."""
+    return quality.response_intervals(feed(spark, tables_dir), table(spark, tables_dir, "unit_responses"))
+
+
 def yearly_summary(spark, tables_dir):
     """Per year: incidents, loss, mean units, injuries, fatalities."""
     cols = (DATETIME, LOSS, UNITS, *INJURY, "civilian_fatalities", "firefighter_fatalities")

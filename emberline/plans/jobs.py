@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emberline.operators.constraints import failed, key_rule_failures
 from emberline.plans import quality, report, warehouse
 from emberline.plans.staging import KEY, build_staging
-from emberline.schemas import STAGING_COLUMNS, STAGING_SCHEMA, WAREHOUSE_SCHEMAS
+from emberline.schemas import DECLARED_STAGING_SCHEMA, STAGING_COLUMNS, WAREHOUSE_SCHEMAS
 from emberline.sources import tables
 from emberline.sources.feed import Feed, as_feed
 
@@ -95,6 +95,22 @@ def staging_upsert(new_feed: Feed | DataFrame, warehouse_dir: str, namespace: st
     return publish_staging(merge_staging(existing, new_feed), warehouse_dir, namespace)
 
 
+def publish_merged(merged: DataFrame, warehouse_dir: str, name: str, key: str, namespace: str | None = None) -> DataFrame:
+    """Write a merged warehouse table to a new run folder, check on the written
+    rows that its key is unique and never null, publish it and read it back.
+    If the merge fails, readers keep the table they had."""
+    spark = merged.sparkSession
+
+    def check(path: str) -> None:
+        keys = spark.read.parquet(path).groupBy(key).count()
+        if not keys.where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+            raise PublishBlocked(f"{name}: {key} is null or repeated")
+
+    table = tables.table_dir(warehouse_dir, namespace, name)
+    tables.write_and_publish(merged, table, check)
+    return tables.read_published(spark, table)
+
+
 WAREHOUSE_TABLES = ("dim_date_time", "dim_battalion", "dim_station_area", "dim_call_type",
                     "dim_prime_situation", "dim_location", "dim_action_taken", "fact_fire_incident")
 
@@ -173,7 +189,7 @@ def reset_warehouse(spark: SparkSession, warehouse_dir: str, namespace: str | No
     """Publish every warehouse table (staging, seven dimensions, the fact)
     empty, with its declared layout, under ``namespace``.  Earlier runs stay
     on disk unpublished; readers switch to the empty tables table by table."""
-    layouts = {STAGING_TABLE: STAGING_SCHEMA, **WAREHOUSE_SCHEMAS}
+    layouts = {STAGING_TABLE: DECLARED_STAGING_SCHEMA, **WAREHOUSE_SCHEMAS}
     run_id = tables.new_run_id()
     paths = {}
     for name, schema in layouts.items():
@@ -184,6 +200,18 @@ def reset_warehouse(spark: SparkSession, warehouse_dir: str, namespace: str | No
     return paths
 
 
+def reset_with_report(spark: SparkSession, warehouse_dir: str, namespace: str | None = None) -> DataFrame:
+    """Reset the warehouse and report, per table, the rows it held (null if it
+    did not exist), the rows it holds now and its columns in order."""
+    folders = {name: tables.table_dir(warehouse_dir, namespace, name) for name in (STAGING_TABLE, *WAREHOUSE_SCHEMAS)}
+    before = {name: None if tables.published_path(spark, folder) is None else tables.read_published(spark, folder).count()
+              for name, folder in folders.items()}
+    reset_warehouse(spark, warehouse_dir, namespace)
+    after = {name: tables.read_published(spark, folder) for name, folder in folders.items()}
+    return spark.createDataFrame([(name, before[name], df.count(), df.columns) for name, df in after.items()],
+                                 "table_name string, rows_before bigint, rows_after bigint, column_names array<string>")
+
+
 def run_full_refresh(spark: SparkSession, source: str, warehouse_dir: str, namespace: str | None = None,
                      max_rows: int | None = None, source_format: str = "parquet") -> LoadResult:
     """The daily load from a location, with no prompt: ``source`` is a feed

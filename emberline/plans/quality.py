@@ -3,6 +3,9 @@ staging."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +13,44 @@ from emberline.functions import coerce_count, coerce_double, collect_actions, is
 from emberline.functions.geo import coordinates_from_tokens, point_tokens
 from emberline.functions.timestamps import combine_date_time, parse_timestamps
 from emberline.operators.constraints import LENGTH, NOT_NULL, RANGE, UNIQUE, Rule, audit
-from emberline.operators.dedup import duplicate_counts, key_copies
+from emberline.operators.dedup import duplicate_counts, keep_first, key_copies
 from emberline.plans import staging as staging_sql
 from emberline.plans.staging import KEY, STAGING_SQL, keyed_rows, null_tokens
 from emberline.schemas import (
     ACTION_COLUMNS, COUNT_MEASURES, DOUBLE_MEASURES, FEED_TEXT_COLUMNS, NULL_TOKENS,
 )
-from emberline.sources.feed import POSITION
+from emberline.sources.feed import POSITION, Feed
 
 # ---- per-row views of each cleaning rule -------------------------------------
 
+def address_variants(staging: DataFrame) -> DataFrame:
+    """Addresses that are one after composing accents (NFC), lower-casing and
+    dropping trailing spaces, where two or more exact texts share that form.
+    Each distinct address is normalised once."""
+    @F.pandas_udf("string")
+    def normalised(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: unicodedata.normalize("NFC", text).lower().rstrip(" "))
+
+    exact = staging.where(F.col("address") != "").groupBy("address").count()
+    return exact.withColumn("normalised_address", normalised("address")).groupBy("normalised_address").agg(
+        F.count("*").alias("variants"), F.sum("count").alias("incidents"),
+        F.array_sort(F.collect_list("address")).alias("addresses")).where("variants > 1")
+
+
+def response_intervals(feed: Feed, unit_responses: DataFrame) -> DataFrame:
+    """Per battalion: incidents, those with an interval, and the mean and exact
+    median minutes from the alarm to the first unit that arrived after it.
+    Missing and unreadable times and arrivals before the alarm are ignored."""
+    first = keep_first(keyed_rows(feed.rows.select(POSITION, KEY, "battalion", "call_time")), KEY, POSITION)
+    alarms = parse_timestamps(null_tokens(first, ("battalion", "call_time")), {"alarm": "call_time"}).select(KEY, "battalion", "alarm")
+    arrivals = parse_timestamps(null_tokens(unit_responses.select(KEY, "arrival_time"), ("arrival_time",)), {"arrival": "arrival_time"})
+    waits = alarms.join(arrivals.where("arrival IS NOT NULL"), KEY).where("arrival >= alarm").groupBy(KEY).agg(
+        F.min(F.expr("timestampdiff(SECOND, alarm, arrival)")).alias("seconds"))
+    return alarms.join(waits, KEY, "left").groupBy("battalion").agg(
+        F.count("*").alias("incidents"), F.count("seconds").alias("timed_incidents"),
+        (F.avg("seconds") / 60).alias("avg_minutes"), (F.percentile("seconds", F.lit(0.5)) / 60).alias("median_minutes"))
+
+
 def token_nulled(feed_rows: DataFrame) -> DataFrame:
     """Every feed text column with missing-value tokens turned into null."""
     return null_tokens(feed_rows.select(POSITION, *FEED_TEXT_COLUMNS))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from emberline.functions.report import weekday_name
 from emberline.operators.constraints import LENGTH, NOT_NULL, RANGE, UNIQUE, Rule, audit
 from emberline.operators.dedup import keep_first
-from emberline.operators.joins import attach_key, small_side, unique_lookup
+from emberline.operators.joins import attach_key, unique_lookup
 from emberline.operators.ranking import dense_keys, global_row_number
 from emberline.plans.staging import STAGING_SQL, STAGING_WITH_POSITION_SQL
 
-INCIDENT_ID_PATTERN = r"^[0-9]{1,18}$"
+INCIDENT_ID_PATTERN = r"^[0-9]{1,18}\z"
 
 
 # ---- dimensions built from staging ------------------------------------------------
@@ -225,7 +225,7 @@ def foreign_key_audit(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -
             F.count(F.lit(1)).alias("_n"))
         keys = (dim.select(F.col(dim_key).alias("_v")).where(F.col("_v").isNotNull()).distinct()
                 .withColumn("_hit", F.lit(True)))
-        joined = per_value.join(small_side(keys), "_v", "left")
+        joined = per_value.join(keys, "_v", "left")
         parts.append(joined.agg(
             F.lit(fk).alias("foreign_key"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("non_null"),
@@ -292,8 +292,8 @@ def star_loss_by_battalion_year(fact: DataFrame, battalion_dim: DataFrame, date_
     dimensions."""
     pre = fact.groupBy("battalion_id", "date_time_key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("property_loss_amount").alias("_loss"))
-    names = small_side(battalion_dim.select("battalion_id", "battalion_name"))
-    years = small_side(date_dim.select(F.col("date_key").alias("date_time_key"), "year"))
+    names = battalion_dim.select("battalion_id", "battalion_name")
+    years = date_dim.select(F.col("date_key").alias("date_time_key"), "year")
     joined = pre.join(names, "battalion_id", "left").join(years, "date_time_key", "left")
     return joined.groupBy("battalion_name", "year").agg(
         F.sum("_n").cast("bigint").alias("incidents"),
@@ -308,7 +308,7 @@ def star_neighborhood_loss(fact: DataFrame, location_dim: DataFrame) -> DataFram
     pre = fact.groupBy("location_key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("property_loss_amount").alias("_loss"),
         F.sum(F.coalesce("civilian_injuries", F.lit(0)) + F.coalesce("firefighter_injuries", F.lit(0))).alias("_inj"))
-    hoods = small_side(location_dim.select("location_key", "neighborhood"))
+    hoods = location_dim.select("location_key", "neighborhood")
     joined = pre.join(hoods, "location_key", "left")
     return joined.groupBy("neighborhood").agg(
         F.sum("_n").cast("bigint").alias("incidents"),

@@ -95,6 +95,14 @@ STAGING_SCHEMA = T.StructType([
 ])
 STAGING_COLUMNS: tuple[str, ...] = tuple(f.name for f in STAGING_SCHEMA.fields)
 
+# The staging table as a reset declares it: with columns for the parts of the
+# incident time and the call type, which loads leave out.
+DECLARED_STAGING_SCHEMA = T.StructType([
+    field for known in STAGING_SCHEMA.fields for field in (known, *{
+        "incident_datetime": (T.StructField("call_date", T.DateType()), T.StructField("call_time", T.StringType())),
+        "station_area": (T.StructField("call_type", T.StringType()),),
+    }.get(known.name, ()))])
+
 # Staging text columns copied from the feed after token nulling.
 PASSTHROUGH_TEXT: tuple[str, ...] = (
     "call_number", "battalion", "station_area", "prime_situation",

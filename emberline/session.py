@@ -38,11 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Jobs that must cut lineage or keep state write below this folder, which
-    every executor can reach.  It is read from ``spark.checkpoint.dir``.
+    every executor can reach.  It is read from ``spark.checkpoint.dir``, which
+    outlives the application; a folder set on the running session alone serves
+    only that session.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for work tables"

@@ -49,7 +49,8 @@ def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = True) -> Cs
                           + [T.StructField(CORRUPT, T.StringType())])
     raw = (
         spark.read.schema(schema)
-        .option("header", True).option("escape", '"').option("multiLine", multi_line)
+        # a file whose header differs from the first one's fails the read
+        .option("header", True).option("enforceSchema", False).option("escape", '"').option("multiLine", multi_line)
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("_file"),

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from emberline.plans import jobs
 from emberline.plans.staging import build_staging
-from emberline.schemas import DECLARED_STAGING_SCHEMA.names, WAREHOUSE_SCHEMAS
+from emberline.schemas import DECLARED_STAGING_SCHEMA, WAREHOUSE_SCHEMAS
 from emberline.sources import tables
 from emberline.sources.feed import as_feed
 from tests.edge_rows import edge_feed
@@ -11,7 +11,7 @@ from tests.edge_rows import edge_feed
 def test_reset_publishes_empty_tables(spark, scratch):
     jobs.reset_warehouse(spark, scratch, namespace="fire")
     staging = jobs.read_staging(spark, scratch, namespace="fire")
-    assert staging.count() == 0 and tuple(staging.columns) == DECLARED_STAGING_SCHEMA.names
+    assert staging.count() == 0 and staging.columns == DECLARED_STAGING_SCHEMA.names
     for name, schema in WAREHOUSE_SCHEMAS.items():
         t = jobs.read_warehouse_table(spark, scratch, name, namespace="fire")
         assert t.count() == 0 and t.columns == schema.names

@@ -16,7 +16,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.plans import csv_load, jobs, quality, report, warehouse
+from emberline.plans import csv_load, jobs, quality, report, series, warehouse
 from emberline.plans.staging import build_staging
 from emberline.schemas import STAGING_COLUMNS
 from emberline.session import checkpoint_root
@@ -128,6 +128,16 @@ def csv_refresh(spark, tables_dir):
     return jobs.read_staging(spark, root, namespace="csv_refresh")
 
 
+def ignition_cause_load(spark, tables_dir):
+    """Load the ignition causes from the raw CSV files, numeric incident keys
+    on; the mapped headers that each file lacks are reported next to them."""
+    root = work_dir(spark, tables_dir)
+    recs = csv_load.csv_text.records(lines(spark, tables_dir)).checkpoint(eager=True)
+    jobs.save_report({"schema_report": csv_load.csv_text.schema_report(recs, csv_load.IGNITION_HEADERS)},
+                     f"{root}/ignition_cause_load/audit")
+    return jobs.publish_merged(csv_load.ignition_causes(recs), root, "ignition_causes", "incident_number", "ignition_cause_load")
+
+
 def latlon_coordinates(spark, tables_dir):
     """Separate latitude/longitude columns of CSV files without a point column, coerced."""
     return csv_load.latlon_coordinates(lines(spark, tables_dir))
@@ -399,6 +409,27 @@ def fact_upsert(spark, tables_dir):
     return jobs.publish_merged(merged, work_dir(spark, tables_dir), "fact_fire_incident", "incident_id", "fact_upsert")
 
 
+def fact_reconciliation(spark, tables_dir):
+    """Incidents on which staging and the fact disagree, and in which columns."""
+    staged = build_staging(feed(spark, tables_dir), keep_position=True)
+    fact = table(spark, tables_dir, "incident_fact")
+    return warehouse.fact_reconciliation(
+        warehouse.incoming_fact_rows(staged, fact, _existing_lookups(spark, tables_dir)), fact)
+
+
+def incremental_warehouse_load(spark, tables_dir):
+    """Extend the existing dimensions from staging, merge its incidents into
+    the fact, publish all tables together; returns the published fact."""
+    existing = {"dim_date_time": "date_dim", "dim_location": "location_dim", "dim_battalion": "battalion_dim",
+                "dim_station_area": "station_area_dim", "dim_prime_situation": "situation_dim",
+                "dim_action_taken": "action_dim", "fact_fire_incident": "incident_fact"}
+    root, namespace = work_dir(spark, tables_dir), "incremental_warehouse_load"
+    staged = build_staging(feed(spark, tables_dir), keep_position=True).checkpoint(eager=True)
+    jobs.incremental_warehouse_load(staged, {name: table(spark, tables_dir, source) for name, source in existing.items()},
+                                    root, namespace)
+    return jobs.read_warehouse_table(spark, root, "fact_fire_incident", namespace)
+
+
 def star_loss_by_battalion_year(spark, tables_dir):
     """Fact incidents and exact loss per battalion and year."""
     return warehouse.star_loss_by_battalion_year(
@@ -453,6 +484,11 @@ def incident_response_intervals(spark, tables_dir):
     return quality.response_intervals(feed(spark, tables_dir), table(spark, tables_dir, "unit_responses"))
 
 
+def repeat_incident_series(spark, tables_dir):
+    """Series of incidents at one address, each within 24 hours of the one before."""
+    return series.repeat_incident_series(staging(spark, tables_dir, ("address", DATETIME, LOSS)))
+
+
 def yearly_summary(spark, tables_dir):
     """Per year: incidents, loss, mean units, injuries, fatalities."""
     cols = (DATETIME, LOSS, UNITS, *INJURY, "civilian_fatalities", "firefighter_fatalities")

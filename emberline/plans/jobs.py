@@ -115,6 +115,18 @@ WAREHOUSE_TABLES = ("dim_date_time", "dim_battalion", "dim_station_area", "dim_c
                     "dim_prime_situation", "dim_location", "dim_action_taken", "fact_fire_incident")
 
 
+def _orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> list:
+    """The fact's foreign keys that hold values without a dimension row."""
+    return warehouse.foreign_key_audit(fact, {
+        "date_time_key": (dims["dim_date_time"], "date_key"),
+        "location_key": (dims["dim_location"], "location_key"),
+        "battalion_id": (dims["dim_battalion"], "battalion_id"),
+        "station_id": (dims["dim_station_area"], "station_id"),
+        "prime_situation_id": (dims["dim_prime_situation"], "prime_situation_id"),
+        "action_taken_id": (dims["dim_action_taken"], "action_taken_id"),
+    }).where(F.col("orphans") > 0).collect()
+
+
 def warehouse_build(feed: Feed | DataFrame, warehouse_dir: str, namespace: str | None = None) -> dict[str, str]:
     """Build and publish the star schema from a feed: seven dimensions and
     the fact.  All tables are written and checked (key rules, orphan keys)
@@ -149,20 +161,40 @@ def warehouse_build(feed: Feed | DataFrame, warehouse_dir: str, namespace: str |
     }
     problems = [bad for name, df in audited.items()
                 for bad in key_rule_failures(df, warehouse.WAREHOUSE_RULES[name], table=name)]
-    orphans = warehouse.foreign_key_audit(back["fact_fire_incident"], {
-        "date_time_key": (back["dim_date_time"], "date_key"),
-        "location_key": (back["dim_location"], "location_key"),
-        "battalion_id": (back["dim_battalion"], "battalion_id"),
-        "station_id": (back["dim_station_area"], "station_id"),
-        "prime_situation_id": (back["dim_prime_situation"], "prime_situation_id"),
-        "action_taken_id": (back["dim_action_taken"], "action_taken_id"),
-    }).where(F.col("orphans") > 0).collect()
+    orphans = _orphan_keys(back["fact_fire_incident"], back)
     if problems or orphans:
         raise PublishBlocked(f"warehouse checks failed: {problems} {[tuple(r) for r in orphans]}")
     tables.publish_many(spark, run_id, {table: path for table, path in written.values()})
     return {name: path for name, (_, path) in written.items()}
 
 
+def incremental_warehouse_load(staged: DataFrame, existing: dict[str, DataFrame], warehouse_dir: str,
+                               namespace: str | None = None) -> dict[str, str]:
+    """Add a staging load (with ``src_row``) to an existing star schema:
+    ``existing`` maps the declared names of six dimensions and the fact to their
+    rows.  New members are added to the dimensions, then the incidents are
+    merged into the fact with keys from the dimensions as written.  All tables
+    are published together, and only if every reloaded incident's keys exist
+    and no incident is null or repeated."""
+    spark, run_id = staged.sparkSession, tables.new_run_id()
+    extended = warehouse.extend_dimensions(staged, existing)
+    paths = tables.write_runs({tables.table_dir(warehouse_dir, namespace, name): dim for name, dim in extended.items()}, run_id)
+    dims = {name: spark.read.parquet(paths[tables.table_dir(warehouse_dir, namespace, name)]) for name in extended}
+    lookups = warehouse.existing_lookups(dims["dim_location"], dims["dim_battalion"], dims["dim_station_area"],
+                                         dims["dim_prime_situation"], dims["dim_action_taken"])
+    fact_table = tables.table_dir(warehouse_dir, namespace, "fact_fire_incident")
+    merged = warehouse.fact_upsert(staged, existing["fact_fire_incident"], lookups)
+    paths[fact_table] = tables.write_run(merged, fact_table, run_id)
+    fact = spark.read.parquet(paths[fact_table])
+    problems = key_rule_failures(fact, warehouse.WAREHOUSE_RULES["incident_fact"], table="fact_fire_incident")
+    reloaded = warehouse.numbered_incidents(staged.select("incident_number", "src_row")).select("incident_id")
+    orphans = _orphan_keys(fact.join(reloaded, "incident_id", "left_semi"), dims)
+    if problems or orphans:
+        raise PublishBlocked(f"warehouse checks failed: {problems} {[tuple(r) for r in orphans]}")
+    tables.publish_many(spark, run_id, paths)
+    return paths
+
+
 def read_warehouse_table(spark: SparkSession, warehouse_dir: str, name: str, namespace: str | None = None) -> DataFrame:
     return tables.read_published(spark, tables.table_dir(warehouse_dir, namespace, name))
 

@@ -191,13 +191,61 @@ def resolve_dimension_keys(staging: DataFrame, lookups: dict[str, tuple[DataFram
     return keyed.select("incident_number", *[F.col(k).cast("bigint").alias(k) for k in lookups])
 
 
+def incoming_fact_rows(staging_with_position: DataFrame, fact: DataFrame,
+                       lookups: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """A staging load as rows of an existing fact table, in its column types."""
+    new = fact_rows(numbered_incidents(staging_with_position), lookups, "bigint", "bigint", "decimal(16,2)")
+    return new.select(*[F.col(c).cast(fact.schema[c].dataType) for c in FACT_COLUMNS])
+
+
 def fact_upsert(staging_with_position: DataFrame, fact: DataFrame,
                 lookups: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
     """The fact table after merging a staging load: existing rows of
     reloaded incidents replaced, new incidents added, the rest unchanged."""
-    new = fact_rows(numbered_incidents(staging_with_position), lookups, "bigint", "bigint", "decimal(16,2)")
+    new = incoming_fact_rows(staging_with_position, fact, lookups)
     kept = fact.join(new.select("incident_id"), "incident_id", "left_anti")
-    return kept.select(*FACT_COLUMNS).unionByName(new.select(*[F.col(c).cast(fact.schema[c].dataType) for c in FACT_COLUMNS]))
+    return kept.select(*FACT_COLUMNS).unionByName(new)
+
+
+def fact_reconciliation(new: DataFrame, fact: DataFrame) -> DataFrame:
+    """Incidents on which a load's fact rows and the fact table disagree: only
+    in the load ('missing'), only in the fact ('extra') or 'changed', with the
+    columns that differ.  Null equals null only; text compares exactly."""
+    others = [c for c in fact.columns if c in FACT_COLUMNS and c != "incident_id"]
+    sides = [df.select("incident_id", F.struct(*others).alias(side)) for df, side in ((new, "new"), (fact, "old"))]
+    both = sides[0].join(sides[1], "incident_id", "full")
+    differing = F.filter(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in others]),
+                         lambda name: name.isNotNull())
+    status = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "extra").otherwise("changed")
+    found = both.select("incident_id", status.alias("status"), differing.alias("changed_columns"))
+    one_sided = F.col("status") != "changed"
+    return found.where(one_sided | (F.size("changed_columns") > 0)).withColumn(
+        "changed_columns", F.when(one_sided, F.array().cast("array<string>")).otherwise(F.col("changed_columns")))
+
+
+def extend_lookup_dim(values: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
+    """A dimension plus the values (one column) that it lacks, null and '' left
+    out, keyed after its largest key in order of the value."""
+    fresh = values.toDF(name).where(F.col(name) != "").distinct().join(dim.select(name), name, "left_anti")
+    top = dim.agg(F.max(key)).first()[0] or 0
+    added = global_row_number(fresh, name, key, "bigint").withColumn(key, (F.col(key) + F.lit(int(top))).cast(dim.schema[key].dataType))
+    return dim.unionByName(added, allowMissingColumns=True)
+
+
+def extend_dimensions(staging: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Existing dimensions, by declared table name, with the members that a
+    staging load brings.  Existing rows and keys stay."""
+    dates = dim_date(staging).join(dims["dim_date_time"].select("date_key"), "date_key", "left_anti")
+    return {
+        "dim_date_time": dims["dim_date_time"].unionByName(dates, allowMissingColumns=True),
+        "dim_location": location_dim_upsert(staging, dims["dim_location"]),
+        "dim_battalion": extend_lookup_dim(staging.select("battalion"), dims["dim_battalion"], "battalion_id", "battalion_name"),
+        "dim_station_area": extend_lookup_dim(staging.select("station_area"), dims["dim_station_area"], "station_id", "station_area"),
+        "dim_prime_situation": extend_lookup_dim(staging.select("prime_situation"), dims["dim_prime_situation"],
+                                                 "prime_situation_id", "description"),
+        "dim_action_taken": extend_lookup_dim(staging.select(F.explode("actions_taken")), dims["dim_action_taken"],
+                                              "action_taken_id", "action_description"),
+    }
 
 
 def location_dim_upsert(staging: DataFrame, location_dim: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ def _without(words: str, step: int) -> Column:
 def _line_templates(docs: DataFrame) -> DataFrame:
     """(doc, line, place, chars, template): a row for every reading of every line."""
     lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
-    words = F.split(F.trim(F.regexp_replace("text", r"\S*[0-9]\S*", "#")), r"\s+")
+    # anchored at the start of a word, so that words without digits are read once
+    masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
+    words = F.split(F.trim(masked), r"\s+")
     lines = lines.select("doc", "place", F.length("text").alias("chars"), words.alias("words")).where(F.size("words") >= LEAST_WORDS)
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))
     readings = [F.xxhash64(leaf, F.lit(-1), "words")] + [

@@ -32,13 +32,15 @@ def _line_templates(docs: DataFrame) -> DataFrame:
     # anchored at the start of a word, so that words without digits are read once
     masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
     words = F.split(F.trim(masked), r"\s+")
-    lines = lines.select("doc", "place", F.length("text").alias("chars"), words.alias("words")).where(F.size("words") >= LEAST_WORDS)
+    lines = lines.select("doc", "place", F.length("text").alias("chars"), words.alias("words"))
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))
     readings = [F.xxhash64(leaf, F.lit(-1), "words")] + [
         F.when(F.size("words") >= FIELD_WORDS, F.xxhash64(leaf, F.lit(k), _without("words", k))) for k in range(FIELD_STEP)]
     # the first line of a template is that of the lowest document hash, then place
     line = F.col("doc").bitwiseAND(F.lit(~0xFFFFF)) + F.least("place", F.lit(0xFFFFF))
-    return lines.select("doc", "place", "chars", line.alias("line"), F.explode(F.array(*readings)).alias("template")).where(
+    # tested here, since a filter on the words would split every line a second time
+    long_enough = F.when(F.size("words") >= LEAST_WORDS, F.array(*readings))
+    return lines.select("doc", "place", "chars", line.alias("line"), F.explode(long_enough).alias("template")).where(
         "template IS NOT NULL")
 
 

@@ -1,55 +1,18 @@
-"""Approximate most frequent values with bounded memory (Misra-Gries).
-
-Each task summarises its rows into at most ``k`` counters; the summaries are
-merged by adding counters per value and subtracting the (k+1)-th largest
-merged counter (Agarwal et al., "Mergeable summaries", 2012).  Every estimate
-is at most n / (k + 1) below the true count and never above it.
-"""
+"""Approximate most frequent values with bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep the k largest counters after subtracting the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def _summarise(k: int, column: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].value_counts(dropna=True)
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"value": summary.index.astype(object), "n": summary.values.astype("int64")})
-    return summarise
-
+def frequent_values(df: DataFrame, column: str, k: int, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``column`` by Spark's
+    frequent-items sketch: columns ``value`` (string) and ``est``.
 
-def frequent_values(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Merged Misra-Gries summary of the non-null values of ``column``:
-    columns ``value`` (string) and ``est`` (an underestimate of its count by
-    at most n / (k + 1)).  At most k rows."""
-    values = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    partial = values.mapInPandas(_summarise(k, column), "value string, n long")
-    merged = partial.groupBy("value").agg(F.sum("n").alias("n"))
-    # the k+1 largest merged counters (a bounded frame): the smallest of them
-    # is the amount every kept counter is lowered by
-    head = merged.orderBy(F.desc("n"), F.asc("value")).limit(k + 1)
-    whole = Window.partitionBy()
-    ordered = Window.orderBy(F.desc("n"), F.asc("value"))
-    cut = F.when(F.count(F.lit(1)).over(whole) > k, F.min("n").over(whole)).otherwise(F.lit(0))
-    return (
-        head.select("value", (F.col("n") - cut).alias("est"), F.row_number().over(ordered).alias("_pos"))
-        .where((F.col("_pos") <= k) & (F.col("est") > 0))
-        .drop("_pos")
-    )
+    Each task keeps ``tracked`` counters at most, whatever the number of
+    distinct values.  An estimate is off by less than 3.5 / ``tracked`` of the
+    rows, and exact while the distinct values fit the counters."""
+    values = df.select(F.col(column).cast("string").alias("value")).where("value IS NOT NULL")
+    top = values.agg(F.expr(f"approx_top_k(value, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("value", "est")

@@ -76,23 +76,35 @@ def read_staging(spark: SparkSession, warehouse_dir: str, namespace: str | None
     return tables.read_published(spark, tables.table_dir(warehouse_dir, namespace, STAGING_TABLE))
 
 
-def merge_staging(existing: DataFrame, new_feed: Feed | DataFrame) -> DataFrame:
-    """Existing staging plus one cleaned row per incident number it lacks,
-    taken from the earliest copy in the new feed rows.  Existing rows are
-    never changed, so applying the same batch twice changes nothing."""
+def new_incidents(existing: DataFrame, new_feed: Feed | DataFrame) -> DataFrame:
+    """One cleaned row per incident number that ``existing`` lacks, taken from
+    the earliest copy in the new feed rows."""
     new_feed = new_feed if isinstance(new_feed, Feed) else as_feed(new_feed)
-    incoming = build_staging(new_feed)
-    fresh = incoming.join(existing.select(KEY), KEY, "left_anti")
-    return existing.select(*STAGING_COLUMNS).unionByName(fresh.select(*STAGING_COLUMNS))
+    return build_staging(new_feed).join(existing.select(KEY), KEY, "left_anti").select(*STAGING_COLUMNS)
+
+
+def merge_staging(existing: DataFrame, new_feed: Feed | DataFrame) -> DataFrame:
+    """Existing staging plus its ``new_incidents``.  Existing rows are never
+    changed, so applying the same batch twice changes nothing."""
+    return existing.select(*STAGING_COLUMNS).unionByName(new_incidents(existing, new_feed))
 
 
 def staging_upsert(new_feed: Feed | DataFrame, warehouse_dir: str, namespace: str | None = None) -> LoadResult:
-    """Merge new feed rows into the published staging and publish the result.
-    The merged table is written to a new run folder; the old one stays
-    readable until the publish record is committed."""
-    spark = (new_feed.rows if isinstance(new_feed, Feed) else new_feed).sparkSession
-    existing = read_staging(spark, warehouse_dir, namespace)
-    return publish_staging(merge_staging(existing, new_feed), warehouse_dir, namespace)
+    """Merge new feed rows into the published staging.  Only incidents that it
+    lacks are written; the publish record then names their folder next to the
+    earlier ones.  ``rows`` of the result counts the added incidents; a batch
+    that adds none publishes nothing.  Loads of one table must not overlap."""
+    feed = new_feed if isinstance(new_feed, Feed) else as_feed(new_feed)
+    spark = feed.rows.sparkSession
+    table = tables.table_dir(warehouse_dir, namespace, STAGING_TABLE)
+    added, run_id = new_incidents(read_staging(spark, warehouse_dir, namespace), feed), tables.new_run_id()
+    path = tables.write_run(added, table, run_id)
+    rows = spark.read.parquet(path).count()
+    if rows:
+        _key_checks(spark, quality.staging_constraint_audit)(path)
+        tables.publish(spark, table, run_id, [*tables.published_paths(spark, table), path])
+    log.info("staging extended: %d rows into %s", rows, path)
+    return LoadResult(table, path, rows, feed.absent)
 
 
 def publish_merged(merged: DataFrame, warehouse_dir: str, name: str, key: str, namespace: str | None = None) -> DataFrame:
@@ -236,7 +248,7 @@ def reset_with_report(spark: SparkSession, warehouse_dir: str, namespace: str |
     """Reset the warehouse and report, per table, the rows it held (null if it
     did not exist), the rows it holds now and its columns in order."""
     folders = {name: tables.table_dir(warehouse_dir, namespace, name) for name in (STAGING_TABLE, *WAREHOUSE_SCHEMAS)}
-    before = {name: None if tables.published_path(spark, folder) is None else tables.read_published(spark, folder).count()
+    before = {name: tables.read_published(spark, folder).count() if tables.published_paths(spark, folder) else None
               for name, folder in folders.items()}
     reset_warehouse(spark, warehouse_dir, namespace)
     after = {name: tables.read_published(spark, folder) for name, folder in folders.items()}

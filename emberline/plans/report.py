@@ -277,13 +277,10 @@ def top_addresses(staging: DataFrame, k: int = 10) -> DataFrame:
     return top_k(groups, k, [F.desc("incidents"), F.asc("address")])
 
 
-def approx_top_addresses(staging: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
-    """Approximately the ``k`` busiest addresses with bounded memory.
-
-    Estimates are at most n / (counters + 1) below the true counts; with
-    2,000 counters that is under 0.05% of the rows.
-    """
-    hitters = frequent_values(_named_rows(staging), "address", counters)
+def approx_top_addresses(staging: DataFrame, k: int = 10, counters: int = 10_000) -> DataFrame:
+    """Approximately the ``k`` busiest addresses with bounded memory.  With
+    10,000 counters a count is off by less than 0.04% of the rows."""
+    hitters = frequent_values(_named_rows(staging), "address", k, counters)
     ranked = top_k(hitters, k, [F.desc("est"), F.asc("value")])
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), F.col("value").alias("address"),

@@ -7,7 +7,8 @@ group of tables (a star schema, a report) changes together.  Readers resolve
 the newest record naming their table, so they see either the previous
 complete table or the new complete one, never a half-written folder.  A run
 that stops before publishing leaves unpublished folders that no reader looks
-at, and a rerun simply writes new ones.
+at, and a rerun simply writes new ones.  A record may name several folders of
+one table, so a load can add rows without writing the earlier ones again.
 
 Layout: ``<parent>/<table>/runs/<run id>/`` for data and
 ``<parent>/_published/<run id>/`` for the records of the tables in
@@ -21,6 +22,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,42 +70,55 @@ def _split(table: str) -> tuple[str, str]:
     return parent, name
 
 
-def publish_many(spark: SparkSession, run_id: str, written: dict[str, str]) -> None:
+def publish_many(spark: SparkSession, run_id: str, written: dict[str, str | list[str]]) -> None:
     """Commit one publish record for several tables that share a parent
-    folder: ``written`` maps each table folder to its new run folder."""
+    folder: ``written`` maps each table folder to the run folder, or folders,
+    that hold its rows from now on."""
     parents = {_split(t)[0] for t in written}
     if len(parents) != 1:
         raise ValueError("tables published together must share a parent folder")
     now = time.time_ns()
-    rows = [(_split(t)[1], run_id, path, now) for t, path in written.items()]
+    rows = [(_split(table)[1], run_id, path, now) for table, paths in written.items()
+            for path in ([paths] if isinstance(paths, str) else paths)]
     record = spark.createDataFrame(rows, _LOG_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{parents.pop()}/_published/{run_id}")
 
 
-def publish(spark: SparkSession, table: str, run_id: str, path: str) -> None:
+def publish(spark: SparkSession, table: str, run_id: str, path: str | list[str]) -> None:
     """Commit a publish record that points readers of ``table`` at ``path``."""
     publish_many(spark, run_id, {table: path})
 
 
-def published_path(spark: SparkSession, table: str) -> str | None:
-    """The folder of the newest published run of ``table``, or None."""
-    parent, name = _split(table)
+def read_records(spark: SparkSession, files: str, schema: T.StructType) -> DataFrame | None:
+    """The commit records that the glob ``files`` finds, or None if there are
+    none yet.  Any other failure to read them is raised: taken for an empty
+    history, it would make a job start over."""
     try:
-        records = spark.read.schema(_LOG_SCHEMA).json(f"{parent}/_published/*/part-*")
-        latest = (records.where(F.col("table") == name)
-                  .orderBy(F.desc("committed_ns"), F.desc("run_id")).limit(1).collect())
-    except Exception as exc:  # no record written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        return spark.read.schema(schema).json(files)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return latest[0]["path"] if latest else None
+
+
+def published_paths(spark: SparkSession, table: str) -> list[str]:
+    """The run folders that the newest publish record of ``table`` names,
+    oldest first; none if it was never published."""
+    parent, name = _split(table)
+    records = read_records(spark, f"{parent}/_published/*/part-*", _LOG_SCHEMA)
+    if records is None:
+        return []
+    latest = (records.where(F.col("table") == name).groupBy("committed_ns", "run_id")
+              .agg(F.sort_array(F.collect_list("path")).alias("paths"))
+              .orderBy(F.desc("committed_ns"), F.desc("run_id")).first())
+    return latest["paths"] if latest else []
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
-    path = published_path(spark, table)
-    if path is None:
+    paths = published_paths(spark, table)
+    if not paths:
         raise FileNotFoundError(f"no published run for {table}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(*paths)
 
 
 def write_and_publish(df: DataFrame, table: str, checks: Callable[[str], None] | None = None,

@@ -55,6 +55,31 @@ def test_merge_keeps_existing_rows(spark):
     assert twice.count() == merged.count()
 
 
+def test_upsert_writes_only_new_incidents(spark, scratch):
+    def row(position, number, city):
+        return (position, number, "2020-01-01", city)
+
+    def feed(*rows):
+        return spark.createDataFrame(rows, "src_row long, incident_number string, call_date string, city string")
+
+    def published():
+        return sorted((r["incident_number"], r["city"]) for r in jobs.read_staging(spark, scratch).collect())
+
+    jobs.full_refresh(feed(row(0, "1", "old"), row(1, "2", "kept")), scratch)
+    batch = feed(row(2, "1", "changed"), row(3, "3", "first"), row(4, "3", "second"), row(5, None, "no key"))
+    table = tables.table_dir(scratch, None, jobs.STAGING_TABLE)
+    before = tables.published_paths(spark, table)
+    result = jobs.staging_upsert(batch, scratch)
+    assert result.rows == 1 and spark.read.parquet(result.path).count() == 1
+    assert tables.published_paths(spark, table) == [*before, result.path]
+    expected = [("1", "old"), ("2", "kept"), ("3", "first")]
+    assert published() == expected
+    assert jobs.staging_upsert(batch, scratch).rows == 0 and published() == expected
+    # a full load replaces all folders
+    jobs.full_refresh(batch, scratch)
+    assert published() == [("1", "changed"), ("3", "first")]
+
+
 def test_report_bundle_reads_back_equal(spark, data_dir, scratch):
     from emberline.plans import catalog, report
     folder = f"{data_dir}/sf0.001"
@@ -70,7 +95,7 @@ def test_report_bundle_reads_back_equal(spark, data_dir, scratch):
         assert rows(back) == rows(datasets[r["dataset"]])
     # the published record points readers at the same folders
     for r in index:
-        assert tables.published_path(spark, f"{scratch}/charts/{r['dataset']}") == r["path"]
+        assert tables.published_paths(spark, f"{scratch}/charts/{r['dataset']}") == [r["path"]]
 
 
 def test_run_full_refresh_from_a_location(spark, data_dir, scratch):

@@ -67,6 +67,11 @@ def test_frequent_values_bounds(spark):
     assert len(est) <= k and "hot" in est
     for value, e in est.items():
         assert true[value] - n / (k + 1) <= e <= true[value]
+    # far fewer counters than distinct values
+    few = {r["value"]: r["est"] for r in frequent_values(df, "a", 5, tracked=500).collect()}
+    assert "hot" in few and len(few) <= 5
+    assert all(abs(e - true[value]) <= 3.5 / 500 * n for value, e in few.items())
+    assert frequent_values(df.where("a IS NULL"), "a", 5).count() == 0
 
 
 def test_grouped_running_sum_blocks(spark):

@@ -68,6 +68,23 @@ def test_response_metrics_median_interpolates(spark):
     assert abs(r["injury_rate"] - 2 / 6) < 1e-12
 
 
+def test_dates_density_and_busiest_neighborhoods(spark):
+    rows = spark.sql("""
+        SELECT * FROM VALUES
+            (TIMESTAMP_NTZ '2020-03-01 23:59:59', 'Mission', 2L, 999.75D, 1L, 0L),
+            (TIMESTAMP_NTZ '2019-12-31 00:00:00', 'Mission', 2L, 0D, 0L, 2L),
+            (TIMESTAMP_NTZ '2020-01-05 10:00:00', 'Bayview', 2L, 1000D, 0L, 0L),
+            (CAST(NULL AS TIMESTAMP_NTZ), 'Sunset', 3L, 1999D, 0L, 1L),
+            (CAST(NULL AS TIMESTAMP_NTZ), NULL, 3L, 1000D, 5L, 5L)
+        AS t(incident_datetime, neighborhood_district, number_units_responding, property_loss,
+             civilian_injuries, firefighter_injuries)""")
+    assert [tuple(map(str, r)) for r in report.date_range(rows).collect()] == [("2019-12-31", "2020-03-01")]
+    assert sorted(map(tuple, report.units_loss_density(rows).collect())) == [(2, 0, 2), (2, 1, 1), (3, 1, 2)]
+    busiest = report.top_neighborhoods(rows, 2).orderBy("rank").collect()
+    assert [(r["rank"], r["neighborhood_district"], r["incidents"], r["avg_loss"], r["total_injuries"]) for r in busiest] == [
+        (1, "Mission", 2, 499.875, 3), (2, "Bayview", 1, 1000.0, 0)]
+
+
 def test_empty_staging_metrics(spark):
     st = staging(spark).limit(0)
     r = report.response_metrics(st).first()

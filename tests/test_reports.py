@@ -1,6 +1,6 @@
 import datetime as dt
 
-from emberline.plans import quality, report
+from emberline.plans import quality, report, warehouse
 from emberline.plans.staging import build_staging
 from emberline.sources.feed import as_feed
 from tests.edge_rows import edge_feed
@@ -85,6 +85,25 @@ def test_dates_density_and_busiest_neighborhoods(spark):
         (1, "Mission", 2, 499.875, 3), (2, "Bayview", 1, 1000.0, 0)]
 
 
+def test_key_audit_counts_and_conflicts(spark):
+    fact = spark.createDataFrame([(1, 7), (1, None), (9, 8), (9, 7), (None, None)], "location_key long, station_id long")
+    places = spark.createDataFrame([(1,), (1,), (2,), (None,)], "location_key long")
+    stations = spark.createDataFrame([(7,), (8,)], "station_id long")
+    found = warehouse.foreign_key_audit(fact, {
+        "location_key": (places, "location_key"), "station_id": (stations, "station_id")})
+    assert sorted(map(tuple, found.collect())) == [("location_key", 4, 2), ("station_id", 3, 0)]
+
+    assert tuple(quality.reconcile_counts(fact, stations).first()) == (5, 2, 3, 2.5)
+    assert tuple(quality.reconcile_counts(fact, stations.limit(0)).first()) == (5, 0, 5, None)
+
+    rows = spark.createDataFrame(
+        [("1 A ST", "94103", None), ("1 A ST", "94103", "3"), ("2 B ST", None, None), ("2 B ST", None, None),
+         ("", "1", None), ("", "2", None), (None, "1", None), (None, "2", None)],
+        "address string, zip_code string, supervisor_district string").selectExpr(
+        "*", "'SF' AS city", "'Mission' AS neighborhood_district", "0D AS latitude", "0D AS longitude")
+    assert [tuple(r) for r in quality.location_attribute_conflicts(rows).collect()] == [("1 A ST", 2, 2)]
+
+
 def test_empty_staging_metrics(spark):
     st = staging(spark).limit(0)
     r = report.response_metrics(st).first()

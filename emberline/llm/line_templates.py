@@ -20,6 +20,8 @@ DEPTH, LEAST_WORDS = 3, 3
 FIELD_WORDS, FIELD_STEP = 8, 4
 #: A document that would lose this share of its text is a copy as a whole.
 COPY_SHARE = 0.8
+#: Lines from so many words on recur as soon as they stand in two documents.
+PASSAGE_WORDS = 8
 
 
 def _without(words: str, step: int) -> Column:
@@ -27,7 +29,7 @@ def _without(words: str, step: int) -> Column:
 
 
 def _line_templates(docs: DataFrame) -> DataFrame:
-    """(doc, line, place, chars, template): a row for every reading of every line."""
+    """(doc, line, place, chars, size, template): a row for every reading of every line."""
     lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
     # anchored at the start of a word, so that words without digits are read once
     masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
@@ -40,15 +42,15 @@ def _line_templates(docs: DataFrame) -> DataFrame:
     line = F.col("doc").bitwiseAND(F.lit(~0xFFFFF)) + F.least("place", F.lit(0xFFFFF))
     # tested here, since a filter on the words would split every line a second time
     long_enough = F.when(F.size("words") >= LEAST_WORDS, F.array(*readings))
-    return lines.select("doc", "place", "chars", line.alias("line"), F.explode(long_enough).alias("template")).where(
+    return lines.select("doc", "place", "chars", F.size("words").alias("size"), line.alias("line"), F.explode(long_enough).alias("template")).where(
         "template IS NOT NULL")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:
     """Take lines whose template recurs across documents out of all texts but one.
 
-    A template recurs if it has ``min_lines`` lines or more, in two documents
-    or more.  Its first line stays, so nothing is lost from the corpus.
+    A template recurs if it stands in two documents or more; one of fewer than
+    PASSAGE_WORDS words also needs ``min_lines`` lines.  Its first line stays, so nothing is lost from the corpus.
     Returns the input's columns, with the shortened text, and
     ``dropped_lines``.  A document that would lose COPY_SHARE of its text or
     more is a copy of others rather than a host of their lines; it stays whole,
@@ -60,8 +62,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     own = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     readings = saved(_line_templates(own), "line-templates")
     recurring = readings.groupBy("template").agg(
-        F.count("*").alias("lines"), F.min("line").alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high")).where(
-        (F.col("lines") >= min_lines) & (F.col("low") != F.col("high"))).select("template", "first")
+        F.count("*").alias("lines"), F.min("line").alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"),
+        F.first("size").alias("size")).where(((F.col("lines") >= min_lines) | (F.col("size") >= PASSAGE_WORDS)) & (F.col("low") != F.col("high"))).select("template", "first")
     later = readings.join(recurring, "template").where("line != first").groupBy("doc", "place").agg(F.first("chars").alias("chars"))
     dropped = saved(later.groupBy("doc").agg(F.collect_list("place").alias("_places"), F.sum("chars").alias("_chars")), "dropped-lines")
     found = docs.withColumn("_doc", F.xxhash64(id_col, text_col)).join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")

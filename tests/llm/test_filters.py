@@ -42,6 +42,13 @@ def test_a_variable_field_without_digits(spark):
     assert sum("written and checked" in r.text for r in found) == 1
 
 
+def test_a_passage_in_two_documents_stays_in_one(spark):
+    passage = " ".join(own_lines(99))
+    rows = [(i, "\n".join([*own_lines(i, 12), passage]), "x", 1) for i in range(2)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(passage in r.text for r in found) == 1
+
+
 def test_copies_stay_whole(spark):
     rows = [(i, "\n".join(own_lines(3)), "x", 1) for i in range(5)]
     assert {r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == {rows[0][1]}

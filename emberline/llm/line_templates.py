@@ -1,49 +1,80 @@
 """Dropping recurring lines by a tree of line templates.
 
-As log parsers do, the tree sorts lines at a fixed depth: by their number of
-words, then by their leading words.  Below that, lines share a template if they
-agree in all words but for variable fields.  Words with digits always count as
-variable.  Other fields are found by leaving out one word in FIELD_STEP at a
-time: two lines that differ in one field only agree on one of these readings.
+As log parsers do, the tree sorts lines by their number of words and by words
+they have in common; below that, a line follows a template if it agrees with
+the template's first line in a given share of its words.  Words with digits
+always count as variable.
+
+Lines are compared where they share a reading.  Up to SHORT_WORDS words, a
+reading is half of the line: two of its four quarters.  Of longer lines it is a
+run of RUN_WORDS words at its place, and the runs of the smallest hashes are
+taken: two lines that agree in most runs share some of these.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.work_tables import read_table, saved
 
-#: Leading words that the tree tells apart, and the least words of a line looked at.
-DEPTH, LEAST_WORDS = 3, 3
-#: Lines from so many words on may differ in a field; every so-many-th word is left out.
-FIELD_WORDS, FIELD_STEP = 8, 4
+#: The least words of a line looked at.
+LEAST_WORDS = 3
+#: Lines of up to so many words are read by halves, longer ones by runs of so many words.
+SHORT_WORDS, RUN_WORDS, RUNS = 24, 4, 6
+#: The share of words in which a line agrees with its template.
+AGREEING = 0.6
 #: A document that would lose this share of its text is a copy as a whole.
 COPY_SHARE = 0.8
 #: Lines from so many words on recur as soon as they stand in two documents.
 PASSAGE_WORDS = 8
 
 
-def _without(words: str, step: int) -> Column:
-    return F.filter(words, lambda word, i: i % FIELD_STEP != step)
+def _readings(words: Column) -> Column:
+    """Hashes of a line as a whole and of the parts it is compared by."""
+    size = F.size(words)
+    starts = [F.floor(size * k / 4).cast("int") for k in range(5)]
+    quarters = [F.xxhash64(F.slice(words, starts[k] + 1, starts[k + 1] - starts[k])) for k in range(4)]
+    halves = F.array(*[F.xxhash64(size, F.lit(4 * i + j), quarters[i], quarters[j]) for i, j in combinations(range(4), 2)])
+    runs = F.transform(F.sequence(F.lit(0), size - 1, F.lit(RUN_WORDS)), lambda at: F.xxhash64(size, at, F.slice(words, at + 1, RUN_WORDS)))
+    parts = F.when(size > SHORT_WORDS, F.slice(F.array_sort(runs), 1, RUNS)).when(size >= 4, halves).otherwise(F.array().cast("array<bigint>"))
+    return F.concat(F.array(F.xxhash64(size, F.lit(-1), words)), parts)
 
 
-def _line_templates(docs: DataFrame) -> DataFrame:
-    """(doc, line, place, chars, size, template): a row for every reading of every line."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc, place, chars, line, size, sketch, readings): a row for every line,
+    with a byte for each of its words."""
     lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
     # anchored at the start of a word, so that words without digits are read once
     masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
-    words = F.split(F.trim(masked), r"\s+")
-    lines = lines.select("doc", "place", F.length("text").alias("chars"), words.alias("words"))
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))
-    readings = [F.xxhash64(leaf, F.lit(-1), "words")] + [
-        F.when(F.size("words") >= FIELD_WORDS, F.xxhash64(leaf, F.lit(k), _without("words", k))) for k in range(FIELD_STEP)]
+    lines = lines.select("doc", "place", F.length("text").alias("chars"), F.split(F.trim(masked), r"\s+").alias("words"))
     # the first line of a template is that of the lowest document hash, then place
     line = F.col("doc").bitwiseAND(F.lit(~0xFFFFF)) + F.least("place", F.lit(0xFFFFF))
+    sketch = F.transform("words", lambda word: (F.pmod(F.xxhash64(word), F.lit(256)) - 128).cast("byte"))
     # tested here, since a filter on the words would split every line a second time
-    long_enough = F.when(F.size("words") >= LEAST_WORDS, F.array(*readings))
-    return lines.select("doc", "place", "chars", F.size("words").alias("size"), line.alias("line"), F.explode(long_enough).alias("template")).where(
-        "template IS NOT NULL")
+    long_enough = F.when(F.size("words") >= LEAST_WORDS, _readings(F.col("words")))
+    return lines.select("doc", "place", "chars", line.alias("line"), F.size("words").alias("size"), sketch.alias("sketch"),
+                        long_enough.alias("readings"))
+
+
+def _recurring_lines(lines: DataFrame, min_lines: int) -> DataFrame:
+    """(doc, place, chars): lines that follow the template of an earlier line."""
+    readings = lines.select("doc", "line", "size", F.explode("readings").alias("template"))
+    recurring = readings.groupBy("template").agg(
+        F.count("*").alias("lines"), F.min("line").alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"),
+        F.first("size").alias("size")).where(((F.col("lines") >= min_lines) | (F.col("size") >= PASSAGE_WORDS)) &
+        (F.col("low") != F.col("high"))).select("template", "first")
+    firsts = recurring.join(lines.select(F.col("line").alias("first"), F.struct("sketch").alias("of_first")), "first")
+    later = readings.select("line", "template").join(firsts, "template").where("line != first").groupBy("line").agg(
+        F.collect_set("of_first").alias("firsts"))
+
+    def agrees(first: Column) -> Column:
+        same = F.filter(F.zip_with("sketch", first["sketch"], lambda a, b: a == b), lambda equal: equal)
+        return F.size(same) >= F.col("size") * AGREEING
+
+    return lines.join(later, "line").where(F.exists("firsts", agrees)).select("doc", "place", "chars").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:
@@ -60,11 +91,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     words always stay.  Rows that repeat an id and a text count as one document.
     """
     own = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    readings = saved(_line_templates(own), "line-templates")
-    recurring = readings.groupBy("template").agg(
-        F.count("*").alias("lines"), F.min("line").alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"),
-        F.first("size").alias("size")).where(((F.col("lines") >= min_lines) | (F.col("size") >= PASSAGE_WORDS)) & (F.col("low") != F.col("high"))).select("template", "first")
-    later = readings.join(recurring, "template").where("line != first").groupBy("doc", "place").agg(F.first("chars").alias("chars"))
+    later = _recurring_lines(saved(_lines(own), "lines"), min_lines)
     dropped = saved(later.groupBy("doc").agg(F.collect_list("place").alias("_places"), F.sum("chars").alias("_chars")), "dropped-lines")
     found = docs.withColumn("_doc", F.xxhash64(id_col, text_col)).join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
     cut = F.coalesce(F.col("_chars") < F.length(text_col) * COPY_SHARE, F.lit(False))

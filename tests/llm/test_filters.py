@@ -49,6 +49,19 @@ def test_a_passage_in_two_documents_stays_in_one(spark):
     assert sum(passage in r.text for r in found) == 1
 
 
+@pytest.mark.parametrize("line, fields", [
+    ("This article was written by {} for the travel section", ["Anna Berg", "Emil Holm"]),
+    ("Posted by {} in the travel section on a sunny day", ["Anna", "Emil"]),
+    (" ".join(own_lines(50, 10)) + " {} " + " ".join(own_lines(51, 3)) + " {} or {} in the end", ["some", "other"]),
+    ("Posted by {} in travel", ["Anna", "Emil", "Ida"]),
+])
+def test_several_fields_may_vary(spark, line, fields):
+    rows = [(i, "\n".join([*own_lines(i, 30), line.replace("{}", field)]), "x", 1) for i, field in enumerate(fields)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.dropped_lines for r in found) == [0] + [1] * (len(fields) - 1)
+    assert all(own in r.text for r in found for own in own_lines(r.doc_id, 30))
+
+
 def test_copies_stay_whole(spark):
     rows = [(i, "\n".join(own_lines(3)), "x", 1) for i in range(5)]
     assert {r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == {rows[0][1]}

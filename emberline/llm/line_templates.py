@@ -26,8 +26,8 @@ LEAST_WORDS = 3
 SHORT_WORDS, RUN_WORDS, RUNS = 24, 4, 6
 #: The share of words in which a line agrees with its template.
 AGREEING = 0.6
-#: A document that would lose this share of its text is a copy as a whole.
-COPY_SHARE = 0.8
+#: Two documents are copies if they have equal lines for this share of either text.
+COPY_SHARE = 0.95
 #: Lines from so many words on recur as soon as they stand in two documents.
 PASSAGE_WORDS = 8
 
@@ -44,29 +44,32 @@ def _readings(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, place, chars, line, size, sketch, readings): a row for every line,
-    with a byte for each of its words."""
-    lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
+    """(doc, total, place, chars, same, line, size, sketch, readings): a row for
+    every line, with its document's length, a hash of its text and a byte for
+    each of its words."""
+    lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.length("text").alias("total"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
     # anchored at the start of a word, so that words without digits are read once
     masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
-    lines = lines.select("doc", "place", F.length("text").alias("chars"), F.split(F.trim(masked), r"\s+").alias("words"))
+    lines = lines.select("doc", "total", "place", F.length("text").alias("chars"), F.xxhash64("text").alias("same"), F.split(F.trim(masked), r"\s+").alias("words"))
     # the first line of a template is that of the lowest document hash, then place
     line = F.col("doc").bitwiseAND(F.lit(~0xFFFFF)) + F.least("place", F.lit(0xFFFFF))
     sketch = F.transform("words", lambda word: (F.pmod(F.xxhash64(word), F.lit(256)) - 128).cast("byte"))
     # tested here, since a filter on the words would split every line a second time
     long_enough = F.when(F.size("words") >= LEAST_WORDS, _readings(F.col("words")))
-    return lines.select("doc", "place", "chars", line.alias("line"), F.size("words").alias("size"), sketch.alias("sketch"),
+    return lines.select("doc", "total", "place", "chars", "same", line.alias("line"), F.size("words").alias("size"), sketch.alias("sketch"),
                         long_enough.alias("readings"))
 
 
 def _recurring_lines(lines: DataFrame, min_lines: int) -> DataFrame:
-    """(doc, place, chars): lines that follow the template of an earlier line."""
+    """(doc, place, chars, source): lines that follow the template of an earlier
+    line, and the document of that line if it is one of about the same length
+    and has the line word for word."""
     readings = lines.select("doc", "line", "size", F.explode("readings").alias("template"))
     recurring = readings.groupBy("template").agg(
         F.count("*").alias("lines"), F.min("line").alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"),
         F.first("size").alias("size")).where(((F.col("lines") >= min_lines) | (F.col("size") >= PASSAGE_WORDS)) &
         (F.col("low") != F.col("high"))).select("template", "first")
-    firsts = recurring.join(lines.select(F.col("line").alias("first"), F.struct("sketch").alias("of_first")), "first")
+    firsts = recurring.join(lines.select(F.col("line").alias("first"), F.struct("doc", "total", "same", "sketch").alias("of_first")), "first")
     later = readings.select("line", "template").join(firsts, "template").where("line != first").groupBy("line").agg(
         F.collect_set("of_first").alias("firsts"))
 
@@ -74,7 +77,12 @@ def _recurring_lines(lines: DataFrame, min_lines: int) -> DataFrame:
         same = F.filter(F.zip_with("sketch", first["sketch"], lambda a, b: a == b), lambda equal: equal)
         return F.size(same) >= F.col("size") * AGREEING
 
-    return lines.join(later, "line").where(F.exists("firsts", agrees)).select("doc", "place", "chars").distinct()
+    def copied(first: Column) -> Column:
+        alike = F.least("total", first["total"]) >= F.greatest("total", first["total"]) * COPY_SHARE
+        return (first["same"] == F.col("same")) & alike
+
+    return lines.join(later, "line").where(F.exists("firsts", agrees)).select(
+        "doc", "place", "chars", F.get(F.filter("firsts", copied), F.lit(0))["doc"].alias("source")).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:
@@ -83,18 +91,22 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     A template recurs if it stands in two documents or more; one of fewer than
     PASSAGE_WORDS words also needs ``min_lines`` lines.  Its first line stays, so nothing is lost from the corpus.
     Returns the input's columns, with the shortened text, and
-    ``dropped_lines``.  A document that would lose COPY_SHARE of its text or
-    more is a copy of others rather than a host of their lines; it stays whole,
-    for near-duplicate removal to decide on.
+    ``dropped_lines``.  A document that shares nearly all its lines with one
+    other of about its length is a copy; it stays whole, for near-duplicate
+    removal to decide on.  Any other document loses all its recurring lines,
+    even if no text is left.
 
     Null, empty and one-line texts are treated alike; lines under LEAST_WORDS
     words always stay.  Rows that repeat an id and a text count as one document.
     """
     own = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     later = _recurring_lines(saved(_lines(own), "lines"), min_lines)
-    dropped = saved(later.groupBy("doc").agg(F.collect_list("place").alias("_places"), F.sum("chars").alias("_chars")), "dropped-lines")
+    by_source = later.groupBy("doc", "source").agg(F.collect_list("place").alias("places"), F.sum(F.col("chars") + 1).alias("chars"))
+    dropped = saved(by_source.groupBy("doc").agg(
+        F.flatten(F.collect_list("places")).alias("_places"), F.max(F.when(F.col("source").isNotNull(), F.col("chars"))).alias("_copied")), "dropped-lines")
     found = docs.withColumn("_doc", F.xxhash64(id_col, text_col)).join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    cut = F.coalesce(F.col("_chars") < F.length(text_col) * COPY_SHARE, F.lit(False))
+    copy = F.coalesce(F.col("_copied") >= F.length(text_col) * COPY_SHARE, F.lit(False))
+    cut = F.col("_places").isNotNull() & ~copy
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_places", i)), "\n")
     return found.withColumn("dropped_lines", F.when(cut, F.size("_places")).otherwise(0)).withColumn(
         text_col, F.when(cut, kept).otherwise(F.col(text_col))).select(*docs.columns, "dropped_lines")

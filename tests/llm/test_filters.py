@@ -68,6 +68,19 @@ def test_copies_stay_whole(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_only_copies_of_one_document_stay_whole(spark):
+    passage = " ".join(own_lines(99, 5))
+    hosts = [(i, " ".join(own_lines(i, 1)) + "\n" + passage, "x", 1) for i in range(4)]
+    found = drop_recurring_lines(spark.createDataFrame(hosts, SCHEMA)).collect()
+    assert sum(passage in r.text for r in found) == 1
+    sources = [own_lines(i, 8) for i in range(10, 14)]
+    rows = [(i, "\n".join(lines), "x", 1) for i, lines in enumerate(sources)]
+    rows.append((4, "\n".join(line for lines in sources for line in lines[:2]), "x", 1))
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    kept = [line for r in found for line in r.text.split("\n") if line]
+    assert sorted(kept) == sorted(line for lines in sources for line in lines)
+
+
 def test_posteriors_follow_the_reliable_labellers():
     rng = np.random.default_rng(0)
     truth = rng.random(20_000) < 0.2

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from emberline.llm.work_tables import read_table, saved
 
-#: The least words of a line looked at.
-LEAST_WORDS = 3
+#: Characters of scripts that put no space between words (Thai to Lao, Burmese,
+#: Khmer, Japanese and Chinese); each counts as a word.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 #: Lines of up to so many words are read by halves, longer ones by runs of so many words.
 SHORT_WORDS, RUN_WORDS, RUNS = 24, 4, 6
 #: The share of words in which a line agrees with its template.
@@ -48,16 +49,20 @@ def _lines(docs: DataFrame) -> DataFrame:
     every line, with its document's length, a hash of its text and a byte for
     each of its words."""
     lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.length("text").alias("total"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
+    # only text with more bytes than characters can hold such scripts
+    spaced = F.when(F.octet_length("text") > F.length("text"), F.regexp_replace("text", UNSPACED, " $1 ")).otherwise(F.col("text"))
+    lines = lines.select("doc", "total", "place", F.length("text").alias("chars"), F.xxhash64("text").alias("same"), spaced.alias("text"))
     # anchored at the start of a word, so that words without digits are read once
     masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
-    lines = lines.select("doc", "total", "place", F.length("text").alias("chars"), F.xxhash64("text").alias("same"), F.split(F.trim(masked), r"\s+").alias("words"))
+    lines = lines.withColumn("masked", masked)
+    # a line of nothing but variable words is only like its equals
+    read = F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    lines = lines.select("doc", "total", "place", "chars", "same", F.split(F.trim(read), r"\s+").alias("words"))
     # the first line of a template is that of the lowest document hash, then place
     line = F.col("doc").bitwiseAND(F.lit(~0xFFFFF)) + F.least("place", F.lit(0xFFFFF))
     sketch = F.transform("words", lambda word: (F.pmod(F.xxhash64(word), F.lit(256)) - 128).cast("byte"))
-    # tested here, since a filter on the words would split every line a second time
-    long_enough = F.when(F.size("words") >= LEAST_WORDS, _readings(F.col("words")))
     return lines.select("doc", "total", "place", "chars", "same", line.alias("line"), F.size("words").alias("size"), sketch.alias("sketch"),
-                        long_enough.alias("readings"))
+                        F.when(F.col("words").isNotNull(), _readings(F.col("words"))).alias("readings"))
 
 
 def _recurring_lines(lines: DataFrame, min_lines: int) -> DataFrame:
@@ -96,8 +101,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     removal to decide on.  Any other document loses all its recurring lines,
     even if no text is left.
 
-    Null, empty and one-line texts are treated alike; lines under LEAST_WORDS
-    words always stay.  Rows that repeat an id and a text count as one document.
+    Null, empty and one-line texts are treated alike; lines without a
+    letter, such as breaks and brackets, always stay.  Rows that repeat an id and a text count as one document.
     """
     own = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     later = _recurring_lines(saved(_lines(own), "lines"), min_lines)

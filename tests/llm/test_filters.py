@@ -68,6 +68,15 @@ def test_copies_stay_whole(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+@pytest.mark.parametrize("line, count", [
+    ("本网站的所有内容均受版权保护未经许可不得转载", 2), ("สงวนลิขสิทธิ์ห้ามคัดลอกเนื้อหา", 2), ("Read more", 3), ("Share", 3), ("https://a.example/1", 3)])
+def test_short_lines_and_text_without_spaces(spark, line, count):
+    rows = [(i, "\n".join([*own_lines(i), line, "}", "", "12"]), "x", 1) for i in range(count)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(line in r.text for r in found) == 1
+    assert all(r.text.endswith("\n}\n\n12") for r in found)
+
+
 def test_only_copies_of_one_document_stay_whole(spark):
     passage = " ".join(own_lines(99, 5))
     hosts = [(i, " ".join(own_lines(i, 1)) + "\n" + passage, "x", 1) for i in range(4)]

@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from emberline.llm.chat import END, conversation_digests, formatted_conversations, read_turns, reply_examples
 
 # Made-up turns: texts that look like the template's own marks, odd roles and missing values.
@@ -26,13 +28,19 @@ def test_everything_reads_back(spark):
 def test_each_reply_is_an_example_after_all_turns_before_it(spark):
     turns = spark.createDataFrame([t for t in TURNS if t[0] == 1], SCHEMA)
     rows = reply_examples(turns).orderBy("example").collect()
-    text = ""
+    before = ""
     for row in rows:
-        text += row.context
-        assert row.context_chars == len(text)
-        text += (row.reply + END) if row.reply is not None else ""
-    assert [r.reply is None for r in rows] == [False, False, True]
-    assert text == formatted_conversations(reply_examples(turns)).first().formatted
+        assert row.text.startswith(before) and row.context_chars >= len(before)
+        if row.reply_chars is not None:
+            assert row.text[row.context_chars + row.reply_chars:] == END
+        before = row.text
+    assert [r.reply_chars is None for r in rows] == [False, False, True]
+    assert [r.last for r in rows] == [False, False, True]
+    assert before == formatted_conversations(reply_examples(turns)).first().formatted
+    read = [r.turns for r in reply_examples(turns).orderBy("example").select(read_turns(F.col("text")).alias("turns")).collect()]
+    assert [[t.text for t in example] for example in read] == [[t[3] for t in TURNS[:n]] for n in (3, 4, 5)]
+    replies = [r.text[r.context_chars:r.context_chars + r.reply_chars] for r in rows[:2]]
+    assert replies == formatted_conversations(reply_examples(turns)).first().replies
 
 
 def test_no_turns(spark):

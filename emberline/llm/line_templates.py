@@ -33,14 +33,24 @@ COPY_SHARE = 0.95
 PASSAGE_WORDS = 8
 
 
-def _readings(words: Column) -> Column:
-    """Hashes of a line as a whole and of the parts it is compared by."""
+def _document(line: str) -> Column:
+    """The part of a line's number that its document gives."""
+    return F.col(line).bitwiseAND(F.lit(~0xFFFFF))
+
+
+def _quarters(words: Column) -> Column:
+    """Hashes of the quarters of a short line of four words or more."""
+    starts = [F.floor(F.size(words) * k / 4).cast("int") for k in range(5)]
+    hashes = [F.xxhash64(F.size(words), F.lit(k), F.slice(words, starts[k] + 1, starts[k + 1] - starts[k])) for k in range(4)]
+    return F.when(F.size(words).between(4, SHORT_WORDS), F.array(*hashes))
+
+
+def _readings(words: Column, quarters: Column) -> Column:
+    """Hashes of a line as a whole, which comes first, and of the parts it is compared by."""
     size = F.size(words)
-    starts = [F.floor(size * k / 4).cast("int") for k in range(5)]
-    quarters = [F.xxhash64(F.slice(words, starts[k] + 1, starts[k + 1] - starts[k])) for k in range(4)]
-    halves = F.array(*[F.xxhash64(size, F.lit(4 * i + j), quarters[i], quarters[j]) for i, j in combinations(range(4), 2)])
+    halves = F.array(*[F.xxhash64(quarters[i], quarters[j]) for i, j in combinations(range(4), 2)])
     runs = F.transform(F.sequence(F.lit(0), size - 1, F.lit(RUN_WORDS)), lambda at: F.xxhash64(size, at, F.slice(words, at + 1, RUN_WORDS)))
-    parts = F.when(size > SHORT_WORDS, F.slice(F.array_sort(runs), 1, RUNS)).when(size >= 4, halves).otherwise(F.array().cast("array<bigint>"))
+    parts = F.when(size > SHORT_WORDS, F.slice(F.sort_array(runs), 1, RUNS)).when(size >= 4, halves).otherwise(F.array().cast("array<bigint>"))
     return F.concat(F.array(F.xxhash64(size, F.lit(-1), words)), parts)
 
 
@@ -58,36 +68,33 @@ def _lines(docs: DataFrame) -> DataFrame:
     # a line of nothing but variable words is only like its equals
     read = F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     lines = lines.select("doc", "total", "place", "chars", "same", F.split(F.trim(read), r"\s+").alias("words"))
+    lines = lines.withColumn("quarters", _quarters(F.col("words")))
     # the first line of a template is that of the lowest document hash, then place
-    line = F.col("doc").bitwiseAND(F.lit(~0xFFFFF)) + F.least("place", F.lit(0xFFFFF))
-    sketch = F.transform("words", lambda word: (F.pmod(F.xxhash64(word), F.lit(256)) - 128).cast("byte"))
+    line = _document("doc") + F.least("place", F.lit(0xFFFFF))
+    sketch = F.transform("words", lambda word: F.shiftright(F.xxhash64(word), 56).cast("byte"))
     return lines.select("doc", "total", "place", "chars", "same", line.alias("line"), F.size("words").alias("size"), sketch.alias("sketch"),
-                        F.when(F.col("words").isNotNull(), _readings(F.col("words"))).alias("readings"))
+                        F.when(F.col("words").isNotNull(), _readings(F.col("words"), F.col("quarters"))).alias("readings"))
 
 
 def _recurring_lines(lines: DataFrame, min_lines: int) -> DataFrame:
     """(doc, place, chars, source): lines that follow the template of an earlier
     line, and the document of that line if it is one of about the same length
     and has the line word for word."""
-    readings = lines.select("doc", "line", "size", F.explode("readings").alias("template"))
+    readings = lines.select("line", (F.col("size") >= PASSAGE_WORDS).alias("passage"), F.posexplode("readings").alias("part", "template"))
     recurring = readings.groupBy("template").agg(
-        F.count("*").alias("lines"), F.min("line").alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"),
-        F.first("size").alias("size")).where(((F.col("lines") >= min_lines) | (F.col("size") >= PASSAGE_WORDS)) &
-        (F.col("low") != F.col("high"))).select("template", "first")
-    firsts = recurring.join(lines.select(F.col("line").alias("first"), F.struct("doc", "total", "same", "sketch").alias("of_first")), "first")
-    later = readings.select("line", "template").join(firsts, "template").where("line != first").groupBy("line").agg(
-        F.collect_set("of_first").alias("firsts"))
-
-    def agrees(first: Column) -> Column:
-        same = F.filter(F.zip_with("sketch", first["sketch"], lambda a, b: a == b), lambda equal: equal)
-        return F.size(same) >= F.col("size") * AGREEING
-
-    def copied(first: Column) -> Column:
-        alike = F.least("total", first["total"]) >= F.greatest("total", first["total"]) * COPY_SHARE
-        return (first["same"] == F.col("same")) & alike
-
-    return lines.join(later, "line").where(F.exists("firsts", agrees)).select(
-        "doc", "place", "chars", F.get(F.filter("firsts", copied), F.lit(0))["doc"].alias("source")).distinct()
+        F.count("*").alias("lines"), F.min("line").alias("first"), F.max("line").alias("last"), F.first("passage").alias("passage")).where(
+        ((F.col("lines") >= min_lines) | F.col("passage")) & (_document("first") != _document("last"))).select("template", "first")
+    # a line that equals an earlier one needs no other to compare with
+    later = readings.select("line", "part", "template").join(recurring, "template").where("line != first").groupBy("line").agg(
+        F.min(F.when(F.col("part") == 0, F.col("first"))).alias("equal"), F.collect_set("first").alias("firsts"))
+    pairs = later.select("line", F.explode(F.when(F.col("equal").isNotNull(), F.array("equal")).otherwise(F.col("firsts"))).alias("first"))
+    firsts = lines.select(F.col("line").alias("first"), *[F.col(c).alias(f"first_{c}") for c in ("total", "same", "sketch")])
+    both = lines.select("doc", "total", "place", "chars", "same", "line", "size", "sketch").join(pairs, "line").join(firsts, "first")
+    agreeing = F.size(F.filter(F.zip_with("sketch", "first_sketch", lambda a, b: a == b), lambda equal: equal))
+    alike = F.least("total", "first_total") >= F.greatest("total", "first_total") * COPY_SHARE
+    source = F.when((F.col("same") == F.col("first_same")) & alike, _document("first"))
+    return both.where(agreeing >= F.col("size") * AGREEING).groupBy("doc", "place").agg(
+        F.first("chars").alias("chars"), F.max(source).alias("source"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:

@@ -101,7 +101,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Take lines whose template recurs across documents out of all texts but one.
 
     A template recurs if it stands in two documents or more; one of fewer than
-    PASSAGE_WORDS words also needs ``min_lines`` lines.  Its first line stays, so nothing is lost from the corpus.
+    PASSAGE_WORDS words also needs ``min_lines`` lines.  Its first
+    line stays, unless that line follows another template in turn; so a few
+    lines go that are less like any line that stays than AGREEING asks for.
     Returns the input's columns, with the shortened text, and
     ``dropped_lines``.  A document that shares nearly all its lines with one
     other of about its length is a copy; it stays whole, for near-duplicate

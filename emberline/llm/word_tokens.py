@@ -2,9 +2,9 @@
 
 The split pattern cuts a text into words that are encoded on their own, and a
 corpus repeats most of them.  So the text is cut, each block of documents lists
-its distinct words once, and only these lists are shuffled: each distinct word
-of the corpus is encoded a single time, and its ids are joined back to all
-blocks that hold the word.  The documents' word positions stay where they are,
+its distinct words once, and only these lists are shuffled, in parcels by the words'
+hash: each distinct word of the corpus is encoded a single time, and its ids
+join all blocks that list it.  The documents' word positions stay where they are,
 in a table bucketed by block, and turn the block's word ids into texts' ids.
 Decoding looks up every id in the table of token bytes.
 """
@@ -20,16 +20,24 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.work_tables import new_folder, read_table, saved
+from emberline.llm.work_tables import new_folder, read_table
 
 #: Cuts texts for the rank files: contractions, letters, digits, signs, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words after which a task closes a block, and words turned into ids at once.
 BLOCK_WORDS, CHUNK_WORDS = 4_000_000, 500_000
+#: Texts decoded at once.
+DECODED_ROWS = 500
+#: Parcels that the distinct words are shuffled in, by their hash; a task holds
+#: the words of one at a time.
+PARCELS = 8192
+PARCEL = pa.struct([("parcel", pa.int32()), ("numbers", pa.binary()), ("sizes", pa.binary()), ("text", pa.binary())])
+CODED = pa.struct([("numbers", pa.binary()), ("lengths", pa.binary()), ("ids", pa.binary())])
 
 
 @lru_cache(maxsize=2)
@@ -44,9 +52,24 @@ def _encoding(path: str):
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=_ranks(path), special_tokens={})
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, as these compress better."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _gather(pool: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ``pool`` one after the other, and where each starts (and the last ends)."""
+    until = np.concatenate([[0], np.cumsum(length)])
+    return pool[np.repeat(begin - until[:-1], length) + np.arange(until[-1])], until
+
+
 def _split(block_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks: the documents, how many words each has, their words in order as
-    numbers, and the distinct words, the most frequent first."""
+    numbers, and the distinct words in parcels by their hash."""
     import regex
     words = regex.compile(PATTERN).findall
     numbers: dict[str, int] = {}
@@ -55,22 +78,25 @@ def _split(block_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     def block() -> pa.RecordBatch:
         used = np.concatenate(order)
         by_use = np.argsort(-np.bincount(used, minlength=len(numbers)), kind="stable")
-        rank = np.empty(len(by_use), dtype=np.uint32)
-        rank[by_use] = np.arange(len(by_use), dtype=np.uint32)
-        # all first bytes, then all second bytes and so on, as these compress better
-        packed = rank[used].view(np.uint8).reshape(-1, 4).T.tobytes()
-        distinct = pa.array(list(numbers), pa.string()).take(pa.array(by_use))
-        columns = [pa.array([(TaskContext.get().partitionId() << 32) + blocks]), pa.array([docs], pa.list_(batch.column(0).type)),
-                   pa.array([np.concatenate(counts)], pa.list_(pa.int32())), pa.array([packed], pa.binary()),
-                   pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), distinct)]
-        return pa.RecordBatch.from_arrays(columns, ["block", "docs", "counts", "places", "words"])
+        rank = np.empty(len(by_use), dtype=np.int32)  # the most frequent word is number 0
+        rank[by_use] = np.arange(len(by_use), dtype=np.int32)
+        names = np.array(list(numbers), dtype=object)[by_use]
+        hashed = hash_array(names, categorize=False) % np.uint64(PARCELS) if len(names) else np.zeros(0, dtype=np.uint64)
+        parcels = []
+        for inside in np.split(by_hash := np.argsort(hashed, kind="stable"), np.flatnonzero(np.diff(hashed[by_hash])) + 1):
+            texts = [w.encode() for w in names[inside]]
+            if texts:
+                parcels.append({"parcel": int(hashed[inside[0]]), "numbers": _packed(inside), "sizes": _packed(np.array([len(t) for t in texts])), "text": b"".join(texts)})
+        return pa.RecordBatch.from_arrays([
+            pa.array([(TaskContext.get().partitionId() << 32) + blocks]), pa.array([docs], pa.list_(batch.column(0).type)), pa.array([counts], pa.list_(pa.int32())),
+            pa.array([_packed(rank[used])]), pa.array([parcels], pa.list_(PARCEL))], ["block", "docs", "counts", "places", "parcels"])
 
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             found = words(text.as_py() or "")
             docs.append(doc)
-            counts.append(np.array([len(found)], dtype=np.int32))
-            order.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.int64, len(found)))
+            counts.append(len(found))
+            order.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.int32, len(found)))
             size += len(found)
             if size >= block_words:
                 yield block()
@@ -81,11 +107,22 @@ def _split(block_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _encoder(path: str):
+    """Encodes the words of all parcels of one hash, each distinct word once."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(path).encode_ordinary
+        encode, known, of = _encoding(path).encode_ordinary, {}, None
         for batch in batches:
-            ids = [np.array(encode(w), dtype=np.uint32).tobytes() for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
+            coded = []
+            for row in batch.to_pylist():
+                if row["parcel"] != of:
+                    known, of = {}, row["parcel"]
+                ends = np.cumsum(_unpacked(row["sizes"])).tolist()
+                words = [row["text"][start:end] for start, end in zip([0, *ends], ends)]
+                for word in words:
+                    if word not in known:
+                        known[word] = encode(word.decode())
+                ids = [known[word] for word in words]
+                coded.append({"numbers": row["numbers"], "lengths": _packed(np.array([len(i) for i in ids])), "ids": _packed(np.concatenate(ids))})
+            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(coded, CODED)], ["block", "coded"])
     return run
 
 
@@ -94,20 +131,17 @@ def _assemble(chunk_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         for k in range(batch.num_rows):
             docs, counts = batch.column("docs")[k].values, batch.column("counts")[k].values.to_numpy()
+            coded = batch.column("coded")[k].as_py() or []
+            numbers, lengths, pool = (np.concatenate([np.zeros(0, dtype=np.int64), *[_unpacked(c[f]) for c in coded]]) for f in CODED.names)
+            begin, length = np.empty_like(numbers), np.empty_like(numbers)
+            begin[numbers], length[numbers] = np.cumsum(lengths) - lengths, lengths
             places = np.frombuffer(batch.column("places")[k].as_buffer(), dtype=np.uint8).reshape(4, -1)
-            coded = batch.column("coded")[k].values
-            number, ids = (coded.field(f) for f in ("number", "ids")) if coded is not None else (pa.array([], pa.int32()), pa.array([], pa.binary()))
-            by_number = ids.take(pa.array(np.argsort(number.to_numpy(), kind="stable")))
-            length = pc.binary_length(by_number).to_numpy().astype(np.int64) // 4
-            begin = np.cumsum(length) - length
-            pool = np.frombuffer(b"".join(by_number.to_pylist()), dtype=np.int32)
             ends = np.cumsum(counts, dtype=np.int64)
             cuts = [0, *(np.flatnonzero(np.diff(ends // chunk_words)) + 1).tolist(), len(docs)]
             for first, last in zip(cuts, cuts[1:]):
                 start = ends[first] - counts[first]
-                word = np.ascontiguousarray(places[:, start:ends[last - 1]].T).view(np.uint32).ravel()
-                until = np.concatenate([[0], np.cumsum(length[word])])
-                tokens = pool[np.repeat(begin[word] - until[:-1], length[word]) + np.arange(until[-1])]
+                word = _unpacked(places[:, start:ends[last - 1]].tobytes())
+                tokens, until = _gather(pool.astype(np.int32), begin[word], length[word])
                 offsets = until[np.concatenate([[0], ends[first:last] - start])]
                 yield pa.RecordBatch.from_arrays([docs.slice(first, last - first), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens))], ["doc", "ids"])
 
@@ -122,16 +156,17 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     own = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    blocks = own.mapInArrow(partial(_split, block_words), f"block long, docs array<{id_type}>, counts array<int>, places binary, words array<string>")
+    parcels = "array<struct<parcel:int,numbers:binary,sizes:binary,text:binary>>"
+    blocks = own.mapInArrow(partial(_split, block_words), f"block long, docs array<{id_type}>, counts array<int>, places binary, parcels {parcels}")
     name = f"word_blocks_{uuid.uuid4().hex}"
     # bucketed, so that the word places, which make up most of it, are never shuffled
     blocks.write.option("path", new_folder(spark, name)).option("compression", "zstd").bucketBy(
         int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name)
-    words = spark.table(name).select("block", F.posexplode("words").alias("number", "word"))
-    coded = saved(words.select("word").distinct().mapInArrow(_encoder(ranks_path), "word string, ids binary"), "word-ids")
     # a block lists a word once, so not even the most frequent word is a hot key
-    by_block = words.join(coded, "word").groupBy("block").agg(F.collect_list(F.struct("number", "ids")).alias("coded"))
-    return spark.table(name).drop("words").join(by_block, "block", "left").drop("block").mapInArrow(partial(_assemble, chunk_words), f"doc {id_type}, ids array<int>")
+    parcels = spark.table(name).select("block", F.inline("parcels")).repartition("parcel").sortWithinPartitions("parcel")
+    coded = parcels.mapInArrow(_encoder(ranks_path), "block long, coded struct<numbers:binary,lengths:binary,ids:binary>")
+    by_block = coded.groupBy("block").agg(F.collect_list("coded").alias("coded"))
+    return spark.table(name).drop("parcels").join(by_block, "block", "left").drop("block").mapInArrow(partial(_assemble, chunk_words), f"doc {id_type}, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -141,9 +176,11 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
         tokens_by_id = {i: token for token, i in ranks.items()}
         token_bytes = pa.array([tokens_by_id.get(i) for i in range(max(tokens_by_id) + 1)], pa.binary())
         for batch in batches:
-            ids = batch.column("ids")
-            tokens = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), token_bytes.take(ids.flatten()))
-            yield batch.append_column("decoded", pc.binary_join(tokens, b""))
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                rows = batch.slice(start, DECODED_ROWS)
+                ids = rows.column("ids")
+                tokens = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), token_bytes.take(ids.flatten()))
+                yield rows.append_column("decoded", pc.binary_join(tokens, b""))
     return encoded.mapInArrow(run, f"{', '.join(f'`{c}` {t}' for c, t in encoded.dtypes)}, decoded binary")
 
 

@@ -89,7 +89,7 @@ def _split(block_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
                 parcels.append({"parcel": int(hashed[inside[0]]), "numbers": _packed(inside), "sizes": _packed(np.array([len(t) for t in texts])), "text": b"".join(texts)})
         return pa.RecordBatch.from_arrays([
             pa.array([(TaskContext.get().partitionId() << 32) + blocks]), pa.array([docs], pa.list_(batch.column(0).type)), pa.array([counts], pa.list_(pa.int32())),
-            pa.array([_packed(rank[used])]), pa.array([parcels], pa.list_(PARCEL))], ["block", "docs", "counts", "places", "parcels"])
+            pa.array([pa.compress(_packed(rank[used]), codec="zstd", asbytes=True)]), pa.array([parcels], pa.list_(PARCEL))], ["block", "docs", "counts", "places", "parcels"])
 
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -135,8 +135,9 @@ def _assemble(chunk_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             numbers, lengths, pool = (np.concatenate([np.zeros(0, dtype=np.int64), *[_unpacked(c[f]) for c in coded]]) for f in CODED.names)
             begin, length = np.empty_like(numbers), np.empty_like(numbers)
             begin[numbers], length[numbers] = np.cumsum(lengths) - lengths, lengths
-            places = np.frombuffer(batch.column("places")[k].as_buffer(), dtype=np.uint8).reshape(4, -1)
             ends = np.cumsum(counts, dtype=np.int64)
+            places = pa.decompress(batch.column("places")[k].as_buffer(), 4 * int(ends[-1]), codec="zstd")
+            places = np.frombuffer(places, dtype=np.uint8).reshape(4, -1)
             cuts = [0, *(np.flatnonzero(np.diff(ends // chunk_words)) + 1).tolist(), len(docs)]
             for first, last in zip(cuts, cuts[1:]):
                 start = ends[first] - counts[first]

@@ -31,3 +31,10 @@ NONBLANK_PATTERN = r"(?U)\S"
 def nonblank(c: Column) -> Column:
     """True when the text holds at least one non-white-space character."""
     return c.rlike(NONBLANK_PATTERN)
+
+
+def numeric_key(c: Column) -> Column:
+    """A key of ASCII digits as its number, without the spaces around it and
+    leading zeros (' 007' and '7' are both '7'); any other text unchanged."""
+    number = F.regexp_extract(c, r"^ *0*([0-9]+?) *\z", 1)
+    return F.when(number != "", number).otherwise(c)

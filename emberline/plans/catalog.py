@@ -114,17 +114,10 @@ def sample_refresh(spark, tables_dir):
 
 
 def csv_refresh(spark, tables_dir):
-    """Load the raw CSV files into staging and publish it; short and long
-    records are written to a quarantine dataset next to it."""
+    """Load the raw CSV files into staging and publish it; the record counts,
+    malformed records and absent columns of each file are written next to it."""
     root = work_dir(spark, tables_dir)
-    src = lines(spark, tables_dir)
-    # records feed the quarantine, the schema report and the load: build once
-    recs = csv_load.csv_text.records(src).checkpoint(eager=True)
-    jobs.save_report({
-        "csv_quarantine": csv_load.csv_text.malformed_records(recs),
-        "csv_schema_report": csv_load.csv_text.schema_report(recs),
-    }, f"{root}/csv_refresh/audit")
-    jobs.publish_staging(csv_load.csv_staging_from_records(recs), root, namespace="csv_refresh")
+    jobs.load_csv_lines(lines(spark, tables_dir), root, namespace="csv_refresh")
     return jobs.read_staging(spark, root, namespace="csv_refresh")
 
 
@@ -132,7 +125,7 @@ def ignition_cause_load(spark, tables_dir):
     """Load the ignition causes from the raw CSV files, numeric incident keys
     on; the mapped headers that each file lacks are reported next to them."""
     root = work_dir(spark, tables_dir)
-    recs = csv_load.csv_text.records(lines(spark, tables_dir)).checkpoint(eager=True)
+    recs = csv_load.csv_text.records(lines(spark, tables_dir))
     jobs.save_report({"schema_report": csv_load.csv_text.schema_report(recs, csv_load.IGNITION_HEADERS)},
                      f"{root}/ignition_cause_load/audit")
     return jobs.publish_merged(csv_load.ignition_causes(recs), root, "ignition_causes", "incident_number", "ignition_cause_load")
@@ -144,8 +137,11 @@ def latlon_coordinates(spark, tables_dir):
 
 
 def csv_record_audit(spark, tables_dir):
-    """Per CSV file: header fields, records, short and long records, blank lines."""
-    return csv_load.csv_record_audit(lines(spark, tables_dir))
+    """Per CSV file: header fields, records, short and long records, blank
+    lines; the malformed records are written to a quarantine dataset."""
+    _, reports = csv_load.csv_reports(lines(spark, tables_dir))
+    jobs.save_report({"csv_quarantine": reports["csv_quarantine"]}, f"{work_dir(spark, tables_dir)}/csv_record_audit")
+    return reports["csv_record_audit"]
 
 
 def feed_schema_report(spark, tables_dir):

@@ -8,17 +8,19 @@ never see a partial table and a stopped run can simply be started again.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.text import numeric_key
 from emberline.operators.constraints import failed, key_rule_failures
-from emberline.plans import quality, report, warehouse
+from emberline.plans import csv_load, quality, report, warehouse
 from emberline.plans.staging import KEY, build_staging
-from emberline.schemas import DECLARED_STAGING_SCHEMA, STAGING_COLUMNS, WAREHOUSE_SCHEMAS
+from emberline.schemas import DECLARED_STAGING_SCHEMA, HEADER_MAP, STAGING_COLUMNS, WAREHOUSE_SCHEMAS
 from emberline.sources import tables
-from emberline.sources.feed import Feed, as_feed
+from emberline.sources.csv_files import read_csv_lines
+from emberline.sources.feed import Feed, as_feed, read_feed
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +65,13 @@ def publish_staging(staging: DataFrame, warehouse_dir: str, namespace: str | Non
 
 
 def full_refresh(feed: Feed | DataFrame, warehouse_dir: str, namespace: str | None = None,
-                 max_rows: int | None = None) -> LoadResult:
+                 max_rows: int | None = None, numeric_keys: bool = False) -> LoadResult:
     """Daily full load of a feed into staging.  ``max_rows`` limits the load
-    to the first rows of the feed, for trial runs."""
+    to the first rows of the feed, for trial runs.  With ``numeric_keys``,
+    incident numbers of digits only count as their number."""
     feed = feed if isinstance(feed, Feed) else as_feed(feed)
+    if numeric_keys:
+        feed = replace(feed, rows=feed.rows.withColumn(KEY, numeric_key(F.col(KEY))))
     staging = build_staging(feed, max_rows=max_rows)
     return publish_staging(staging, warehouse_dir, namespace, feed.absent)
 
@@ -76,6 +81,23 @@ def read_staging(spark: SparkSession, warehouse_dir: str, namespace: str | None
     return tables.read_published(spark, tables.table_dir(warehouse_dir, namespace, STAGING_TABLE))
 
 
+def extend_staging(rows: DataFrame, warehouse_dir: str, namespace: str | None = None, absent: tuple[str, ...] = ()) -> LoadResult:
+    """Add the staging rows whose incidents the published staging lacks.  Only
+    these are written; the publish record then names their folder next to the
+    earlier ones.  ``rows`` of the result counts them; a batch that adds none
+    publishes nothing.  Loads of one table must not overlap."""
+    spark = rows.sparkSession
+    table, run_id = tables.table_dir(warehouse_dir, namespace, STAGING_TABLE), tables.new_run_id()
+    added = rows.join(read_staging(spark, warehouse_dir, namespace).select(KEY), KEY, "left_anti").select(*STAGING_COLUMNS)
+    path = tables.write_run(added, table, run_id)
+    count = spark.read.parquet(path).count()
+    if count:
+        _key_checks(spark, quality.staging_constraint_audit)(path)
+        tables.publish(spark, table, run_id, [*tables.published_paths(spark, table), path])
+    log.info("staging extended: %d rows into %s", count, path)
+    return LoadResult(table, path, count, absent)
+
+
 def new_incidents(existing: DataFrame, new_feed: Feed | DataFrame) -> DataFrame:
     """One cleaned row per incident number that ``existing`` lacks, taken from
     the earliest copy in the new feed rows."""
@@ -90,21 +112,9 @@ def merge_staging(existing: DataFrame, new_feed: Feed | DataFrame) -> DataFrame:
 
 
 def staging_upsert(new_feed: Feed | DataFrame, warehouse_dir: str, namespace: str | None = None) -> LoadResult:
-    """Merge new feed rows into the published staging.  Only incidents that it
-    lacks are written; the publish record then names their folder next to the
-    earlier ones.  ``rows`` of the result counts the added incidents; a batch
-    that adds none publishes nothing.  Loads of one table must not overlap."""
+    """Merge new feed rows into the published staging, as ``extend_staging`` does."""
     feed = new_feed if isinstance(new_feed, Feed) else as_feed(new_feed)
-    spark = feed.rows.sparkSession
-    table = tables.table_dir(warehouse_dir, namespace, STAGING_TABLE)
-    added, run_id = new_incidents(read_staging(spark, warehouse_dir, namespace), feed), tables.new_run_id()
-    path = tables.write_run(added, table, run_id)
-    rows = spark.read.parquet(path).count()
-    if rows:
-        _key_checks(spark, quality.staging_constraint_audit)(path)
-        tables.publish(spark, table, run_id, [*tables.published_paths(spark, table), path])
-    log.info("staging extended: %d rows into %s", rows, path)
-    return LoadResult(table, path, rows, feed.absent)
+    return extend_staging(build_staging(feed), warehouse_dir, namespace, feed.absent)
 
 
 def publish_merged(merged: DataFrame, warehouse_dir: str, name: str, key: str, namespace: str | None = None) -> DataFrame:
@@ -256,19 +266,25 @@ def reset_with_report(spark: SparkSession, warehouse_dir: str, namespace: str |
                                  "table_name string, rows_before bigint, rows_after bigint, column_names array<string>")
 
 
+def load_csv_lines(lines: DataFrame, warehouse_dir: str, namespace: str | None = None, max_rows: int | None = None,
+                   header_map: dict[str, str] = HEADER_MAP, numeric_keys: bool = False, merge: bool = False) -> LoadResult:
+    """Load the lines of CSV files into staging: all of it anew or, with
+    ``merge``, only the incidents that staging lacks.  Record counts, malformed
+    records and absent headers of each file are written to ``csv_reports``."""
+    recs, reports = csv_load.csv_reports(lines, header_map)
+    save_report(reports, tables.table_dir(warehouse_dir, namespace, "csv_reports"))
+    staging = csv_load.csv_staging_from_records(recs, header_map, numeric_keys, max_rows)
+    if merge:
+        return extend_staging(staging, warehouse_dir, namespace)
+    return publish_staging(staging, warehouse_dir, namespace)
+
+
 def run_full_refresh(spark: SparkSession, source: str, warehouse_dir: str, namespace: str | None = None,
-                     max_rows: int | None = None, source_format: str = "parquet") -> LoadResult:
+                     max_rows: int | None = None, source_format: str = "parquet",
+                     header_map: dict[str, str] = HEADER_MAP, numeric_keys: bool = False) -> LoadResult:
     """The daily load from a location, with no prompt: ``source`` is a feed
     table (``source_format="parquet"``) or headered CSV export files
-    (``"csv"``; malformed records are counted in the log, not dropped)."""
+    (``"csv"``), whose headers ``header_map`` names (header: working name)."""
     if source_format == "csv":
-        from emberline.sources.csv_files import read_csv_feed
-        read = read_csv_feed(spark, source)
-        bad = read.malformed.count()
-        if bad:
-            log.warning("%d malformed CSV records kept with null-padded or cut fields", bad)
-        feed = read.feed
-    else:
-        from emberline.sources.feed import read_feed
-        feed = read_feed(spark, source)
-    return full_refresh(feed, warehouse_dir, namespace, max_rows)
+        return load_csv_lines(read_csv_lines(spark, source), warehouse_dir, namespace, max_rows, header_map, numeric_keys)
+    return full_refresh(read_feed(spark, source), warehouse_dir, namespace, max_rows, numeric_keys)

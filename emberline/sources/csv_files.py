@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,3 +65,20 @@ def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = True) -> Cs
     malformed = renamed.where(F.col(CORRUPT).isNotNull()).select(
         F.col("_file").alias("file_name"), POSITION, F.col(CORRUPT).alias("record"))
     return CsvFeed(as_feed(renamed.drop("_file", CORRUPT)), malformed)
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The physical lines of CSV files (file_name, line_number, line) for
+    ``emberline.sources.csv_text``.  Unlike a multi-line CSV read, a large file
+    is split over many tasks: lines are numbered within each split, and the
+    counts of the splits before are added.  The lines are kept in the checkpoint
+    folder, as a second read could split the files elsewhere."""
+    read = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")).checkpoint(eager=True)
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = read.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.min("place").alias("first")).select(
+        "file_name", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("offset"))
+    numbered = read.join(splits, ["file_name", "split"]).withColumn("line_number", F.col("place") + F.col("offset"))
+    mark = F.when(F.col("line_number") == 1, F.regexp_replace("line", "^\uFEFF", "")).otherwise(F.col("line"))
+    return numbered.select("file_name", "line_number", mark.alias("line"))

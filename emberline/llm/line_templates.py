@@ -1,107 +1,94 @@
 """Dropping recurring lines by a tree of line templates.
 
-As log parsers do, the tree sorts lines by their number of words and by words
-they have in common; below that, a line follows a template if it agrees with
-the template's first line in a given share of its words.  Words with digits
-always count as variable.
-
-Lines are compared where they share a reading.  Up to SHORT_WORDS words, a
-reading is half of the line: two of its four quarters.  Of longer lines it is a
-run of RUN_WORDS words at its place, and the runs of the smallest hashes are
-taken: two lines that agree in most runs share some of these.
+As log parsers do, the tree sorts lines by their number of words and then by
+leading words; words with digits always count as variable.  Its depth is fixed:
+LEADING words, whatever the line's length.  Each leaf keeps its first line as
+template, and a line follows the template if it agrees with it in a given share
+of all words, so the other words may vary.
+
+A field among the leading words would lead a line to another leaf.  So every
+line stands in the tree three times, by the leading words of each third of it.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.work_tables import read_table, saved
+from emberline.llm.work_tables import held, read_table, saved
 
 #: Characters of scripts that put no space between words (Thai to Lao, Burmese,
 #: Khmer, Japanese and Chinese); each counts as a word.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
-#: Lines of up to so many words are read by halves, longer ones by runs of so many words.
-SHORT_WORDS, RUN_WORDS, RUNS = 24, 4, 6
+#: Leading words that the tree branches by, in each third of a line.
+LEADING = 4
 #: The share of words in which a line agrees with its template.
 AGREEING = 0.6
 #: Two documents are copies if they have equal lines for this share of either text.
 COPY_SHARE = 0.95
-#: Lines from so many words on recur as soon as they stand in two documents.
+#: By default, lines from so many words on recur as soon as they stand in two documents.
 PASSAGE_WORDS = 8
 
 
-def _document(line: str) -> Column:
-    """The part of a line's number that its document gives."""
-    return F.col(line).bitwiseAND(F.lit(~0xFFFFF))
-
-
-def _quarters(words: Column) -> Column:
-    """Hashes of the quarters of a short line of four words or more."""
-    starts = [F.floor(F.size(words) * k / 4).cast("int") for k in range(5)]
-    hashes = [F.xxhash64(F.size(words), F.lit(k), F.slice(words, starts[k] + 1, starts[k + 1] - starts[k])) for k in range(4)]
-    return F.when(F.size(words).between(4, SHORT_WORDS), F.array(*hashes))
-
-
-def _readings(words: Column, quarters: Column) -> Column:
-    """Hashes of a line as a whole, which comes first, and of the parts it is compared by."""
+def _leaves(words: Column) -> Column:
+    """Hashes of a line as a whole, which comes first, and of its three leaves."""
     size = F.size(words)
-    halves = F.array(*[F.xxhash64(quarters[i], quarters[j]) for i, j in combinations(range(4), 2)])
-    runs = F.transform(F.sequence(F.lit(0), size - 1, F.lit(RUN_WORDS)), lambda at: F.xxhash64(size, at, F.slice(words, at + 1, RUN_WORDS)))
-    parts = F.when(size > SHORT_WORDS, F.slice(F.sort_array(runs), 1, RUNS)).when(size >= 4, halves).otherwise(F.array().cast("array<bigint>"))
-    return F.concat(F.array(F.xxhash64(size, F.lit(-1), words)), parts)
+    starts = [F.floor(size * k / 3).cast("int") for k in range(4)]
+    thirds = [F.xxhash64(size, F.lit(k), F.slice(words, starts[k] + 1, F.least(F.lit(LEADING), starts[k + 1] - starts[k]))) for k in range(3)]
+    whole = F.xxhash64(size, F.lit(-1), words)
+    return F.when(size >= 4, F.array(whole, *thirds)).otherwise(F.array(whole))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, total, place, chars, same, line, size, sketch, readings): a row for
+    """(doc, total, place, chars, same, line, size, sketch, leaves): a row for
     every line, with its document's length, a hash of its text and a byte for
     each of its words."""
-    lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.length("text").alias("total"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
+    lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.length("text").alias("total"), F.split("text", "\n").alias("lines"))
+    # A line's number is its document's hash with the last bits replaced by its
+    # place: the first line of a template is that of the lowest document, then place.
+    bits = F.ceil(F.log2(F.size("lines") + 1.0)).cast("int")
+    lines = lines.select("doc", "total", bits.alias("bits"), F.posexplode("lines").alias("place", "text"))
+    line = F.expr("shiftleft(shiftright(doc, bits), bits) + place").alias("line")
     # only text with more bytes than characters can hold such scripts
     spaced = F.when(F.octet_length("text") > F.length("text"), F.regexp_replace("text", UNSPACED, " $1 ")).otherwise(F.col("text"))
-    lines = lines.select("doc", "total", "place", F.length("text").alias("chars"), F.xxhash64("text").alias("same"), spaced.alias("text"))
+    lines = lines.select("doc", "total", "place", line, F.length("text").alias("chars"), F.xxhash64("text").alias("same"), spaced.alias("text"))
     # anchored at the start of a word, so that words without digits are read once
     masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
     lines = lines.withColumn("masked", masked)
     # a line of nothing but variable words is only like its equals
     read = F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    lines = lines.select("doc", "total", "place", "chars", "same", F.split(F.trim(read), r"\s+").alias("words"))
-    lines = lines.withColumn("quarters", _quarters(F.col("words")))
-    # the first line of a template is that of the lowest document hash, then place
-    line = _document("doc") + F.least("place", F.lit(0xFFFFF))
+    lines = lines.select("doc", "total", "place", "line", "chars", "same", F.split(F.trim(read), r"\s+").alias("words")).where("words IS NOT NULL")
     sketch = F.transform("words", lambda word: F.shiftright(F.xxhash64(word), 56).cast("byte"))
-    return lines.select("doc", "total", "place", "chars", "same", line.alias("line"), F.size("words").alias("size"), sketch.alias("sketch"),
-                        F.when(F.col("words").isNotNull(), _readings(F.col("words"), F.col("quarters"))).alias("readings"))
+    return lines.select("doc", "total", "place", "chars", "same", "line", F.size("words").alias("size"), sketch.alias("sketch"), _leaves(F.col("words")).alias("leaves"))
 
 
-def _recurring_lines(lines: DataFrame, min_lines: int) -> DataFrame:
+def _recurring_lines(lines: DataFrame, min_lines: int, passage_words: int) -> DataFrame:
     """(doc, place, chars, source): lines that follow the template of an earlier
     line, and the document of that line if it is one of about the same length
     and has the line word for word."""
-    readings = lines.select("line", (F.col("size") >= PASSAGE_WORDS).alias("passage"), F.posexplode("readings").alias("part", "template"))
-    recurring = readings.groupBy("template").agg(
-        F.count("*").alias("lines"), F.min("line").alias("first"), F.max("line").alias("last"), F.first("passage").alias("passage")).where(
-        ((F.col("lines") >= min_lines) | F.col("passage")) & (_document("first") != _document("last"))).select("template", "first")
+    leaves = lines.select("doc", "line", (F.col("size") >= passage_words).cast("int").alias("passage"), F.posexplode("leaves").alias("part", "leaf"))
+    recurring = leaves.groupBy("leaf").agg(
+        F.count("*").alias("lines"), F.min("line").alias("first"), F.min("doc").alias("least"), F.max("doc").alias("last"), F.max("passage").alias("passage")).where(
+        ((F.col("lines") >= min_lines) | (F.col("passage") == 1)) & (F.col("least") != F.col("last"))).select("leaf", "first")
     # a line that equals an earlier one needs no other to compare with
-    later = readings.select("line", "part", "template").join(recurring, "template").where("line != first").groupBy("line").agg(
+    later = leaves.select("line", "part", "leaf").join(recurring, "leaf").where("line != first").groupBy("line").agg(
         F.min(F.when(F.col("part") == 0, F.col("first"))).alias("equal"), F.collect_set("first").alias("firsts"))
     pairs = later.select("line", F.explode(F.when(F.col("equal").isNotNull(), F.array("equal")).otherwise(F.col("firsts"))).alias("first"))
-    firsts = lines.select(F.col("line").alias("first"), *[F.col(c).alias(f"first_{c}") for c in ("total", "same", "sketch")])
-    both = lines.select("doc", "total", "place", "chars", "same", "line", "size", "sketch").join(pairs, "line").join(firsts, "first")
+    firsts = lines.select(F.col("line").alias("first"), *[F.col(c).alias(f"first_{c}") for c in ("doc", "total", "same", "sketch")])
+    both = lines.drop("leaves").join(pairs, "line").join(firsts, "first")
     agreeing = F.size(F.filter(F.zip_with("sketch", "first_sketch", lambda a, b: a == b), lambda equal: equal))
     alike = F.least("total", "first_total") >= F.greatest("total", "first_total") * COPY_SHARE
-    source = F.when((F.col("same") == F.col("first_same")) & alike, _document("first"))
+    source = F.when((F.col("same") == F.col("first_same")) & alike, F.col("first_doc"))
     return both.where(agreeing >= F.col("size") * AGREEING).groupBy("doc", "place").agg(
         F.first("chars").alias("chars"), F.max(source).alias("source"))
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3,
+                         passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Take lines whose template recurs across documents out of all texts but one.
 
     A template recurs if it stands in two documents or more; one of fewer than
-    PASSAGE_WORDS words also needs ``min_lines`` lines.  Its first
+    ``passage_words`` words also needs ``min_lines`` lines.  Its first
     line stays, unless that line follows another template in turn; so a few
     lines go that are less like any line that stays than AGREEING asks for.
     Returns the input's columns, with the shortened text, and
@@ -114,10 +101,11 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     letter, such as breaks and brackets, always stay.  Rows that repeat an id and a text count as one document.
     """
     own = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    later = _recurring_lines(saved(_lines(own), "lines"), min_lines)
-    by_source = later.groupBy("doc", "source").agg(F.collect_list("place").alias("places"), F.sum(F.col("chars") + 1).alias("chars"))
-    dropped = saved(by_source.groupBy("doc").agg(
-        F.flatten(F.collect_list("places")).alias("_places"), F.max(F.when(F.col("source").isNotNull(), F.col("chars"))).alias("_copied")), "dropped-lines")
+    with held(_lines(own), "lines") as lines:
+        later = _recurring_lines(lines, min_lines, passage_words)
+        by_source = later.groupBy("doc", "source").agg(F.collect_list("place").alias("places"), F.sum(F.col("chars") + 1).alias("chars"))
+        dropped = saved(by_source.groupBy("doc").agg(
+            F.flatten(F.collect_list("places")).alias("_places"), F.max(F.when(F.col("source").isNotNull(), F.col("chars"))).alias("_copied")), "dropped-lines")
     found = docs.withColumn("_doc", F.xxhash64(id_col, text_col)).join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
     copy = F.coalesce(F.col("_copied") >= F.length(text_col) * COPY_SHARE, F.lit(False))
     cut = F.col("_places").isNotNull() & ~copy

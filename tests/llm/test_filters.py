@@ -62,6 +62,29 @@ def test_several_fields_may_vary(spark, line, fields):
     assert all(own in r.text for r in found for own in own_lines(r.doc_id, 30))
 
 
+@pytest.mark.parametrize("words, changed", [(12, 1), (20, 2), (60, 6), (150, 8)])
+def test_lines_that_agree_in_nine_of_ten_words(spark, words, changed):
+    rng = random.Random(words)
+    rows = []
+    for pair in range(100):
+        line = " ".join(own_lines(1000 + pair, 15)).replace("only", "then").split()[:words]
+        other = line.copy()
+        for k in rng.sample(range(words), changed):
+            other[k] = "changed"
+        rows += [(2 * pair + k, "\n".join([*own_lines(2 * pair + k, 30), " ".join(x)]), "x", 1) for k, x in enumerate((line, other))]
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.dropped_lines for r in found) >= 90
+    assert all(own in r.text for r in found for own in own_lines(r.doc_id, 30))
+
+
+def test_a_document_of_many_lines_and_repeated_rows(spark):
+    many = [f"w{'abcdefghij'[k % 10]}{k} ends here" if k % 2 else "}" for k in range(3000)] + ["the same notice stands in every one of these documents"]
+    rows = [(1, "\n".join(many), "x", 1)] + [(i, "\n".join([*own_lines(i), many[-1]]), "x", 1) for i in (2, 3, 3)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == 4 and len({r.doc_id for r in found if many[-1] in r.text}) == 1
+    assert all(own in r.text for r in found if r.doc_id > 1 for own in own_lines(r.doc_id))
+
+
 def test_copies_stay_whole(spark):
     rows = [(i, "\n".join(own_lines(3)), "x", 1) for i in range(5)]
     assert {r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == {rows[0][1]}

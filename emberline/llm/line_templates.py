@@ -43,23 +43,24 @@ def _lines(docs: DataFrame) -> DataFrame:
     """(doc, total, place, chars, same, line, size, sketch, leaves): a row for
     every line, with its document's length, a hash of its text and a byte for
     each of its words."""
-    lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.length("text").alias("total"), F.split("text", "\n").alias("lines"))
-    # A line's number is its document's hash with the last bits replaced by its
-    # place: the first line of a template is that of the lowest document, then place.
-    bits = F.ceil(F.log2(F.size("lines") + 1.0)).cast("int")
-    lines = lines.select("doc", "total", bits.alias("bits"), F.posexplode("lines").alias("place", "text"))
+    lines = docs.select(F.xxhash64("doc", "text").alias("doc"), F.length("text").alias("total"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
+    # A line's number is its document's hash with as many of the last bits
+    # replaced by its place as the text's length may need: the first line of a
+    # template is that of the lowest document, then place.
+    lines = lines.withColumn("bits", F.ceil(F.log2(F.col("total") + 2.0)).cast("int"))
     line = F.expr("shiftleft(shiftright(doc, bits), bits) + place").alias("line")
     # only text with more bytes than characters can hold such scripts
     spaced = F.when(F.octet_length("text") > F.length("text"), F.regexp_replace("text", UNSPACED, " $1 ")).otherwise(F.col("text"))
     lines = lines.select("doc", "total", "place", line, F.length("text").alias("chars"), F.xxhash64("text").alias("same"), spaced.alias("text"))
     # anchored at the start of a word, so that words without digits are read once
-    masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")
+    masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "#")).otherwise(F.col("text"))
     lines = lines.withColumn("masked", masked)
     # a line of nothing but variable words is only like its equals
     read = F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    lines = lines.select("doc", "total", "place", "line", "chars", "same", F.split(F.trim(read), r"\s+").alias("words")).where("words IS NOT NULL")
+    lines = lines.select("doc", "total", "place", "line", "chars", "same", F.split(F.trim(read), r"\s+").alias("words"))
     sketch = F.transform("words", lambda word: F.shiftright(F.xxhash64(word), 56).cast("byte"))
-    return lines.select("doc", "total", "place", "chars", "same", "line", F.size("words").alias("size"), sketch.alias("sketch"), _leaves(F.col("words")).alias("leaves"))
+    return lines.select("doc", "total", "place", "chars", "same", "line", F.size("words").alias("size"), sketch.alias("sketch"),
+                        F.when(F.col("words").isNotNull(), _leaves(F.col("words"))).alias("leaves"))
 
 
 def _recurring_lines(lines: DataFrame, min_lines: int, passage_words: int) -> DataFrame:

@@ -444,7 +444,7 @@ def star_neighborhood_loss(spark, tables_dir):
 
 def _ingest(spark, tables_dir):
     from emberline.streaming import ingest
-    root = f"{work_dir(spark, tables_dir)}/streaming"
+    root = f"{work_dir(spark, tables_dir)}/ingest"
     # a glob makes the file source watch the folder for this table's files
     ingest.run_ingest(ingest.feed_stream(spark, f"{tables_dir.rstrip('/')}/incident_feed.parque[t]"), root)
     return ingest, root

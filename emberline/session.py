@@ -20,6 +20,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.ansi.enabled": "true",
+    # streaming state outside the executors' heap, saved change by change
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -25,7 +25,7 @@ from emberline.llm.work_tables import read_table, saved
 TRAINING_DOCUMENTS = 10_000
 #: Hashed features; the scorer weighs at most so many of them, each of which
 #: must tell the classes apart by so many standard errors.
-FEATURES, WEIGHED, LEAST_ERRORS = 1 << 18, 1024, 5.0
+FEATURES, WEIGHED, LEAST_ERRORS = 1 << 18, 1024, 4.0
 
 #: Labellers of the text: each measures a share of the words and calls the
 #: document good up to the first bound, bad from the second on.
@@ -33,10 +33,10 @@ LABELLERS = {
     "symbols": (0.02, 0.15),      # words with signs that prose hardly uses
     "capitals": (0.05, 0.25),     # words of two letters or more in capitals only
     "repetition": (0.03, 0.15),   # words equal to the word before
-    "insults": (-1.0, 1e-9),      # words of the list below; never a reason to call a text good
 }
-#: Insults that mark abusive English text.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: Letters of the word beginnings that serve as features next to whole words:
+#: rough stems, so that an inflected word counts like its other forms.
+STEMS = (4, 6)
 
 #: Share of good documents that a labeller may call bad.  Without this bound
 #: the estimate can settle on one kind of bad document and call the rest good.
@@ -48,7 +48,7 @@ _PUNCTUATION = ".,;:!?\"'()*$%&#|"
 
 def _measure(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """Votes (texts x labellers) and each text's distinct hashed features:
-    words, their first four letters, and the votes themselves."""
+    words, their beginnings, and the votes themselves."""
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
     coded = split.flatten().dictionary_encode()
     codes, words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
@@ -59,7 +59,6 @@ def _measure(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         of(pc.match_substring_regex(words, r"[*$%&#|<>{}~^\\]|!!"))[codes],
         of(pc.and_(pc.equal(words, pc.utf8_upper(words)), pc.match_substring_regex(words, r"\p{L}{2}")))[codes],
         np.concatenate([[False], codes[1:] == codes[:-1]]) if len(codes) else np.zeros(0, dtype=bool),
-        of(pc.is_in(plain, value_set=pa.array(INSULTS)))[codes],
     ]).astype(np.float64) if len(codes) else np.zeros((len(LABELLERS), 0))
     sums = np.concatenate([np.zeros((len(LABELLERS), 1)), np.cumsum(shares, axis=1)], axis=1)
     shares = (sums[:, offsets[1:]] - sums[:, offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
@@ -67,13 +66,14 @@ def _measure(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     votes = np.where(shares >= high, BAD, np.where(shares <= low, GOOD, NEITHER)).T
 
     reserved = 3 * len(LABELLERS)
-    hashed = [reserved + hash_array(of(w), hash_key=key, categorize=False) % np.uint64(FEATURES - reserved) for w, key in (
-        (plain, "words themselves"), (pc.utf8_slice_codeunits(plain, 0, 4), "their beginnings"))] if len(words) else [np.zeros(0)] * 2
+    forms = {"words themselves": plain, **{f"beginnings of {n:02}": pc.utf8_slice_codeunits(plain, 0, n) for n in STEMS}}
+    hashed = [reserved + hash_array(of(form), hash_key=key, categorize=False) % np.uint64(FEATURES - reserved)
+              for key, form in forms.items()] if len(words) else []
     own = votes + 3 * np.arange(len(LABELLERS))
     features = []
     for k, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
         distinct = np.unique(codes[start:end])
-        features.append(np.unique(np.concatenate([own[k], hashed[0][distinct], hashed[1][distinct]]).astype(np.int32)))
+        features.append(np.unique(np.concatenate([own[k], *(h[distinct] for h in hashed)]).astype(np.int32)))
     return votes, features
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _as_text(df: DataFrame, name: str):
+def as_text(df: DataFrame, name: str):
     """A text form of the column that keeps distinct values distinct (and
     equal values equal: -0.0 and 0.0 are one value)."""
     dtype = df.schema[name].dataType
@@ -39,7 +39,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         for i, c in enumerate(cols)
     ])))
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), _as_text(df, c).alias("value")) for i, c in enumerate(cols)
+        F.struct(F.lit(i + 1).alias("position"), as_text(df, c).alias("value")) for i, c in enumerate(cols)
     ]))).where(F.col("value").isNotNull())
     distinct = pairs.distinct().groupBy("position").agg(
         F.count(F.lit(1)).alias("distinct_count"))
@@ -65,7 +65,7 @@ def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         for i, c in enumerate(cols)
     ])))
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), _as_text(df, c).alias("value"))
+        F.struct(F.lit(i + 1).alias("position"), as_text(df, c).alias("value"))
         for i, c in enumerate(cols)
     ])))
     estimates = pairs.where(F.col("value").isNotNull()).groupBy("position").agg(

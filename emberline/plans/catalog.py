@@ -16,7 +16,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.plans import csv_load, jobs, quality, report, series, warehouse
+from emberline.plans import csv_load, hotspots, jobs, quality, report, series, unit_responses, warehouse
 from emberline.plans.staging import build_staging
 from emberline.schemas import STAGING_COLUMNS
 from emberline.session import checkpoint_root
@@ -131,6 +131,12 @@ def ignition_cause_load(spark, tables_dir):
     return jobs.publish_merged(csv_load.ignition_causes(recs), root, "ignition_causes", "incident_number", "ignition_cause_load")
 
 
+def load_profile_history(spark, tables_dir):
+    """Profile of staging after each CSV file was loaded."""
+    return jobs.profile_csv_loads(lines(spark, tables_dir), work_dir(spark, tables_dir), "load_profile_history", first=True).withColumnRenamed(
+        "load", "file_name")
+
+
 def latlon_coordinates(spark, tables_dir):
     """Separate latitude/longitude columns of CSV files without a point column, coerced."""
     return csv_load.latlon_coordinates(lines(spark, tables_dir))
@@ -413,16 +419,33 @@ def fact_reconciliation(spark, tables_dir):
         warehouse.incoming_fact_rows(staged, fact, _existing_lookups(spark, tables_dir)), fact)
 
 
+def _existing_warehouse(spark, tables_dir):
+    names = {"dim_date_time": "date_dim", "dim_location": "location_dim", "dim_battalion": "battalion_dim",
+             "dim_station_area": "station_area_dim", "dim_prime_situation": "situation_dim",
+             "dim_action_taken": "action_dim", "fact_fire_incident": "incident_fact"}
+    return {name: table(spark, tables_dir, source) for name, source in names.items()}
+
+
+def warehouse_repair(spark, tables_dir):
+    """Merge repeated members of the existing dimensions, clear the fact's
+    orphan keys, publish all tables together; returns the repaired fact."""
+    root = work_dir(spark, tables_dir)
+    jobs.repair_warehouse(_existing_warehouse(spark, tables_dir), root, "warehouse_repair")
+    return jobs.read_warehouse_table(spark, root, "fact_fire_incident", "warehouse_repair")
+
+
+def incident_action_bridge(spark, tables_dir):
+    """Every action of every staging incident, by key of the action dimension."""
+    staged = build_staging(feed(spark, tables_dir), keep_position=True, columns=("incident_number", "actions_taken")).checkpoint()
+    return jobs.load_action_bridge(staged, table(spark, tables_dir, "action_dim"), work_dir(spark, tables_dir), "incident_action_bridge")
+
+
 def incremental_warehouse_load(spark, tables_dir):
     """Extend the existing dimensions from staging, merge its incidents into
     the fact, publish all tables together; returns the published fact."""
-    existing = {"dim_date_time": "date_dim", "dim_location": "location_dim", "dim_battalion": "battalion_dim",
-                "dim_station_area": "station_area_dim", "dim_prime_situation": "situation_dim",
-                "dim_action_taken": "action_dim", "fact_fire_incident": "incident_fact"}
     root, namespace = work_dir(spark, tables_dir), "incremental_warehouse_load"
     staged = build_staging(feed(spark, tables_dir), keep_position=True).checkpoint(eager=True)
-    jobs.incremental_warehouse_load(staged, {name: table(spark, tables_dir, source) for name, source in existing.items()},
-                                    root, namespace)
+    jobs.incremental_warehouse_load(staged, _existing_warehouse(spark, tables_dir), root, namespace)
     return jobs.read_warehouse_table(spark, root, "fact_fire_incident", namespace)
 
 
@@ -480,6 +503,18 @@ def incident_response_intervals(spark, tables_dir):
     return quality.response_intervals(feed(spark, tables_dir), table(spark, tables_dir, "unit_responses"))
 
 
+def unit_response_load(spark, tables_dir):
+    """Units sent to each incident with their arrival; log entries that fit no
+    incident are set aside."""
+    return unit_responses.load_unit_responses(feed(spark, tables_dir), table(spark, tables_dir, "unit_responses"),
+                                              work_dir(spark, tables_dir), "unit_response_load")
+
+
+def incident_hotspots(spark, tables_dir):
+    """Incidents per map cell and how far the cell stands out."""
+    return hotspots.incident_hotspots(staging(spark, tables_dir, ("latitude", "longitude")))
+
+
 def repeat_incident_series(spark, tables_dir):
     """Series of incidents at one address, each within 24 hours of the one before."""
     return series.repeat_incident_series(staging(spark, tables_dir, ("address", DATETIME, LOSS)))

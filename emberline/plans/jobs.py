@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import numeric_key
 from emberline.operators.constraints import failed, key_rule_failures
-from emberline.plans import csv_load, quality, report, warehouse
+from emberline.plans import csv_load, load_profiles, quality, repair, report, warehouse
 from emberline.plans.staging import KEY, build_staging
 from emberline.schemas import DECLARED_STAGING_SCHEMA, HEADER_MAP, STAGING_COLUMNS, WAREHOUSE_SCHEMAS
 from emberline.sources import tables
@@ -217,6 +217,48 @@ def incremental_warehouse_load(staged: DataFrame, existing: dict[str, DataFrame]
     return paths
 
 
+def load_action_bridge(staged: DataFrame, action_dim: DataFrame, warehouse_dir: str, namespace: str | None = None) -> DataFrame:
+    """Link a staging load's incidents (with ``src_row``) to all their actions,
+    as the fact keeps only the first.  New actions are added to the dimension,
+    and both tables are published together; returns the bridge."""
+    spark, run_id = staged.sparkSession, tables.new_run_id()
+    dim_table, bridge_table = (tables.table_dir(warehouse_dir, namespace, name) for name in ("dim_action_taken", "bridge_incident_action"))
+    extended = warehouse.extend_lookup_dim(staged.select(F.explode("actions_taken")), action_dim, "action_taken_id", "action_description")
+    paths = {dim_table: tables.write_run(extended, dim_table, run_id)}
+    bridge = warehouse.incident_actions(staged, spark.read.parquet(paths[dim_table]))
+    paths[bridge_table] = tables.write_run(bridge, bridge_table, run_id)
+    tables.publish_many(spark, run_id, paths)
+    return tables.read_published(spark, bridge_table)
+
+
+def repair_warehouse(existing: dict[str, DataFrame], warehouse_dir: str, namespace: str | None = None) -> dict[str, str]:
+    """Merge repeated dimension members, point the fact to the remaining ones
+    and clear its orphan keys.  ``existing`` maps the declared names of six
+    dimensions and the fact to their rows.  All tables are published together,
+    once they are written and no key of the fact lacks its dimension row."""
+    fact, run_id = existing["fact_fire_incident"], tables.new_run_id()
+    spark = fact.sparkSession
+    remaining = {name: repair.remaining_keys(existing[name], *of) for name, of in repair.MEMBERS.items()}
+    repaired = repair.repaired_dimensions(fact, existing, remaining) | {"fact_fire_incident": repair.repaired_fact(fact, remaining)}
+    paths = tables.write_runs({tables.table_dir(warehouse_dir, namespace, name): df for name, df in repaired.items()}, run_id)
+    back = {name: spark.read.parquet(paths[tables.table_dir(warehouse_dir, namespace, name)]) for name in repaired}
+    orphans = _orphan_keys(back["fact_fire_incident"], back)
+    if orphans:
+        raise PublishBlocked(f"orphan keys remain: {[tuple(r) for r in orphans]}")
+    tables.publish_many(spark, run_id, paths)
+    return paths
+
+
+def profile_csv_loads(lines: DataFrame, warehouse_dir: str, namespace: str | None = None, first: bool = False) -> DataFrame:
+    """Profile of staging as it stood after each CSV file was loaded.  The
+    profiles of the given files are stored, and added to those of earlier files
+    unless this is the ``first`` load.  Files loaded later must bring incidents
+    that the earlier ones lack."""
+    staged = csv_load.csv_staging_from_records(csv_load.csv_text.records(lines), keep=("file_name",))
+    profiles = load_profiles.load_profiles(staged, "file_name", lines.select("file_name"))
+    return load_profiles.record_profiles(profiles, tables.table_dir(warehouse_dir, namespace, "load_profiles"), first)
+
+
 def read_warehouse_table(spark: SparkSession, warehouse_dir: str, name: str, namespace: str | None = None) -> DataFrame:
     return tables.read_published(spark, tables.table_dir(warehouse_dir, namespace, name))
 

@@ -232,6 +232,15 @@ def extend_lookup_dim(values: DataFrame, dim: DataFrame, key: str, name: str) ->
     return dim.unionByName(added, allowMissingColumns=True)
 
 
+def incident_actions(staging_with_position: DataFrame, action_dim: DataFrame) -> DataFrame:
+    """Every action of every incident of a load: one row per place in the
+    incident's list (from 1), with the action's smallest key."""
+    listed = numbered_incidents(staging_with_position).select("incident_id", F.posexplode("actions_taken").alias("place", "action"))
+    lookup = unique_lookup(action_dim, "action_description", "action_taken_id")
+    return attach_key(listed, lookup, "action", "action_description", "action_taken_id").select(
+        "incident_id", (F.col("place") + 1).alias("position"), "action_taken_id")
+
+
 def extend_dimensions(staging: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Existing dimensions, by declared table name, with the members that a
     staging load brings.  Existing rows and keys stay."""

@@ -145,8 +145,9 @@ def train_quality(docs: DataFrame, reviews: DataFrame | None = None, id_col: str
 
     ``reviews`` (id, bad) are judgements of some documents, taken as one more
     labeller, whose reliability is estimated like any other's.  All documents
-    vote; the scorer learns from TRAINING_DOCUMENTS of them at most, reviewed
-    ones if there are reviews.
+    vote; the scorer learns from TRAINING_DOCUMENTS of them at most.  If
+    reviews call some of these good and some bad, it learns from the reviewed
+    ones alone: in the others, nothing but the reviews could tell abuse.
     """
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     candidates = rows.select("doc", F.lit(1).alias("turn"))
@@ -171,8 +172,11 @@ def train_quality(docs: DataFrame, reviews: DataFrame | None = None, id_col: str
     keys = patterns["votes"].to_numpy()
     bad = estimate_posteriors(keys[:, None] // 3 ** np.arange(len(LABELLERS) + 1) % 3, patterns["count"].to_numpy())
     sample = voted.where("features IS NOT NULL").select("doc", "votes", "features").orderBy("doc").limit(2 * TRAINING_DOCUMENTS).toArrow()
-    features = [f.values.to_numpy() for f in sample["features"]]
-    return fit_scorer(features, bad[np.searchsorted(keys, sample["votes"].to_numpy())])
+    votes = sample["votes"].to_numpy()
+    said = votes // last
+    taken = said != NEITHER if {GOOD, BAD} <= set(said.tolist()) else np.ones(len(said), dtype=bool)
+    features = [f.values.to_numpy() for f, take in zip(sample["features"], taken) if take]
+    return fit_scorer(features, bad[np.searchsorted(keys, votes[taken])])
 
 
 def badness(weights: np.ndarray, text: str | Column) -> Column:

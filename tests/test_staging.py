@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from emberline.plans.staging import build_staging
+from emberline.plans.staging import build_staging, clean_survivors
 from emberline.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from emberline.sources.feed import as_feed
 from tests.edge_rows import edge_feed
@@ -84,3 +84,10 @@ def test_separate_coordinates_are_coerced(spark):
     rows = {r["incident_number"]: r for r in build_staging(as_feed(feed)).collect()}
     assert (rows["101"]["latitude"], rows["101"]["longitude"]) == (37.5, -122.25)
     assert (rows["102"]["latitude"], rows["102"]["longitude"]) == (0.0, -122.25)
+
+
+def test_rows_with_one_copy_each_are_cleaned_in_place(spark, data_dir, capsys):
+    feed = as_feed(spark.read.parquet(f"{data_dir}/sf0.001/incident_feed.parquet"))
+    clean_survivors(feed).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan.replace("FileScan", "Scan") and "Exchange" not in plan and "Sort" not in plan

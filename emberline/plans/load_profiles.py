@@ -49,5 +49,5 @@ def record_profiles(profiles: DataFrame, table: str, first: bool = False) -> Dat
     starts a new history, as a full reload does); returns the history."""
     spark, run_id = profiles.sparkSession, tables.new_run_id()
     earlier = [] if first else tables.published_paths(spark, table)
-    tables.publish(spark, table, run_id, [*earlier, tables.write_run(profiles.coalesce(1), table, run_id)])
+    tables.publish(spark, table, run_id, [*earlier, tables.write_run(profiles, table, run_id)])
     return profile_history(tables.read_published(spark, table))

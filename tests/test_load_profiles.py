@@ -36,3 +36,11 @@ def test_csv_files_are_loads(spark, scratch):
     assert len(found) == 75
     assert [found[name, "city"] for name in files] == [(2, 1, 1), (2, 1, 1), (3, 1, 2)]
     assert found["a.csv", "call_number"] == (2, 2, 0)
+
+
+def test_profiles_are_stored_by_many_tasks(spark, scratch):
+    loads = spark.createDataFrame([(str(i),) for i in range(40)], "load string")
+    rows = loads.withColumn("name", F.col("load"))
+    table = tables.table_dir(scratch, None, "load_profiles")
+    history = load_profiles.record_profiles(load_profiles.load_profiles(rows, "load", loads).repartition(4), table, first=True)
+    assert history.count() == 40 and len(tables.read_published(spark, table).inputFiles()) == 4

@@ -8,6 +8,7 @@ from emberline.functions import (
     split_address,
 )
 from emberline.functions.report import format_decimal, severity_band, weekday_name
+from emberline.functions.timestamps import parse_timestamps
 
 
 def one(spark, expr, value, schema="v string"):
@@ -108,3 +109,11 @@ def test_wall_clock_values_ignore_the_session_time_zone(spark):
         assert [(r["t"], r["h"], r["w"]) for r in rows] == [(dt.datetime(2024, 3, 10, 2, 30), 2, "Sunday   ")] * 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_timestamps_take_their_parts_by_place(spark, capsys):
+    texts = spark.createDataFrame([("2016-02-29T07:08:09Z",), ("02/29/2016 12:08:09 am",), ("2016/02/29 12:08:09PM",), ("2016/02/29 13:08:09 PM",)], "t string")
+    parsed = parse_timestamps(texts, {"at": "t"})
+    assert [str(r["at"]) for r in parsed.collect()] == ["2016-02-29 07:08:09", "2016-02-29 00:08:09", "2016-02-29 12:08:09", "None"]
+    parsed.explain()
+    assert "regexp_extract" not in capsys.readouterr().out

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.work_tables import held, read_table, saved
+from emberline.operators.joins import mark_listed
 
 #: Characters of scripts that put no space between words (Thai to Lao, Burmese,
 #: Khmer, Japanese and Chinese); each counts as a word.
@@ -64,9 +65,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _recurring_lines(lines: DataFrame, min_lines: int, passage_words: int) -> DataFrame:
-    """(doc, place, chars, source): lines that follow the template of an earlier
-    line, and the document of that line if it is one of about the same length
-    and has the line word for word."""
+    """(doc, total, place, chars, source): lines that follow the template of an
+    earlier line, and the document of that line if it is one of about the same
+    length and has the line word for word."""
     leaves = lines.select("doc", "line", (F.col("size") >= passage_words).cast("int").alias("passage"), F.posexplode("leaves").alias("part", "leaf"))
     recurring = leaves.groupBy("leaf").agg(
         F.count("*").alias("lines"), F.min("line").alias("first"), F.min("doc").alias("least"), F.max("doc").alias("last"), F.max("passage").alias("passage")).where(
@@ -81,7 +82,7 @@ def _recurring_lines(lines: DataFrame, min_lines: int, passage_words: int) -> Da
     alike = F.least("total", "first_total") >= F.greatest("total", "first_total") * COPY_SHARE
     source = F.when((F.col("same") == F.col("first_same")) & alike, F.col("first_doc"))
     return both.where(agreeing >= F.col("size") * AGREEING).groupBy("doc", "place").agg(
-        F.first("chars").alias("chars"), F.max(source).alias("source"))
+        F.first("total").alias("total"), F.first("chars").alias("chars"), F.max(source).alias("source"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3,
@@ -104,15 +105,22 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     own = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     with held(_lines(own), "lines") as lines:
         later = _recurring_lines(lines, min_lines, passage_words)
-        by_source = later.groupBy("doc", "source").agg(F.collect_list("place").alias("places"), F.sum(F.col("chars") + 1).alias("chars"))
-        dropped = saved(by_source.groupBy("doc").agg(
-            F.flatten(F.collect_list("places")).alias("_places"), F.max(F.when(F.col("source").isNotNull(), F.col("chars"))).alias("_copied")), "dropped-lines")
-    found = docs.withColumn("_doc", F.xxhash64(id_col, text_col)).join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    copy = F.coalesce(F.col("_copied") >= F.length(text_col) * COPY_SHARE, F.lit(False))
-    cut = F.col("_places").isNotNull() & ~copy
+        by_source = later.groupBy("doc", "source").agg(
+            F.first("total").alias("total"), F.collect_list("place").alias("places"), F.sum(F.col("chars") + 1).alias("chars"))
+        by_doc = by_source.groupBy(F.col("doc").alias("_of")).agg(
+            F.first("total").alias("total"), F.flatten(F.collect_list("places")).alias("_places"),
+            F.max(F.when(F.col("source").isNotNull(), F.col("chars"))).alias("copied"))
+        copy = F.coalesce(F.col("copied") >= F.col("total") * COPY_SHARE, F.lit(False))
+        dropped = saved(by_doc.where(~copy).select("_of", "_places"), "dropped-lines")
+    # texts that stay whole aren't moved for the join
+    marked = mark_listed(docs.withColumn("_doc", F.xxhash64(id_col, text_col)), "_doc", dropped.select("_of"))
+    found = marked.where("_listed").join(dropped, F.col("_doc") == F.col("_of"), "left")
+    cut = F.col("_places").isNotNull()
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_places", i)), "\n")
-    return found.withColumn("dropped_lines", F.when(cut, F.size("_places")).otherwise(0)).withColumn(
-        text_col, F.when(cut, kept).otherwise(F.col(text_col))).select(*docs.columns, "dropped_lines")
+    found = found.withColumn("dropped_lines", F.when(cut, F.size("_places")).otherwise(0)).withColumn(
+        text_col, F.when(cut, kept).otherwise(F.col(text_col)))
+    whole = marked.where("NOT _listed").withColumn("dropped_lines", F.lit(0))
+    return whole.select(*docs.columns, "dropped_lines").union(found.select(*docs.columns, "dropped_lines"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:

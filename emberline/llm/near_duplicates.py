@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emberline.llm.components import connected_components
 from emberline.llm.words import shingle_sets, slices
 from emberline.llm.work_tables import read_table, saved
+from emberline.operators.joins import mark_listed
 
 #: Hash minima of a band, and bands.  Two documents of similarity 0.8 share a
 #: band but for a chance of (1 - 0.8**6)**50, less than one in three million.
@@ -106,7 +107,8 @@ def _agreeing(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFram
 def _sets(nodes: DataFrame, known: DataFrame, docs: DataFrame, width: int, bits: int = 64) -> DataFrame:
     """(node, shingles, fine): the full sets of the given nodes, from their
     texts, and signatures of so many bits."""
-    texts = docs.join(known.join(nodes, "node", "left_semi").select("doc", "node"), "doc").select("node", "text")
+    wanted = saved(known.join(nodes, "node", "left_semi").select("doc", "node"), "wanted")
+    texts = mark_listed(docs, "doc", wanted.select("doc")).where("_listed").join(wanted, "doc").select("node", "text")
     return saved(texts.mapInArrow(_set_reader(width, bits), "node long, shingles array<long>, fine array<long>"), "shingle-sets")
 
 
@@ -207,10 +209,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each group of near duplicates: the one of the
-    smallest id.  Rows without an id all stay."""
-    kept = near_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc").alias("_kept")).distinct()
-    found = docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
-    return found.where(F.col(id_col).isNull()).union(found.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]))
+    smallest id.  Rows without an id all stay.
+
+    Only documents whose id repeats or isn't kept are looked up; all others
+    stay without being moved."""
+    ids = near_duplicates(docs, id_col, text_col).where("doc IS NOT NULL").groupBy(F.col("doc").alias("_doc")).agg(
+        F.count("*").alias("_rows"), F.max("kept").alias("_kept"))
+    doubtful = saved(ids.where("_rows > 1 OR NOT _kept").drop("_rows"), "doubtful")
+    marked = mark_listed(docs, id_col, doubtful.select("_doc"))
+    looked_up = marked.where("_listed").join(doubtful, F.col(id_col) == F.col("_doc"), "left").where("_kept IS NULL OR _kept")
+    return marked.where("NOT _listed").select(*docs.columns).union(looked_up.select(*docs.columns).dropDuplicates([id_col]))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

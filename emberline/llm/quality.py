@@ -26,6 +26,8 @@ TRAINING_DOCUMENTS = 10_000
 #: Hashed features; the scorer weighs at most so many of them, each of which
 #: must tell the classes apart by so many standard errors.
 FEATURES, WEIGHED, LEAST_ERRORS = 1 << 18, 1024, 4.0
+#: Documents that a step of the fit handles at once.
+FIT_ROWS = 1000
 
 #: Labellers of the text: each measures a share of the words and calls the
 #: document good up to the first bound, bad from the second on.
@@ -112,28 +114,38 @@ def fit_scorer(features: list[np.ndarray], bad: np.ndarray) -> np.ndarray:
     """Weights of a logistic scorer (the last entry is the constant): the most
     telling features are picked by their counts in both classes, then weighed
     together by Newton steps with a ridge penalty.  A document counts by how
-    sure its label is (one minus its entropy in bits, squared)."""
+    sure its label is (one minus its entropy in bits, squared).
+
+    Documents are gone through one by one or in blocks, so next to the features
+    themselves this takes some tens of MB."""
     sure = np.clip(bad, 1e-9, 1 - 1e-9)
     trust = (1 + sure * np.log2(sure) + (1 - sure) * np.log2(1 - sure)) ** 2
-    lengths = np.array([len(f) for f in features])
-    flat = np.concatenate(features)
-    seen = [np.bincount(flat, weights=np.repeat(w, lengths), minlength=FEATURES) for w in (bad * trust, (1 - bad) * trust)]
-    sizes = [max(w.sum(), 1.0) for w in (bad * trust, (1 - bad) * trust)]
+    shares = (bad * trust, (1 - bad) * trust)
+    seen = np.zeros((2, FEATURES))
+    for k, own in enumerate(features):
+        for of_class, share in zip(seen, shares):
+            of_class[own] += share[k]
+    sizes = [max(share.sum(), 1.0) for share in shares]
     common = np.clip((seen[0] + seen[1] + 1) / (sum(sizes) + 2), 0, 1 - 1e-9)
     errors = np.abs(seen[0] / sizes[0] - seen[1] / sizes[1]) / np.sqrt(common * (1 - common) * (1 / sizes[0] + 1 / sizes[1]))
     picked = np.argsort(-errors, kind="stable")[:WEIGHED]
     picked = picked[errors[picked] >= LEAST_ERRORS]
     column = np.full(FEATURES, -1)
     column[picked] = np.arange(len(picked))
-    table = np.zeros((len(features), len(picked) + 1))
+    table = np.zeros((len(features), len(picked) + 1), dtype=np.uint8)
     table[:, -1] = 1
-    hit = column[flat] >= 0
-    table[np.repeat(np.arange(len(features)), lengths)[hit], column[flat][hit]] = 1
+    for row, own in zip(table, features):
+        at = column[own]
+        row[at[at >= 0]] = 1
     own = np.zeros(len(picked) + 1)
     for _ in range(15):
-        chance = 1 / (1 + np.exp(-np.clip(table @ own, -30, 30)))
-        slope = table.T @ (trust * (chance - bad)) + own
-        bend = (table * (trust * chance * (1 - chance))[:, None]).T @ table + np.eye(len(own))
+        slope, bend = own.copy(), np.eye(len(own))
+        for start in range(0, len(table), FIT_ROWS):
+            block = slice(start, start + FIT_ROWS)
+            rows = table[block].astype(np.float64)
+            chance = 1 / (1 + np.exp(-np.clip(rows @ own, -30, 30)))
+            slope += rows.T @ (trust[block] * (chance - bad[block]))
+            bend += (rows * (trust[block] * chance * (1 - chance))[:, None]).T @ rows
         own -= np.linalg.solve(bend, slope)
     weights = np.zeros(FEATURES + 1, dtype=np.float32)
     weights[np.append(picked, FEATURES)] = own

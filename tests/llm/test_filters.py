@@ -1,11 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.llm.line_templates import drop_recurring_lines
-from emberline.llm.quality import BAD, GOOD, NEITHER, badness, estimate_posteriors, reviewed, train_quality
+from emberline.llm.quality import BAD, FEATURES, GOOD, NEITHER, badness, estimate_posteriors, fit_scorer, reviewed, train_quality
 
 SCHEMA = "doc_id long, text string, words string, line int"
 
@@ -123,6 +124,18 @@ def test_posteriors_follow_the_reliable_labellers():
     assert (called == truth).mean() > 0.97
 
 
+def test_the_fit_takes_little_memory_next_to_its_features():
+    rng = np.random.default_rng(0)
+    bad = rng.random(4000) < 0.3
+    features = [np.unique(np.append(rng.integers(100, FEATURES, 2000), 7 if b else 8)).astype(np.int32) for b in bad]
+    tracemalloc.start()
+    weights = fit_scorer(features, bad.astype(float))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights[7] > 0 > weights[8]
+    assert most < 60e6
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = reviewed(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"))

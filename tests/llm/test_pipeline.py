@@ -1,4 +1,11 @@
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from emberline.llm.line_templates import drop_recurring_lines
+from emberline.llm.near_duplicates import drop_near_duplicates
 
 
 def test_stages_run_on_odd_rows(spark, data_dir):
@@ -13,3 +20,22 @@ def test_stages_run_on_odd_rows(spark, data_dir):
     assert 0 < docs.select("doc_id").distinct().count() <= before
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.where("start = 0").count() == docs.count()
+
+
+@pytest.mark.parametrize("stage, left", [(drop_recurring_lines, 62), (drop_near_duplicates, 60)])
+def test_texts_that_nothing_happens_to_are_not_moved(spark, stage, left):
+    """Such texts lie together as before, even if the decisions are too many to broadcast."""
+    rng = random.Random(3)
+    texts = ["\n".join(" ".join(f"w{rng.randrange(10**6):06}".translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(12)) for _ in range(8))
+             for _ in range(60)]
+    passage = "this very passage stands in two of all the documents"
+    rows = [(i, f"{t}\n{passage}" if i < 2 else t) for i, t in enumerate(texts)] + [(100, texts[50]), (101, texts[51])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).withColumn("part", F.spark_partition_id()).checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = stage(docs).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) == left and sum(passage in r.text for r in found) == (1 if left == 62 else 2)
+    together = {(r.part, r.now) for r in found if 2 <= r.doc_id < 50}
+    assert len(together) == 4 and len({now for _, now in together}) == 4

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberline.functions.geo import coerce_coordinate
 from emberline.functions.address import split_address
 from emberline.functions.timestamps import parse_timestamp
-from emberline.operators.joins import attach_key, unique_lookup
+from emberline.operators.joins import attach_key, mark_listed, unique_lookup
 from emberline.plans import catalog, jobs, quality
 from emberline.sources.csv_files import read_csv_feed
 from emberline.sources.feed import as_feed
@@ -25,6 +25,15 @@ def test_empty_and_null_values_get_no_key(spark):
     assert {r["at"]: r["id"] for r in found} == {"A": 3, "": None, None: None, "B": None}
 
 
+def test_rows_with_a_listed_key_are_all_marked_and_hardly_any_other(spark):
+    rows = spark.range(20_000).select("id").union(spark.createDataFrame([(None,)], "id long"))
+    keys = spark.range(0, 20_000, 4).select(F.col("id").alias("key")).union(spark.createDataFrame([(None,), (0,)], "key long"))
+    found = mark_listed(rows, "id", keys).collect()
+    assert len(found) == 20_001 and all(r._listed for r in found if r.id is not None and r.id % 4 == 0)
+    assert sum(r._listed for r in found) <= 5_050 and [r._listed for r in found if r.id is None] == [False]
+    assert not mark_listed(rows, "id", keys.limit(0)).where("_listed").count()
+
+
 def test_inputs_have_work_folders_of_their_own(spark):
     folders = {catalog.work_dir(spark, path) for path in ("/d/x-1", "/d/x_1", "/d/x.1", "/e" * 60 + "/x", "/f" * 60 + "/x")}
     assert len(folders) == 5 and catalog.work_dir(spark, "/d/x-1/") in folders

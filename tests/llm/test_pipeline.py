@@ -39,3 +39,23 @@ def test_texts_that_nothing_happens_to_are_not_moved(spark, stage, left):
     assert len(found) == left and sum(passage in r.text for r in found) == (1 if left == 62 else 2)
     together = {(r.part, r.now) for r in found if 2 <= r.doc_id < 50}
     assert len(together) == 4 and len({now for _, now in together}) == 4
+
+
+def test_texts_that_lose_only_frequent_lines_are_not_moved(spark):
+    """They are cut where they lie; copies, which stay whole, keep such lines."""
+    notice = "this notice stands at the end of each of these documents"
+    letters = random.Random(4)
+    texts = ["\n".join(" ".join("".join(letters.choices("abcdefghij", k=6)) for _ in range(12)) for _ in range(20)) for _ in range(60)]
+    rows = [(i, f"{t}\n{notice}") for i, t in enumerate([*texts, texts[50], texts[50]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).withColumn("part", F.spark_partition_id()).checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = drop_recurring_lines(docs).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    cut = [r for r in found if r.dropped_lines]
+    assert len(found) == 62 and 59 <= len(cut) <= 60
+    assert all(r.text == (texts + texts[50:51] * 2)[r.doc_id] and r.dropped_lines == 1 for r in cut)
+    assert all(r.text == rows[r.doc_id][1] for r in found if not r.dropped_lines)
+    together = {(r.part, r.now) for r in cut}
+    assert len(together) == 4 and len({now for _, now in together}) == 4

@@ -11,14 +11,19 @@ asks the tokenizer for new ones only.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
 
-#: Pieces a worker remembers before it starts afresh (about 40 bytes each).
-MEMORY_PIECES = 2_000_000
+#: Pieces, and ids of all of them, that a worker remembers before it starts
+#: afresh (16 bytes a piece and 4 an id).
+MEMORY_PIECES, MEMORY_IDS = 2_000_000, 10_000_000
+#: Characters that the tokenizer gets at once.  Next to the ids it returns each
+#: token's text, place and masks, which take many times the ids' room.
+CHARACTERS_AT_ONCE = 100_000
 
 # A space followed by more white space, or last in its text, belongs to a run
 # whose ids depend on what surrounds it; such texts are encoded whole.
@@ -44,28 +49,37 @@ class PieceTokenizer:
 
     def _forget(self) -> None:
         self._keys = np.zeros(0, dtype=np.uint64)
-        self._begin, self._length = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._begin, self._length = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
         self._ids = np.zeros(0, dtype=np.uint32)
 
-    def _direct(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+    def _direct(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each text has."""
+        ids, lengths = [np.zeros(0, dtype=np.uint32)], []
+        group = np.cumsum([len(t) for t in texts], dtype=np.int64) // CHARACTERS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)).tolist()
+        for start, end in zip(cuts, cuts[1:]):
+            found = [e.ids for e in self._model.encode_batch_fast(texts[start:end], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+        return np.concatenate(ids), np.array(lengths, dtype=np.int64)
 
     def _learn(self, keys: np.ndarray, pieces: np.ndarray) -> None:
-        if len(self._keys) + len(keys) > MEMORY_PIECES:
+        if len(self._keys) + len(keys) > MEMORY_PIECES or len(self._ids) > MEMORY_IDS:
             self._forget()
         known = np.zeros(len(keys), dtype=bool)
         if len(self._keys):
             at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
             known = self._keys[at] == keys
-        new = self._direct([" " + p for p in pieces[~known]])
-        if new:
-            length = np.array([len(i) for i in new], dtype=np.int64)
+        ids, length = self._direct([" " + p for p in pieces[~known]])
+        if len(length):
+            new = keys[~known]
+            order = np.argsort(new, kind="stable")
+            at = np.searchsorted(self._keys, new[order])
             begin = len(self._ids) + np.cumsum(length) - length
-            order = np.argsort(all_keys := np.concatenate([self._keys, keys[~known]]), kind="stable")
-            self._keys = all_keys[order]
-            self._begin = np.concatenate([self._begin, begin])[order]
-            self._length = np.concatenate([self._length, length])[order]
-            self._ids = np.concatenate([self._ids, *new])
+            self._keys = np.insert(self._keys, at, new[order])
+            self._begin = np.insert(self._begin, at, begin[order])
+            self._length = np.insert(self._length, at, length[order])
+            self._ids = np.concatenate([self._ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (null: empty) one after the other, and where
@@ -83,7 +97,7 @@ class PieceTokenizer:
         opening = np.empty(len(texts), dtype=object)
         opening[whole] = texts.filter(pa.array(whole)).to_pylist()
         opening[~whole] = flat.filter(pa.array(leading)).to_pylist()
-        opened = self._direct(opening.tolist())
+        opened, opened_length = self._direct(opening.tolist())
 
         coded = flat.filter(pa.array(~leading)).dictionary_encode()
         pieces = coded.dictionary.to_numpy(zero_copy_only=False)
@@ -95,9 +109,9 @@ class PieceTokenizer:
         inner = np.ones(len(begin), dtype=bool)
         inner[first] = False
         begin[inner], length[inner] = self._begin[at], self._length[at]
-        length[first] = [len(i) for i in opened]
+        length[first] = opened_length
         begin[first] = len(self._ids) + np.cumsum(length[first]) - length[first]
-        pool = np.concatenate([self._ids, *opened])
+        pool = np.concatenate([self._ids, opened])
         ends = np.cumsum(length)
         ids = pool[np.repeat(begin - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
         return ids, np.concatenate([[0], ends])[np.concatenate([first, [len(begin)]])]

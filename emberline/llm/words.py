@@ -23,13 +23,15 @@ SLICE_BYTES = 4_000_000
 
 def slices(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds about SLICE_BYTES of text (one
-    document at least; documents are never cut)."""
+    document at least; documents are never cut).  What Arrow has freed since the
+    last piece goes back to the system, so workers don't gather it."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
     piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from emberline.llm import packing, token_files
+from emberline.llm import packing, token_files, tokens
 from emberline.llm.work_tables import new_folder
 
 TEXTS = ["plain words, and more words", None, "", "  two  spaces \n here ", "tab\t and\u00a0no-break \u00a0 x", " lead", "trail ",
@@ -53,6 +54,27 @@ def test_lengths_are_those_of_huffman_when_no_limit_binds():
     assert sorted(token_files.code_lengths(np.array([1, 1, 2, 3, 5, 8]))) == [1, 2, 3, 4, 5, 5]
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_takes_little_text_at_once_and_stays_right_with_a_full_memory(monkeypatch, file):
+    for name, value in {"CHARACTERS_AT_ONCE": 500, "MEMORY_PIECES": 64, "MEMORY_IDS": 2000}.items():
+        monkeypatch.setattr(tokens, name, value)
+    own = tokens.PieceTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    model, given = own._model, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.append(sum(map(len, texts)))
+            return model.encode_batch_fast(texts, **options)
+
+    own._model = Watched()
+    words = [" ".join(f"word{n * k % 997}" for n in range(60)) for k in range(40)]
+    for texts in (words, words[:3], words[:3], [*words[30:], None, ""], []):
+        ids, starts = own.encode(pa.array(texts, pa.string()))
+        found = [ids[a:b].tolist() for a, b in zip(starts, starts[1:])]
+        assert found == [expected(file, text, 0)[:-1] for text in texts]
+    assert max(given) <= 500 + len(" word997")
+
+
 @pytest.mark.parametrize("length", [64, 2048])
 def test_packing_places_every_id_once(spark, docs, length):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
